@@ -155,5 +155,8 @@ def ingest_messages(records: DataFrame, store: EventStore, quarantine_path: str
     inserted rows."""
     if quarantine_path:
         write_quarantine(quarantine_of(records), quarantine_path)
-    winners = first_valid(decoded_records(records)).select(*EVENT_FIELDS)
-    return store.insert_if_absent(winners, ingested_at)
+    winners = first_valid(decoded_records(records)).select(*EVENT_FIELDS).persist()
+    try:
+        return store.insert_if_absent(winners, ingested_at)
+    finally:
+        winners.unpersist()

@@ -42,48 +42,43 @@ class EventStore:
             return self.spark.createDataFrame([], STORE_SCHEMA)
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
-    def stored_among(self, batch_ids: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    def stored_among(self, batch_ids: DataFrame, small: bool | None = None,
+                     row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
         """Ids of ``batch_ids`` already stored on any date.
 
-        When the batch is small (checked), its ids are broadcast and the stored
-        id column streams past them: the table is neither shuffled nor read
-        beyond that one column. A large batch falls back to a shuffle join.
+        When the batch is small (checked here unless ``small`` is given), its
+        ids are broadcast and the stored id column streams past them: the
+        table is neither shuffled nor read beyond that one column. A large
+        batch falls back to a shuffle join.
         """
+        if small is None:
+            small = batch_ids.limit(row_limit + 1).count() <= row_limit
         stored = self.scan().select("event_id")
-        if batch_ids.limit(row_limit + 1).count() <= row_limit:
+        if small:
             return stored.join(F.broadcast(batch_ids), "event_id", "left_semi")
         return stored.join(batch_ids, "event_id", "left_semi")
 
-    def new_rows(self, rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-        """Rows of ``rows`` (one per event_id) whose id is not stored yet."""
-        batch_ids = rows.select("event_id")
-        known = self.stored_among(batch_ids, row_limit)
-        if batch_ids.limit(row_limit + 1).count() <= row_limit:
-            # At most one row per batch id: bounded by the checked batch size.
-            return rows.join(F.broadcast(known), "event_id", "left_anti")
-        return rows.join(known, "event_id", "left_anti")
-
-    def insert_if_absent(self, rows: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
+    def insert_if_absent(self, rows: DataFrame, ingested_at: datetime | None = None,
+                         row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
         """Append the rows whose event_id is absent; return exactly those rows.
 
-        ``rows`` holds the twelve event fields, one row per event_id. Every row
-        of one call gets the same ``ingested_at``. The new rows are
-        checkpointed before the append so the returned frame does not change
-        once they are stored. An empty result writes nothing.
+        ``rows`` holds the twelve event fields, one row per event_id (persist
+        it when it is expensive: it is read twice). Every row of one call gets
+        the same ``ingested_at``. The new rows are checkpointed before the
+        append so the returned frame does not change once they are stored.
+        An empty result writes nothing.
         """
         ensure_checkpoint_dir(self.spark)
         stamp = ingested_at or datetime.now(timezone.utc)
-        rows = rows.select(*EVENT_FIELDS).persist()
-        try:
-            new = (
-                self.new_rows(rows)
-                .withColumn("ingested_at", F.lit(stamp).cast("timestamp"))
-                .withColumn("event_date", F.to_date("event_time"))
-                .select(*STORE_COLUMNS)
-                .checkpoint(eager=True)
-            )
-        finally:
-            rows.unpersist()
+        rows = rows.select(*EVENT_FIELDS)
+        small = rows.limit(row_limit + 1).count() <= row_limit
+        known = self.stored_among(rows.select("event_id"), small)
+        # ``known`` has at most one row per batch row: bounded when the batch is.
+        new = rows.join(F.broadcast(known) if small else known, "event_id", "left_anti")
+        new = (new.withColumn("ingested_at", F.lit(stamp).cast("timestamp"))
+               .withColumn("event_date", F.to_date("event_time"))
+               .select(*STORE_COLUMNS)
+               .checkpoint(eager=True))
         if not new.isEmpty():
             self.append(new)
         return new

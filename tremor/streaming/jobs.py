@@ -154,8 +154,9 @@ def run_message_ingest(spark: SparkSession, source: dict, store: EventStore, che
                 F.col("reason").isNotNull()).select(
                 *RECORD_KEY, "event_id", "reason", F.col("value").cast("string").alias("value_text"))
             _overwrite_batch(rejected, quarantine_path, batch_id)
-            winners = first_valid(decoded).select(*EVENT_FIELDS)
+            winners = first_valid(decoded).select(*EVENT_FIELDS).persist()
             inserted = store.insert_if_absent(winners, datetime.now(timezone.utc))
+            winners.unpersist()
             if audit_path:
                 _overwrite_batch(batch_audit(decoded, inserted, batch_id), audit_path, batch_id)
         finally:
