@@ -25,6 +25,7 @@ from tremor.operators.messages import (
 )
 from tremor.operators.window import events_in_window
 from tremor.schemas import EVENT_FIELDS, SNAPSHOT_SCHEMA, VIEW_SCHEMA
+from tremor.sources.jdbc import JdbcEventStore
 from tremor.sources.messages import read_messages
 from tremor.sources.store import EventStore
 from tremor.streaming.state import first_seen_stream
@@ -56,6 +57,13 @@ def first_seen_features(snapshots: DataFrame) -> DataFrame:
     return first_seen_stream(keyed, "_key", ARRIVAL_ORDER).drop("_key")
 
 
+def store_batch(store, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Insert-if-absent into a parquet store or a JDBC table; returns the added rows."""
+    if isinstance(store, JdbcEventStore):
+        return store.insert_if_absent(rows, batch_id)
+    return store.insert_if_absent(rows, datetime.now(timezone.utc))
+
+
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -77,7 +85,7 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
                 "snapshot_id", "position", "event_id", "reason", "feature_json")
             _overwrite_batch(rejected, quarantine_path, batch_id)
             valid = batch.where(F.col("event_id").isNotNull() & is_complete()).select(*EVENT_FIELDS)
-            store.insert_if_absent(valid, datetime.now(timezone.utc))
+            store_batch(store, valid, batch_id)
         finally:
             batch.unpersist()
 
@@ -135,7 +143,7 @@ def batch_audit(decoded: DataFrame, inserted: DataFrame, batch_id: int) -> DataF
     )
 
 
-def run_message_ingest(spark: SparkSession, source: dict, store: EventStore, checkpoint: str,
+def run_message_ingest(spark: SparkSession, source: dict, store: EventStore | JdbcEventStore, checkpoint: str,
                        quarantine_path: str, audit_path: str | None = None,
                        trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
     """The topic-to-table job: checkpointed micro-batches from the earliest
@@ -155,7 +163,7 @@ def run_message_ingest(spark: SparkSession, source: dict, store: EventStore, che
                 *RECORD_KEY, "event_id", "reason", F.col("value").cast("string").alias("value_text"))
             _overwrite_batch(rejected, quarantine_path, batch_id)
             winners = first_valid(decoded).select(*EVENT_FIELDS).persist()
-            inserted = store.insert_if_absent(winners, datetime.now(timezone.utc))
+            inserted = store_batch(store, winners, batch_id)
             winners.unpersist()
             if audit_path:
                 _overwrite_batch(batch_audit(decoded, inserted, batch_id), audit_path, batch_id)
