@@ -112,3 +112,22 @@ def test_float32_narrowing(spark):
     row = decode_messages(rec, float32=True).first()
     assert row.magnitude == 4.099999904632568
     assert math.isclose(row.latitude, 4.349999904632568, rel_tol=0, abs_tol=1e-15)
+
+
+def test_magnitude_micros_exact_halves(spark):
+    vals = [(4.0000005,), (-4.0000005,), (1.23,), (4.35,), (0.0,), (None,), (float("nan"),), (2.5e-7,)]
+    got = one(spark, measures.magnitude_micros(F.col("m")), vals, "m double")
+    assert got == [4000001, -4000001, 1230000, 4350000, 0, None, None, 0]
+
+
+def test_cell_index_agrees_with_decimal_rule(spark):
+    import random
+    rng = random.Random(7)
+    grids = [0.09, 0.45, 0.901, 1.802, 0.126]
+    coords = [round(rng.uniform(-180, 180), rng.choice([1, 2, 3, 4])) for _ in range(3000)]
+    coords += [g * (k + 0.5) for g in grids for k in range(-50, 50)]
+    rows = [(c, g) for c in coords for g in grids]
+    df = spark.createDataFrame(rows, "c double, g double")
+    exact = F.round((F.col("c") / F.col("g")).cast("decimal(18,10)"), 0).cast("long")
+    bad = df.where(geo.cell_index(F.col("c"), F.col("g")) != exact).count()
+    assert bad == 0

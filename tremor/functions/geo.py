@@ -33,17 +33,50 @@ def grid_size_col(radius_km: Column) -> Column:
     return F.round(radius_km.cast("decimal(20,6)") / F.lit(KM_PER_DEGREE), 3).cast("decimal(10,3)")
 
 
+# Quotients and centres fit 18 digits (|coordinate / grid| < 10^8 for any
+# grid of at least 0.001 degree), so they stay on Spark's 64-bit decimal path;
+# a coordinate too large for that yields a null cell.
+_QUOTIENT = "decimal(18,10)"
+_INDEX = "decimal(9,0)"
+_GRID = "decimal(8,3)"
+
+
+_QUOTIENT_LIMIT = 1e8
+# Only a quotient this close to a half can be moved across it by the
+# 10-decimal step; elsewhere rounding the double half away from zero agrees.
+_NEAR_HALF = 1e-6
+
+
+def round_half_away(value: Column) -> Column:
+    """Double rounded to an integer (as a double), halves away from zero."""
+    return F.signum(value) * F.floor(F.abs(value) + F.lit(0.5))
+
+
+def near_half(value: Column) -> Column:
+    a = F.abs(value)
+    return F.abs(a - F.floor(a) - F.lit(0.5)) < F.lit(_NEAR_HALF)
+
+
 def cell_index(coord: Column, grid: Column | float) -> Column:
-    """Cell index of a coordinate for a grid size in degrees (a double or decimal)."""
+    """Cell index of a coordinate for a grid size in degrees (a double or decimal).
+
+    The exact rule (quotient to 10 decimals, then to an integer, halves away
+    from zero) is evaluated in decimal only for quotients near a half; other
+    rows take the equivalent double rounding, which keeps the common path
+    free of decimal arithmetic.
+    """
     grid_col = grid if isinstance(grid, Column) else F.lit(float(grid))
-    quotient = coord / grid_col.cast("double")
-    return F.round(quotient.try_cast("decimal(38,10)"), 0).try_cast("long")
+    q = coord / grid_col.cast("double")
+    exact = F.round(q.try_cast(_QUOTIENT), 0)
+    index = F.when(F.abs(q) >= F.lit(_QUOTIENT_LIMIT), F.lit(None)).when(
+        near_half(q), exact.cast("double")).otherwise(round_half_away(q))
+    return index.try_cast("long")
 
 
 def cell_centre(index: Column, grid: Column | float) -> Column:
     """Centre of a cell, ``index x grid`` in exact decimal, as a double."""
-    grid_dec = grid if isinstance(grid, Column) else F.lit(str(grid_size_decimal_of(grid))).cast("decimal(10,3)")
-    return (index.cast("decimal(20,0)") * grid_dec.cast("decimal(10,3)")).cast("double")
+    grid_dec = grid if isinstance(grid, Column) else F.lit(str(grid_size_decimal_of(grid)))
+    return (index.try_cast(_INDEX) * grid_dec.cast(_GRID)).cast("double")
 
 
 def grid_size_decimal_of(grid: float) -> Decimal:

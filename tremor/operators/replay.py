@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremor.config import HISTOGRAM_BINS, RECENT_ROWS, TIME_WINDOW_HOURS
-from tremor.functions.geo import cell_centre, cell_index, grid_size_col
+from tremor.functions.geo import cell_centre, cell_index, grid_size, grid_size_col
 from tremor.functions.measures import duration_minutes, max_tenths, mean_tenths
 from tremor.functions.time import MICROS_PER_HOUR, hour_bucket, time_label
 from tremor.operators.analytics import (
@@ -59,7 +59,13 @@ def with_swarm_bound(views: DataFrame) -> DataFrame:
 
 
 def _earliest(windows: DataFrame) -> Column:
-    return windows.agg(F.min("lower")).scalar()
+    """The earliest lower bound, fetched once (one value) and used as a
+    literal, so it reaches the parquet scan as a pushed filter and prunes
+    event_date partitions."""
+    value = windows.agg(F.min("lower")).first()[0]
+    if value is None:
+        return F.lit(None).cast("timestamp")
+    return F.lit(value).cast("timestamp")
 
 
 def _bucketed(events: DataFrame, windows: DataFrame) -> DataFrame:
@@ -137,12 +143,27 @@ def window_kpis(events: DataFrame, views: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- swarms
 
 def _grid_tagged(bucketed: DataFrame, radii: list[int | float]) -> DataFrame:
-    """Every event once per cell size in use, with its cell indexes."""
-    radius = F.explode(F.array(*[F.lit(float(r)) for r in radii])).alias("radius_km")
-    tagged = bucketed.select("event_time", "bucket", "latitude", "longitude", "magnitude", radius)
-    grid = grid_size_col(F.col("radius_km"))
+    """Every event once per cell size in use, with its cell indexes; the grid
+    of each size is computed once, on the driver."""
+    sizes = F.explode(F.array(*[
+        F.struct(F.lit(float(r)).alias("radius_km"), F.lit(grid_size(r)).alias("grid")) for r in radii]))
+    # Spread the look-back's events over the cluster before they multiply.
+    spread = bucketed.select("event_time", "bucket", "latitude", "longitude", "magnitude").repartition(
+        int(bucketed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tagged = spread.select("event_time", "bucket", "latitude", "longitude", "magnitude", sizes.alias("_size"))
     return tagged.select(
-        "radius_km", "bucket", "event_time",
+        F.col("_size.radius_km").alias("radius_km"), "bucket", "event_time",
+        cell_index(F.col("latitude"), F.col("_size.grid")).alias("lat_index"),
+        cell_index(F.col("longitude"), F.col("_size.grid")).alias("lon_index"),
+        magnitude_micros(F.col("magnitude")).alias("_mag_micros"),
+    )
+
+
+def _window_tagged(rows: DataFrame) -> DataFrame:
+    """Boundary rows (with the look-back's radius_km) tagged with their cell."""
+    grid = grid_size_col(F.col("radius_km"))
+    return rows.select(
+        "lower", "radius_km", "bucket", "event_time",
         cell_index(F.col("latitude"), grid).alias("lat_index"),
         cell_index(F.col("longitude"), grid).alias("lon_index"),
         magnitude_micros(F.col("magnitude")).alias("_mag_micros"),
@@ -150,10 +171,16 @@ def _grid_tagged(bucketed: DataFrame, radii: list[int | float]) -> DataFrame:
 
 
 def window_swarms(events: DataFrame, views: DataFrame) -> DataFrame:
-    """Per view and cell with at least the view's minimum events in its swarm look-back."""
+    """Per view and cell with at least the view's minimum events in its swarm look-back.
+
+    A view's count in a cell never exceeds the cell's count since the earliest
+    look-back, so cells whose total is below the smallest minimum used with
+    their cell size are dropped before any per-view work; this is exact.
+    """
     views = with_swarm_bound(views).withColumn("radius_km", F.col("swarm_radius_km").cast("double"))
     windows = views.select("lower", "radius_km").distinct().persist()
-    radius_rows = views.select("radius_km").distinct().limit(DISTINCT_GRID_LIMIT + 1).collect()
+    thresholds = views.groupBy("radius_km").agg(F.min("swarm_min_events").alias("_least"))
+    radius_rows = thresholds.limit(DISTINCT_GRID_LIMIT + 1).collect()
     if len(radius_rows) > DISTINCT_GRID_LIMIT:
         raise ValueError(f"more than {DISTINCT_GRID_LIMIT} distinct swarm cell sizes")
     radii = sorted(r["radius_km"] for r in radius_rows)
@@ -162,17 +189,25 @@ def window_swarms(events: DataFrame, views: DataFrame) -> DataFrame:
         return views.sparkSession.createDataFrame(
             [], "view_id long, rank long, latitude double, longitude double, event_count long, "
                 "max_magnitude double, avg_magnitude double, duration_minutes long, zone_radius_m long")
+    keys = ["radius_km", "lat_index", "lon_index"]
     bucketed = _bucketed(events, windows)
-    tagged = _grid_tagged(bucketed, radii).persist()
+    tagged = _grid_tagged(bucketed, radii)
+    per_bucket = cell_partials(tagged, keys + ["bucket"]).persist()
     try:
-        keys = ["radius_km", "lat_index", "lon_index"]
-        per_bucket = cell_partials(tagged, keys + ["bucket"])
-        last = tagged.agg(F.max("bucket")).scalar()
-        full = _expand_full_buckets(windows, last).join(per_bucket, ["radius_km", "bucket"]).drop("bucket")
-        edge = cell_partials(_boundary_rows(tagged, windows, ["radius_km"]), ["lower"] + keys)
+        # One row per cell size: a bounded broadcast.
+        totals = per_bucket.groupBy(*keys).agg(F.sum("event_count").alias("_total"))
+        candidates = totals.join(F.broadcast(thresholds), "radius_km").where(
+            F.col("_total") >= F.col("_least")).select(*keys)
+        candidate_buckets = per_bucket.join(candidates, keys, "left_semi").persist()
+        last = per_bucket.agg(F.max("bucket")).scalar()
+        full = _expand_full_buckets(windows, last).join(candidate_buckets, ["radius_km", "bucket"]).drop("bucket")
+        boundary = _window_tagged(_boundary_rows(
+            bucketed.select("event_time", "bucket", "latitude", "longitude", "magnitude"), windows, []))
+        edge = cell_partials(boundary.join(candidates, keys, "left_semi"), ["lower"] + keys)
         merged = merge_partials(full.unionByName(edge), ["lower"] + keys).checkpoint(eager=True)
+        candidate_buckets.unpersist()
     finally:
-        tagged.unpersist()
+        per_bucket.unpersist()
         windows.unpersist()
     per_view = views.select("view_id", "lower", "radius_km", "swarm_min_events").join(
         merged, ["lower", "radius_km"])
@@ -195,21 +230,42 @@ def window_swarms(events: DataFrame, views: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- histogram
 
 def window_histograms(events: DataFrame, views: DataFrame, nbins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Per view and non-empty magnitude bin of its display window."""
+    """Per view and non-empty magnitude bin of its display window.
+
+    First each look-back's width (from per-bucket min/max partials), then the
+    events binned once per distinct width in use (at most a few dozen: widths
+    are 1, 2 or 5 x 10^k), pre-aggregated per (width, bucket, bin).
+    """
     views = with_display_bound(views)
     windows = views.select("lower").distinct().persist()
     bucketed = _bucketed(events, windows).withColumn("u", magnitude_units(F.col("magnitude"))).where(
-        F.col("u").isNotNull()).persist()
+        F.col("u").isNotNull()).select("event_time", "bucket", "u").persist()
     try:
-        per_bucket = bucketed.groupBy("bucket", "u").agg(F.count(F.lit(1)).alias("n"))
         last = bucketed.agg(F.max("bucket")).scalar()
-        full = _expand_full_buckets(windows, last).join(per_bucket, "bucket").drop("bucket")
-        edge = _boundary_rows(bucketed, windows, []).groupBy("lower", "u").agg(F.count(F.lit(1)).alias("n"))
-        counts = full.unionByName(edge).groupBy("lower", "u").agg(F.sum("n").alias("n"))
-        w = Window.partitionBy("lower")
-        width = histogram_width_units(F.min("u").over(w), F.max("u").over(w), F.lit(nbins))
-        binned = counts.withColumn("w", width).withColumn("bin", floor_div(F.col("u"), F.col("w")))
-        per_bin = binned.groupBy("lower", "bin", "w").agg(F.sum("n").alias("event_count")).checkpoint(eager=True)
+        ranges = bucketed.groupBy("bucket").agg(F.min("u").alias("lo"), F.max("u").alias("hi"))
+        full = _expand_full_buckets(windows, last).join(ranges, "bucket").drop("bucket")
+        edge = _boundary_rows(bucketed, windows, []).groupBy("lower").agg(
+            F.min("u").alias("lo"), F.max("u").alias("hi"))
+        widths = full.unionByName(edge).groupBy("lower").agg(
+            histogram_width_units(F.min("lo"), F.max("hi"), F.lit(nbins)).alias("w")).persist()
+        width_rows = widths.select("w").distinct().limit(DISTINCT_GRID_LIMIT + 1).collect()
+        if len(width_rows) > DISTINCT_GRID_LIMIT:
+            raise ValueError("too many distinct histogram widths")
+        in_use = sorted(r["w"] for r in width_rows)
+        if not in_use:
+            return views.sparkSession.createDataFrame(
+                [], "view_id long, bin_start double, bin_end double, event_count long")
+        binned = bucketed.select("event_time", "bucket", F.explode(F.array(*[F.lit(w) for w in in_use])).alias("w"),
+                                 "u").withColumn("bin", floor_div(F.col("u"), F.col("w")))
+        per_bucket = binned.groupBy("w", "bucket", "bin").agg(F.count(F.lit(1)).alias("n"))
+        win_w = windows.join(widths, "lower")
+        full_bins = _expand_full_buckets(win_w, last).join(per_bucket, ["w", "bucket"]).groupBy(
+            "lower", "w", "bin").agg(F.sum("n").alias("n"))
+        edge_bins = _boundary_rows(binned, win_w, ["w"]).groupBy("lower", "w", "bin").agg(
+            F.count(F.lit(1)).alias("n"))
+        per_bin = full_bins.unionByName(edge_bins).groupBy("lower", "w", "bin").agg(
+            F.sum("n").alias("event_count")).checkpoint(eager=True)
+        widths.unpersist()
     finally:
         bucketed.unpersist()
         windows.unpersist()
