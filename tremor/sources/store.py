@@ -17,6 +17,9 @@ from tremor.config import BROADCAST_ROW_LIMIT
 from tremor.schemas import EVENT_FIELDS, STORE_COLUMNS, STORE_SCHEMA
 from tremor.session import ensure_checkpoint_dir
 
+# Target rows per appended file (per event_date).
+ROWS_PER_FILE = 2_000_000
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
@@ -79,13 +82,20 @@ class EventStore:
                .withColumn("event_date", F.to_date("event_time"))
                .select(*STORE_COLUMNS)
                .checkpoint(eager=True))
-        if not new.isEmpty():
-            self.append(new)
+        n = new.count()
+        if n:
+            self.append(new, n)
         return new
 
-    def append(self, rows: DataFrame) -> None:
-        (rows.select(*STORE_COLUMNS)
-            .sortWithinPartitions("event_date", "event_time")
+    def append(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Append rows partitioned by event_date, sorted by time within each
+        file (so time filters skip row groups). A known row count sizes the
+        write to about ROWS_PER_FILE rows per file and date, so small batches
+        do not leave many small files behind."""
+        rows = rows.select(*STORE_COLUMNS)
+        if n_rows is not None:
+            rows = rows.coalesce(max(1, -(-n_rows // ROWS_PER_FILE)))
+        (rows.sortWithinPartitions("event_date", "event_time")
             .write.mode("append").partitionBy("event_date").parquet(self.path))
 
 

@@ -65,7 +65,9 @@ def store_batch(store, rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    """Write one micro-batch's rows (bounded by the trigger size) as a single
+    file under its own batch_id partition, replacing an earlier attempt."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("batch_id").parquet(path))
 

@@ -25,13 +25,16 @@ def first_seen_stream(events: DataFrame, key: str, order: list[str]) -> DataFram
     schema = events.schema
 
     def emit_first(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if state.exists or not frames:
+        if state.exists:
             return
-        rows = pd.concat(frames, ignore_index=True)
-        first = rows.sort_values(order, kind="stable").head(1)
+        frames = [f for f in batches if len(f)]
+        if not frames:
+            return
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(order, kind="stable")
         state.update((True,))
-        yield first
+        yield rows.head(1)
 
     return events.groupBy(key).applyInPandasWithState(
         emit_first, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
