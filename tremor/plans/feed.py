@@ -136,6 +136,43 @@ def feed_lost_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lost_events_of(_snapshots(spark, tables_dir))
 
 
+def revisions_of(snapshots: DataFrame) -> DataFrame:
+    """Per feed id seen in more than one snapshot: how its version changed.
+
+    Aggregations only (a first pass per (id, magnitude) for the distinct
+    count), so an id carried by every snapshot is combined map-side.
+    """
+    flat = _flat(snapshots).where(F.col("event_id").isNotNull())
+    order = [F.col(c) for c in ARRIVAL_ORDER]
+    per_mag = flat.groupBy("event_id", "magnitude").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("snapshot_id").alias("snaps"),
+        F.min(F.struct(*order, F.col("magnitude").alias("m"), F.col("event_time").alias("t"))).alias("first"),
+        F.max(F.struct(*order, F.col("magnitude").alias("m"), F.col("event_time").alias("t"))).alias("last"),
+        F.min("event_time").alias("t_min"), F.max("event_time").alias("t_max"),
+    )
+    snaps = flat.select("event_id", "snapshot_id").distinct().groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("snapshots"))
+    per_id = per_mag.groupBy("event_id").agg(
+        F.sum("n").alias("occurrences"),
+        F.count(F.lit(1)).alias("magnitudes"),
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"),
+    ).join(snaps, "event_id")
+    return per_id.where(F.col("snapshots") >= 2).select(
+        "event_id", F.col("occurrences").cast("long"), F.col("snapshots").cast("long"),
+        F.col("magnitudes").cast("long").alias("distinct_magnitudes"),
+        F.col("first.m").alias("first_magnitude"), F.col("last.m").alias("last_magnitude"),
+        ((F.unix_micros("t_max") - F.unix_micros("t_min")) / F.lit(1_000_000.0)).alias("time_shift_s"),
+    )
+
+
+def feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed id carried by several snapshots: occurrences, distinct magnitudes,
+    first and last magnitude, and how far its origin time moved."""
+    return revisions_of(_snapshots(spark, tables_dir))
+
+
 def publish_of(snapshots: DataFrame) -> DataFrame:
     """First-seen version of each feature id, numbered from 1 in arrival order."""
     first = considered_features(snapshots).where(F.col("event_id").isNotNull())
