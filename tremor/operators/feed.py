@@ -33,25 +33,32 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def parse_documents(snapshots: DataFrame) -> DataFrame:
     """Adds ``parsed`` (the body is valid JSON) and ``features`` (array of raw
-    element texts, null when absent or unparsed)."""
+    element texts, null when absent or unparsed).
+
+    The body is parsed once, by a generator (``inline`` of a one-element
+    array), so later filters and projections cannot copy the parse.
+    """
     doc = F.from_json(F.col("body"), _DOC_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    parsed = snapshots.withColumn("_doc", doc)
-    ok = F.col("_doc").isNotNull() & F.col(f"_doc.{_CORRUPT}").isNull()
-    return parsed.select(
-        *[c for c in snapshots.columns if c != "body"],
-        ok.alias("parsed"),
-        F.when(ok, F.col("_doc.features")).alias("features"),
-    )
+    keep = [c for c in snapshots.columns if c != "body"]
+    parsed = snapshots.select(*keep, F.col("body").isNotNull().alias("_has_body"), F.inline(F.array(doc)))
+    ok = F.col("_has_body") & F.col(_CORRUPT).isNull()
+    return parsed.select(*keep, ok.alias("parsed"), F.when(ok, F.col("features")).alias("features"))
 
 
 def explode_features(snapshots: DataFrame) -> DataFrame:
     """One row per feature: snapshot_id, fetched_at, position (0-based),
-    feature_json. Invalid bodies and bodies without features give no rows."""
+    feature_json. Invalid bodies and bodies without features give no rows.
+
+    ``posexplode_outer`` plus a filter on its output, rather than
+    ``posexplode``: the latter makes the optimizer add a ``size(features) > 0``
+    filter below the generator, which parses every document a second time.
+    """
     docs = parse_documents(snapshots)
-    return docs.select(
+    exploded = docs.select(
         "snapshot_id", "fetched_at",
-        F.posexplode("features").alias("position", "feature_json"),
+        F.posexplode_outer("features").alias("position", "feature_json"),
     )
+    return exploded.where(F.col("position").isNotNull())
 
 
 def flatten_columns(feature_json: Column) -> list[Column]:
@@ -78,9 +85,27 @@ def flatten_columns(feature_json: Column) -> list[Column]:
 
 
 def flatten_features(features: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Features to flat events, keeping the ``keep`` columns in front."""
+    """Features to flat events, keeping the ``keep`` columns in front. Each
+    feature is parsed once (a generator over the parsed struct)."""
     keep = keep if keep is not None else [c for c in features.columns if c != "feature_json"]
-    return features.select(*keep, *flatten_columns(F.col("feature_json")))
+    parsed = features.select(*keep, F.inline(F.array(F.from_json(F.col("feature_json"), FEATURE_SCHEMA))))
+    p = F.col("properties")
+    coords = split_coordinates(F.col("geometry")["coordinates"])
+    return parsed.select(
+        *keep,
+        F.col("id").alias("event_id"),
+        p["mag"].alias("magnitude"),
+        p["place"].alias("place"),
+        epoch_ms_to_time(p["time"]).alias("event_time"),
+        coords["latitude"].alias("latitude"),
+        coords["longitude"].alias("longitude"),
+        coords["depth_km"].alias("depth_km"),
+        p["alert"].alias("alert"),
+        tsunami_flag(p["tsunami"]).alias("tsunami"),
+        p["sig"].alias("sig"),
+        p["magType"].alias("mag_type"),
+        p["title"].alias("title"),
+    )
 
 
 def reject_reason(fields: list[str] = REQUIRED_FIELDS) -> Column:

@@ -30,12 +30,17 @@ def value_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def decoded_columns(value: Column, float32: bool = False) -> list[Column]:
-    """The twelve typed event fields of a record value."""
-    d = F.from_json(value_text(value), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+def parsed_value(value: Column) -> Column:
+    """The record value parsed with the message schema (a struct; all-null
+    fields when the value is not a JSON object)."""
+    return F.from_json(value_text(value), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+
+
+def typed_fields(float32: bool = False) -> list[Column]:
+    """The twelve event fields typed from the raw parsed columns."""
     cols = []
     for name in EVENT_FIELDS:
-        c = d[name]
+        c = F.col(name)
         if name == "event_time":
             c = parse_event_time(c)
         elif float32 and name in FLOAT32_FIELDS:
@@ -46,9 +51,15 @@ def decoded_columns(value: Column, float32: bool = False) -> list[Column]:
 
 
 def decode_messages(records: DataFrame, keep: list[str] | None = None, float32: bool = False) -> DataFrame:
-    """Records to (keep columns..., twelve event fields)."""
+    """Records to (keep columns..., twelve event fields).
+
+    The value is parsed once, by a generator (``inline`` of a one-element
+    array): filters on the decoded fields stay above it instead of being
+    pushed down as copies of the parse, one per predicate.
+    """
     keep = RECORD_KEY if keep is None else keep
-    return records.select(*keep, *decoded_columns(F.col("value"), float32))
+    parsed = records.select(*keep, F.inline(F.array(parsed_value(F.col("value")))))
+    return parsed.select(*keep, *typed_fields(float32))
 
 
 def is_malformed() -> Column:
