@@ -3,7 +3,6 @@
 import json
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from tremor.operators.feed import explode_features, flatten_features
 from tremor.plans.feed import (

@@ -1,13 +1,11 @@
 """Streaming jobs on small landed files: restarts, replays and state."""
 
-import json
 import os
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.events import WORKED, frame
 from tests.test_feed import doc, feature
 from tests.test_messages import msg
 from tremor.plans.feed import ingest_feed

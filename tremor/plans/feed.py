@@ -17,7 +17,6 @@ from tremor.operators.feed import (
     ARRIVAL_ORDER, distinct_snapshots, explode_features, flatten_features, is_complete,
     parse_documents, reject_reason,
 )
-from tremor.operators.joins import join_checked
 from tremor.operators.sequence import with_sequence
 from tremor.schemas import EVENT_FIELDS
 from tremor.session import configure, new_work_dir
@@ -84,26 +83,35 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poll_audit_of(snapshots: DataFrame) -> DataFrame:
+    """Per distinct snapshot: features, ids seen for the first time, running total.
+
+    Documents are parsed once into a narrow (snapshot, id) frame; the first
+    snapshot of each id comes from a map-side-combined minimum; one ordered
+    numbering pass gives poll_seq and the running total together.
+    """
     docs = parse_documents(snapshots)
-    per_snapshot = docs.select(
+    narrow = docs.select(
         "snapshot_id", "fetched_at", "parsed",
         F.coalesce(F.size("features"), F.lit(0)).cast("int").alias("features"),
-    ).distinct()
-    numbered = with_sequence(per_snapshot, [F.col("fetched_at"), F.col("snapshot_id")], "poll_seq")
-    ids = docs.select("snapshot_id", F.explode("features").alias("feature_json")).select(
-        "snapshot_id", F.from_json("feature_json", "id string")["id"].alias("event_id"),
-    ).where(F.col("event_id").isNotNull())
-    polls = numbered.select("snapshot_id", "poll_seq")
-    # One row per snapshot, checked before it is broadcast.
-    first_poll = join_checked(ids, polls, "snapshot_id").groupBy("event_id").agg(
-        F.min("poll_seq").alias("poll_seq"))
-    new_ids = first_poll.groupBy("poll_seq").agg(F.count(F.lit(1)).alias("new_ids"))
-    audit = numbered.join(new_ids, "poll_seq", "left").withColumn(
-        "new_ids", F.coalesce(F.col("new_ids"), F.lit(0)).cast("long"))
-    audited = with_sequence(audit.drop("poll_seq"), [F.col("fetched_at"), F.col("snapshot_id")], "poll_seq",
-                            running_sums={"seen_total": "new_ids"})
-    return audited.select("snapshot_id", "poll_seq", "fetched_at", "parsed", "features", "new_ids",
-                          F.col("seen_total").cast("long").alias("seen_total"))
+        F.posexplode_outer("features").alias("_pos", "_feature"),
+    ).select(
+        "snapshot_id", "fetched_at", "parsed", "features",
+        F.from_json("_feature", "id string")["id"].alias("event_id"),
+    ).persist()
+    try:
+        per_snapshot = narrow.select("snapshot_id", "fetched_at", "parsed", "features").distinct()
+        firsts = narrow.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+            F.min(F.struct("fetched_at", "snapshot_id")).alias("_first"))
+        new_ids = firsts.groupBy(F.col("_first.snapshot_id").alias("snapshot_id")).agg(
+            F.count(F.lit(1)).alias("new_ids"))
+        audit = per_snapshot.join(new_ids, "snapshot_id", "left").withColumn(
+            "new_ids", F.coalesce(F.col("new_ids"), F.lit(0)).cast("long"))
+        audited = with_sequence(audit, [F.col("fetched_at"), F.col("snapshot_id")], "poll_seq",
+                                running_sums={"seen_total": "new_ids"})
+        return audited.select("snapshot_id", "poll_seq", "fetched_at", "parsed", "features", "new_ids",
+                              F.col("seen_total").cast("long").alias("seen_total"))
+    finally:
+        narrow.unpersist()
 
 
 def feed_poll_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tremor.operators.messages import (
 from tremor.schemas import EVENT_FIELDS
 from tremor.session import configure, new_work_dir
 from tremor.sources.store import EventStore, write_quarantine
-from tremor.sources.tables import read_events, read_topic
+from tremor.sources.tables import QUAKE_EVENTS, read_topic, table_path
 
 QUARANTINE_COLUMNS = ["partition", "offset", "event_id", "reason", "value_text"]
 
@@ -142,7 +142,6 @@ def ingest_audit_of(records: DataFrame, store: EventStore) -> DataFrame:
 
 def message_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What ingest does with each partition's records, against the stored event table."""
-    from tremor.sources.tables import table_path, QUAKE_EVENTS
     records = _records(spark, tables_dir)
     return ingest_audit_of(records, EventStore(spark, table_path(tables_dir, QUAKE_EVENTS)))
 
