@@ -108,9 +108,11 @@ def recent_events(window: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     )
 
 
-def recent_events_sorted(recent: DataFrame) -> DataFrame:
-    """The same rows reordered by magnitude (strongest first); ties keep their rank order."""
-    order = Window.orderBy(F.col("magnitude").desc(), F.col("rank").asc())
+def recent_events_sorted(recent: DataFrame, sort_by: str = "magnitude", ascending: bool = False) -> DataFrame:
+    """The same rows (at most n) reordered by a user's column choice; ties
+    keep their rank order, and no other row can enter."""
+    key = F.col(sort_by).asc_nulls_last() if ascending else F.col(sort_by).desc_nulls_last()
+    order = Window.orderBy(key, F.col("rank").asc())
     return recent.select(F.row_number().over(order).cast("long").alias("sort_rank"), *recent.columns)
 
 

@@ -9,7 +9,9 @@ in for the topic, batch or streaming.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tremor.functions.codec import encode_message_bytes
 from tremor.schemas import TOPIC_RECORD_SCHEMA
 
 
@@ -51,3 +53,10 @@ def write_messages(messages: DataFrame, target: dict) -> None:
             .option("topic", target["topic"]).save())
         return
     messages.write.mode("append").format(fmt).save(target["path"])
+
+
+def publish_events(events: DataFrame, target: dict) -> None:
+    """Encode each event (the twelve fields) as one keyless UTF-8 JSON message,
+    nulls written out, and write the messages to ``target``."""
+    messages = events.select(F.lit(None).cast("binary").alias("key"), encode_message_bytes().alias("value"))
+    write_messages(messages, target)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremor.config import BROADCAST_ROW_LIMIT
+from tremor.operators.quality import apply_defaults, new_events
 from tremor.schemas import EVENT_FIELDS, STORE_COLUMNS, STORE_SCHEMA
 from tremor.session import ensure_checkpoint_dir
 
@@ -75,13 +76,8 @@ class EventStore:
         stamp = ingested_at or datetime.now(timezone.utc)
         rows = rows.select(*EVENT_FIELDS)
         small = rows.limit(row_limit + 1).count() <= row_limit
-        known = self.stored_among(rows.select("event_id"), small)
-        # ``known`` has at most one row per batch row: bounded when the batch is.
-        new = rows.join(F.broadcast(known) if small else known, "event_id", "left_anti")
-        new = (new.withColumn("ingested_at", F.lit(stamp).cast("timestamp"))
-               .withColumn("event_date", F.to_date("event_time"))
-               .select(*STORE_COLUMNS)
-               .checkpoint(eager=True))
+        new = new_events(rows, self.scan().select("event_id"), small)
+        new = apply_defaults(new, stamp).select(*STORE_COLUMNS).checkpoint(eager=True)
         n = new.count()
         if n:
             self.append(new, n)

@@ -38,3 +38,19 @@ def first_seen_stream(events: DataFrame, key: str, order: list[str]) -> DataFram
 
     return events.groupBy(key).applyInPandasWithState(
         emit_first, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def dedup_stream(events: DataFrame, order: list[str], horizon: str | None = None,
+                 key: str = "event_id", time_column: str = "event_time") -> DataFrame:
+    """Emit each key once across the stream.
+
+    Without a horizon the state keeps every key forever and the earliest row
+    (by ``order``) wins, also after a restart. With a horizon (e.g.
+    ``"2 days"``) the state of a key expires once the ``time_column``
+    watermark has passed it by that much; rows later than the watermark are
+    dropped, which bounds the state.
+    """
+    if horizon is None:
+        return first_seen_stream(events, key, order)
+    return (events.withWatermark(time_column, horizon)
+            .dropDuplicatesWithinWatermark([key]))
