@@ -141,3 +141,23 @@ def test_dedup_horizon_expires_state(spark, scratch):
     jobs.run_feed_dedup_horizon(spark, landing, out, ckpt, horizon="1 day", trigger="availableNow").awaitTermination()
     ids = sorted(r.event_id for r in spark.read.parquet(out).collect())
     assert ids == ["h", "h", "m", "n"]                              # "h" came back once its state expired
+
+
+def test_clock_refresh_writes_results_as_of_now(spark, scratch):
+    import glob
+    import time
+
+    store = EventStore(spark, f"{scratch}/store")
+    now = datetime.utcnow().replace(microsecond=0)
+    recent = [("n1", 3.0, "Site", now, 1.0, 2.0, 5.0, None, False, 1, "ml", "t", now, now.date())]
+    store.append(spark.createDataFrame(recent, store.scan().schema))
+    query = jobs.run_clock_refresh(spark, store.path, f"{scratch}/out", f"{scratch}/log", f"{scratch}/ckpt",
+                                   every="1 second")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and not glob.glob(f"{scratch}/log/batch_id=*/*.parquet"):
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    log = spark.read.parquet(f"{scratch}/log").collect()
+    assert log and all(r.event_count == 1 and r.recent_rows == 1 for r in log)

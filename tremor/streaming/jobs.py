@@ -28,7 +28,7 @@ from tremor.schemas import EVENT_FIELDS, SNAPSHOT_SCHEMA, VIEW_SCHEMA
 from tremor.sources.jdbc import JdbcEventStore
 from tremor.sources.messages import read_messages
 from tremor.sources.store import EventStore
-from tremor.streaming.state import first_seen_stream
+from tremor.streaming.state import dedup_stream, first_seen_stream
 
 
 def read_snapshot_stream(spark: SparkSession, landing: str, per_trigger: int = 1) -> DataFrame:
@@ -120,9 +120,8 @@ def run_feed_dedup_horizon(spark: SparkSession, landing: str, target: str, check
     flat = flatten_features(explode_features(read_snapshot_stream(spark, landing)
                                              .select("snapshot_id", "fetched_at", "body")),
                             keep=["snapshot_id", "fetched_at", "position"])
-    deduped = (flat.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull())
-               .withWatermark("event_time", horizon)
-               .dropDuplicatesWithinWatermark(["event_id"]))
+    deduped = dedup_stream(flat.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull()),
+                           ARRIVAL_ORDER, horizon)
     writer = (deduped.writeStream.format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, trigger).start()
@@ -224,3 +223,22 @@ def run_dashboard_refresh(spark: SparkSession, events_path: str, views_landing:
     views = spark.readStream.schema(VIEW_SCHEMA).option("maxFilesPerTrigger", "1").parquet(views_landing)
     writer = views.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
+
+
+def run_clock_refresh(spark: SparkSession, events_path: str, out: str, log_path: str, checkpoint: str,
+                      settings: dict | None = None, every: str = REFRESH_TRIGGER) -> StreamingQuery:
+    """Refresh the dashboard's result tables on a clock, as of the time of each
+    tick, so results age even when no new event arrives. Ticks come from a
+    ``rate`` source (one row per second, so every trigger has a batch);
+    ``settings`` overrides the widget defaults."""
+    chosen = {"time_window": "Last 24 hours", "swarm_window_h": 1, "swarm_min_events": 10,
+              "swarm_radius_km": 50, **(settings or {})}
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        view = {**chosen, "view_id": batch_id, "viewed_at": datetime.now(timezone.utc)}
+        log = refresh_dashboard(EventStore(spark, events_path).scan(), view, out)
+        _overwrite_batch(log, log_path, batch_id)
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    writer = ticks.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(processingTime=every).start()
