@@ -23,6 +23,13 @@ REQUIRED_CONF = {
 }
 
 
+# Settings fixed when the context starts (not changeable on a running session):
+# remove reliable-checkpoint files once nothing references them.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings in ``REQUIRED_CONF`` to a running session."""
     for key, value in REQUIRED_CONF.items():
@@ -35,7 +42,7 @@ def build_session(master: str | None = None, app_name: str = "tremor", **conf: s
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **conf}.items():
+    for key, value in {**STARTUP_CONF, **REQUIRED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
