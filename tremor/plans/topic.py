@@ -40,8 +40,8 @@ def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_decode_float32(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode with magnitude and position passed through 32-bit floats, as the
-    original stream job parsed them."""
+    """Decode with magnitude and position passed through 32-bit floats, the
+    values a stream job that parses them as floats stores (4.1 -> 4.099999904632568)."""
     decoded = decode_messages(distinct_records(_records(spark, tables_dir)), float32=True)
     return decoded.select(*RECORD_KEY, "event_id", *FLOAT32_FIELDS)
 
