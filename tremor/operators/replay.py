@@ -278,14 +278,22 @@ def window_histograms(events: DataFrame, views: DataFrame, nbins: int = HISTOGRA
 # ---------------------------------------------------------------- recent rows
 
 def window_recent(events: DataFrame, views: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
-    """Per view, the n newest events of its display window with their rank."""
-    top = events.orderBy(*newest_first_order()).limit(n)
+    """Per view, the n newest events of its display window with their rank.
+
+    Only events at or after the earliest lower bound can appear, so the scan
+    is pruned to those partitions before the global top-n.
+    """
+    bounds = with_display_bound(views).select("view_id", "lower")
+    start = _earliest(bounds)
+    recent = events.where(F.col("event_time") >= start)
+    if "event_date" in events.columns:
+        recent = recent.where(F.col("event_date") >= F.to_date(start))
+    top = recent.orderBy(*newest_first_order()).limit(n)
     ranked = top.select(
         F.row_number().over(Window.orderBy(*newest_first_order())).cast("long").alias("rank"),
         "event_id", "event_time", time_label(F.col("event_time")).alias("time_label"),
         "magnitude", "depth_km", "place", "tsunami",
     )
-    bounds = with_display_bound(views).select("view_id", "lower")
     # ``ranked`` holds at most n rows: a bounded broadcast for a range condition.
     joined = bounds.join(F.broadcast(ranked), F.col("event_time") >= F.col("lower"))
     return joined.select("view_id", "rank", "event_id", "time_label", "magnitude", "depth_km", "place", "tsunami")
