@@ -104,3 +104,10 @@ def test_publish_sequence(spark):
     pub = publish_of(snapshots(spark, DOCS)).orderBy("seq").collect()
     assert [(r.seq, r.event_id) for r in pub] == [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
     assert pub[0].magnitude is None
+
+
+def test_drop_copies_keeps_one_of_each(spark):
+    from tremor.operators.copies import drop_copies
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c")], "k long, v string")
+    for limit in (10, 0):
+        assert sorted(map(tuple, drop_copies(df, ["k"], row_limit=limit).collect())) == [(1, "a"), (2, "b"), (3, "c")]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremor.functions.feature import split_coordinates, tsunami_flag
+from tremor.operators.copies import drop_copies
 from tremor.functions.time import epoch_ms_to_time
 from tremor.schemas import EVENT_FIELDS, FEATURE_SCHEMA, REQUIRED_FIELDS
 
@@ -26,9 +27,9 @@ ARRIVAL_ORDER = ["fetched_at", "snapshot_id", "position"]
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot: rows landed twice are identical copies, so a
-    hash-aggregated ``distinct`` over the needed columns removes them."""
-    return snapshots.select("snapshot_id", "fetched_at", "body").distinct()
+    """One row per snapshot: rows landed twice are identical copies; only
+    those are deduplicated (see :mod:`tremor.operators.copies`)."""
+    return drop_copies(snapshots.select("snapshot_id", "fetched_at", "body"), ["snapshot_id"])
 
 
 def parse_documents(snapshots: DataFrame) -> DataFrame:
