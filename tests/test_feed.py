@@ -111,3 +111,11 @@ def test_drop_copies_keeps_one_of_each(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c")], "k long, v string")
     for limit in (10, 0):
         assert sorted(map(tuple, drop_copies(df, ["k"], row_limit=limit).collect())) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_first_occurrence_is_generic(spark):
+    from tremor.operators.feed import first_occurrence
+    df = spark.createDataFrame([("k", 2, "late"), ("k", 1, "early"), (None, 0, "no key"), ("j", 5, "only")],
+                               "event_id string, seq int, payload string")
+    got = sorted(map(tuple, first_occurrence(df, ["seq"], ["event_id", "payload"]).collect()))
+    assert got == [("j", 5, "only"), ("k", 1, "early")]

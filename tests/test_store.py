@@ -46,3 +46,20 @@ def test_large_batch_path_gives_same_rows(spark, scratch):
     store.insert_if_absent(frame(spark, WORKED[:4]).select(*EVENT_FIELDS))
     added = store.insert_if_absent(frame(spark, WORKED).select(*EVENT_FIELDS), row_limit=2)
     assert sorted(r.event_id for r in added.collect()) == ["a4", "b1", "b2", "b3", "f1"]
+
+
+def test_scan_events_and_publish_round_trip(spark, scratch):
+    from tremor.operators.messages import decode_messages
+    from tremor.operators.window import newest_first
+    from tremor.sources.messages import publish_events
+    from tremor.sources.store import scan_events
+
+    assert scan_events(spark, f"{scratch}/absent").count() == 0
+    events = frame(spark, WORKED).select(*EVENT_FIELDS)
+    assert [r.event_id for r in newest_first(events).limit(3).collect()] == ["f1", "b3", "b2"]
+    publish_events(events, {"format": "parquet", "path": f"{scratch}/topic"})
+    published = spark.read.parquet(f"{scratch}/topic")
+    assert published.where("key is not null").count() == 0
+    records = published.selectExpr("0 as partition", "monotonically_increasing_id() as offset", "value")
+    back = decode_messages(records).select(*EVENT_FIELDS)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, events.collect()))

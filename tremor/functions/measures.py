@@ -20,11 +20,6 @@ def int_div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def magnitude_decimal(m: Column) -> Column:
-    """Magnitude rounded to 6 decimals (halves away from zero); null for NaN or null."""
-    return m.try_cast("decimal(18,6)")
-
-
 def magnitude_micros(m: Column) -> Column:
     """Magnitude rounded to 6 decimals, in whole micro-units, exact.
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremor.functions.feature import split_coordinates, tsunami_flag
-from tremor.operators.copies import drop_copies
 from tremor.functions.time import epoch_ms_to_time
-from tremor.schemas import EVENT_FIELDS, FEATURE_SCHEMA, REQUIRED_FIELDS
+from tremor.operators.copies import drop_copies
+from tremor.schemas import FEATURE_SCHEMA, REQUIRED_FIELDS
 
 _CORRUPT = "_unparsed_body"
 _DOC_SCHEMA = T.StructType([
@@ -62,29 +62,6 @@ def explode_features(snapshots: DataFrame) -> DataFrame:
     return exploded.where(F.col("position").isNotNull())
 
 
-def flatten_columns(feature_json: Column) -> list[Column]:
-    """The twelve flat event fields of a raw feature. A missing ``properties``
-    or null ``geometry`` leaves its fields null; position fields are null
-    unless there are exactly three coordinates."""
-    f = F.from_json(feature_json, FEATURE_SCHEMA)
-    p = f["properties"]
-    coords = split_coordinates(f["geometry"]["coordinates"])
-    return [
-        f["id"].alias("event_id"),
-        p["mag"].alias("magnitude"),
-        p["place"].alias("place"),
-        epoch_ms_to_time(p["time"]).alias("event_time"),
-        coords["latitude"].alias("latitude"),
-        coords["longitude"].alias("longitude"),
-        coords["depth_km"].alias("depth_km"),
-        p["alert"].alias("alert"),
-        tsunami_flag(p["tsunami"]).alias("tsunami"),
-        p["sig"].alias("sig"),
-        p["magType"].alias("mag_type"),
-        p["title"].alias("title"),
-    ]
-
-
 def flatten_features(features: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Features to flat events, keeping the ``keep`` columns in front. Each
     feature is parsed once (a generator over the parsed struct)."""
@@ -135,14 +112,3 @@ def first_occurrence(events: DataFrame, order: list[str], payload: list[str], ke
     first = events.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(packed).alias("_first"))
     cols = list(dict.fromkeys(order + payload))
     return first.select(key, *[F.col(f"_first.{c}").alias(c) for c in cols if c != key])
-
-
-def first_seen_features(snapshots: DataFrame) -> DataFrame:
-    """Flattened first occurrence of every feature id, before any null check."""
-    flat = flatten_features(explode_features(snapshots), keep=ARRIVAL_ORDER + ["feature_json"])
-    payload = EVENT_FIELDS + ["feature_json"]
-    return first_occurrence(flat, ARRIVAL_ORDER, payload)
-
-
-def event_columns() -> list[str]:
-    return list(EVENT_FIELDS)
