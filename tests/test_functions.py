@@ -131,3 +131,12 @@ def test_cell_index_agrees_with_decimal_rule(spark):
     exact = F.round((F.col("c") / F.col("g")).cast("decimal(18,10)"), 0).cast("long")
     bad = df.where(geo.cell_index(F.col("c"), F.col("g")) != exact).count()
     assert bad == 0
+
+
+def test_width_rule_python_and_column_agree(spark):
+    from tremor.operators.analytics import histogram_width_units, width_units
+    cases = [(0, 0), (250_000_000, 700_000_000), (0, 28 * 20_000_000), (0, 28 * 20_000_000 + 1), (-90_000_000, 900_000_000), (5, 105)]
+    df = spark.createDataFrame(cases, "lo long, hi long")
+    got = [r[0] for r in df.select(histogram_width_units(F.col("lo"), F.col("hi"), F.lit(28))).collect()]
+    assert got == [width_units(lo, hi, 28) for lo, hi in cases]
+    assert width_units(0, 28 * 20_000_000, 28) == 20_000_000 and width_units(0, 28 * 20_000_000 + 1, 28) == 50_000_000

@@ -62,6 +62,14 @@ def histogram_width_units(lo_units: Column, hi_units: Column, nbins: int | Colum
     return expr
 
 
+def width_units(lo: int, hi: int, nbins: int) -> int:
+    """Python form of :func:`histogram_width_units` for one (min, max) pair."""
+    if hi == lo:
+        return _FLAT_WIDTH_UNITS
+    need = -(-(hi - lo) // nbins)
+    return next(c for c in _WIDTH_CANDIDATES if c >= need)
+
+
 def magnitude_units(mag: Column) -> Column:
     """Magnitude rounded to 6 decimals, in histogram units (exact long)."""
     return magnitude_micros(mag) * F.lit(_MICRO_TO_UNIT)
@@ -84,13 +92,14 @@ def bin_edges(bin_index: Column, width_units: Column) -> tuple[Column, Column]:
 def magnitude_histogram(window: DataFrame, nbins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts per fixed-width, left-closed magnitude bin; empty bins omitted.
 
-    The width comes from a one-row min/max aggregate (run once as a scalar
-    subquery); bins are then one partially-aggregated ``groupBy``.
+    The width comes from a one-row min/max aggregate, fetched once and used as
+    a literal; bins are then one partially-aggregated ``groupBy``.
     """
     units = window.select(magnitude_units(F.col("magnitude")).alias("u")).where(F.col("u").isNotNull())
-    width = units.agg(
-        histogram_width_units(F.min("u"), F.max("u"), F.lit(nbins)).alias("w")
-    ).scalar()
+    lo, hi = units.agg(F.min("u"), F.max("u")).first()
+    if lo is None:
+        return window.sparkSession.createDataFrame([], "bin_start double, bin_end double, event_count long")
+    width = F.lit(width_units(lo, hi, nbins)).cast("long")
     binned = units.select(floor_div(F.col("u"), width).alias("bin"), width.alias("w"))
     counts = binned.groupBy("bin", "w").agg(F.count(F.lit(1)).alias("event_count"))
     start, end = bin_edges(F.col("bin"), F.col("w"))
