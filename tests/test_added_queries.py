@@ -34,3 +34,15 @@ def test_ingest_delay_handles_odd_rows(spark, odd_dir):
     rows = monitoring.ingest_delay(spark, odd_dir).collect()
     assert sum(r.events for r in rows) == spark.read.parquet(f"{odd_dir}/quake_events.parquet").where(
         F.col("ingested_at").isNotNull()).count()
+
+
+def test_swarm_timeline_matches_sql(spark, sf001):
+    from tremor.plans import dashboard
+    assert_same(dashboard.swarm_timeline(spark, sf001), statement("swarm_timeline"), sf001)
+
+
+def test_swarm_timeline_sums_to_swarm_counts(spark, sf001):
+    from tremor.plans import dashboard
+    per_cell = dashboard.swarm_timeline(spark, sf001).groupBy("latitude", "longitude").agg(F.sum("event_count").alias("n"))
+    report = dashboard.swarm_report(spark, sf001).select("latitude", "longitude", F.col("event_count").alias("n"))
+    assert sorted(map(tuple, per_cell.collect())) == sorted(map(tuple, report.collect()))

@@ -17,7 +17,8 @@ JOBS = {
     name: getattr(module, name)
     for module, names in [
         (dashboard, ["event_window", "detect_swarms", "swarm_report", "event_cells", "kpi_summary",
-                     "kpi_labels", "magnitude_histogram", "recent_events", "recent_events_sorted", "map_layer"]),
+                     "kpi_labels", "magnitude_histogram", "recent_events", "recent_events_sorted", "map_layer",
+                     "swarm_timeline"]),
         (replay, ["views_kpis", "views_swarms", "views_histogram", "views_recent"]),
         (feed, ["feed_features", "feed_flatten", "feed_quarantine", "feed_poll_audit", "feed_lost_events",
                 "feed_revisions", "feed_publish"]),

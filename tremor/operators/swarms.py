@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tremor.config import REPORT_AS_OF, SWARM_MIN_EVENTS, SWARM_RADIUS_KM, SWARM_WINDOW_HOURS
 from tremor.functions.geo import cell_centre, cell_index, grid_size
 from tremor.functions.measures import duration_minutes, magnitude_micros, max_tenths, mean_tenths
-from tremor.functions.time import lookback_start
+from tremor.functions.time import MICROS_PER_HOUR, hour_bucket, lookback_start
+from tremor.operators.joins import join_checked
 from tremor.operators.sequence import with_sequence
 from tremor.operators.window import since
 
@@ -122,3 +123,29 @@ def rank_swarms(swarms: DataFrame, name: str = "rank") -> DataFrame:
 def swarm_zones(swarms: DataFrame, radius_km: float = SWARM_RADIUS_KM) -> DataFrame:
     """The swarm report row: swarm columns plus the zone radius in metres."""
     return swarms.withColumn("zone_radius_m", F.lit(int(round(radius_km * 1000))).cast("long"))
+
+
+def swarm_timeline(events: DataFrame, window_hours: float = 24, min_events: int = 3,
+                   radius_km: float = SWARM_RADIUS_KM, as_of: datetime | str | None = REPORT_AS_OF) -> DataFrame:
+    """Per swarm cell and hour of its look-back: events and strongest magnitude.
+
+    The look-back's events are tagged with their cell once; swarm cells (at
+    least ``min_events``) are found by a partially-aggregated count and kept
+    with a semi-join, broadcast after a size check.
+    """
+    grid = grid_size(radius_km)
+    tagged = since(events, lookback_start(as_of, window_hours)).select(
+        cell_index(F.col("latitude"), grid).alias("lat_index"),
+        cell_index(F.col("longitude"), grid).alias("lon_index"),
+        "event_time", "magnitude")
+    keys = ["lat_index", "lon_index"]
+    cells = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_events).select(*keys)
+    in_swarms = join_checked(tagged, cells, keys, "left_semi")
+    hourly = in_swarms.groupBy(*keys, hour_bucket(F.col("event_time")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("event_count"), F.max("magnitude").alias("max_magnitude"))
+    return hourly.select(
+        cell_centre(F.col("lat_index"), grid).alias("latitude"),
+        cell_centre(F.col("lon_index"), grid).alias("longitude"),
+        F.timestamp_micros(F.col("hour") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
+        F.col("event_count").cast("long"), "max_magnitude",
+    )

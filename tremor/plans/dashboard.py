@@ -92,3 +92,10 @@ def map_layer(spark: SparkSession, tables_dir: str, *, hours: float = DISPLAY_HO
               as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Globe layer: each window event with band, colour and marker sizes."""
     return analytics.map_layer(events_in_window(_events(spark, tables_dir), hours, as_of))
+
+
+def swarm_timeline(spark: SparkSession, tables_dir: str, *, window_hours: float = 24,
+                   min_events: int = 3, radius_km: float = SWARM_RADIUS_KM,
+                   as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Hourly event counts and strongest magnitude of each swarm cell of the panel."""
+    return swarms.swarm_timeline(_events(spark, tables_dir), window_hours, min_events, radius_km, as_of)
