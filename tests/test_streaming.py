@@ -161,3 +161,17 @@ def test_clock_refresh_writes_results_as_of_now(spark, scratch):
         query.stop()
     log = spark.read.parquet(f"{scratch}/log").collect()
     assert log and all(r.event_count == 1 and r.recent_rows == 1 for r in log)
+
+
+def test_state_partitions_are_set_per_query(spark, scratch):
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    for seq, body in enumerate(SNAPS, start=1):
+        land_snapshot(landing, seq, body)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.run_feed_publish(spark, landing, f"{scratch}/out", ckpt, trigger="availableNow",
+                          state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = sorted(n for n in os.listdir(f"{ckpt}/offsets") if n.isdigit())
+    with open(f"{ckpt}/offsets/{offsets[0]}") as fh:
+        assert '"spark.sql.shuffle.partitions":"3"' in fh.read()
+    assert sorted(n for n in os.listdir(f"{ckpt}/state/0") if n.isdigit()) == ["0", "1", "2"]

@@ -45,6 +45,22 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(processingTime=trigger)
 
 
+def _start(spark: SparkSession, writer, trigger: str | None, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets how many partitions its state
+    gets on first start (fixed in the checkpoint afterwards), independently of
+    the session's batch setting, which is restored once the query has taken
+    its own copy of the session conf."""
+    if state_partitions is None:
+        return _trigger(writer, trigger).start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return _trigger(writer, trigger).start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def first_seen_features(snapshots: DataFrame) -> DataFrame:
     """Stream of the first occurrence of each feature id, plus every feature
     without an id (keyed by its own snapshot and position)."""
@@ -73,7 +89,8 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkpoint: str,
-                    quarantine_path: str, trigger: str | None = None) -> StreamingQuery:
+                    quarantine_path: str, trigger: str | None = None,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Feed snapshots to the event table, one snapshot per trigger. First-seen
     dedup runs before the null check (an id first seen without a magnitude is
     never stored); incomplete first occurrences go to quarantine."""
@@ -93,27 +110,33 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
 
     stream = first_seen_features(read_snapshot_stream(spark, landing))
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(spark, writer, trigger, state_partitions)
 
 
 def run_feed_publish(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                     trigger: str | None = None) -> StreamingQuery:
+                     trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Streaming producer: one keyless JSON message per new feed id, written
     per micro-batch to ``target`` (a folder, partitioned by batch_id)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.where(F.col("event_id").isNotNull()).select(
-            F.lit(None).cast("binary").alias("key"), encode_message_bytes().alias("value"))
-        if not messages.isEmpty():
-            _overwrite_batch(messages, target, batch_id)
+        # Persisted: the stateful step runs once although the batch is read twice.
+        batch = batch.persist()
+        try:
+            messages = batch.where(F.col("event_id").isNotNull()).select(
+                F.lit(None).cast("binary").alias("key"), encode_message_bytes().alias("value"))
+            if not messages.isEmpty():
+                _overwrite_batch(messages, target, batch_id)
+        finally:
+            batch.unpersist()
 
     stream = first_seen_features(read_snapshot_stream(spark, landing))
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(spark, writer, trigger, state_partitions)
 
 
 def run_feed_dedup_horizon(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                           horizon: str = "2 days", trigger: str | None = None) -> StreamingQuery:
+                           horizon: str = "2 days", trigger: str | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Feed events deduplicated on id with bounded state: an id's state expires
     once the event-time watermark passes it by ``horizon``, so state no longer
     grows without end. Rows arriving later than the watermark are dropped."""
@@ -124,7 +147,7 @@ def run_feed_dedup_horizon(spark: SparkSession, landing: str, target: str, check
                            ARRIVAL_ORDER, horizon)
     writer = (deduped.writeStream.format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, trigger).start()
+    return _start(spark, writer, trigger, state_partitions)
 
 
 def batch_audit(decoded: DataFrame, inserted: DataFrame, batch_id: int) -> DataFrame:
