@@ -46,3 +46,11 @@ def test_swarm_timeline_sums_to_swarm_counts(spark, sf001):
     per_cell = dashboard.swarm_timeline(spark, sf001).groupBy("latitude", "longitude").agg(F.sum("event_count").alias("n"))
     report = dashboard.swarm_report(spark, sf001).select("latitude", "longitude", F.col("event_count").alias("n"))
     assert sorted(map(tuple, per_cell.collect())) == sorted(map(tuple, report.collect()))
+
+
+def test_magnitude_completeness_matches_sql(spark, sf001):
+    assert_same(monitoring.magnitude_completeness(spark, sf001), statement("magnitude_completeness"), sf001)
+
+
+def test_magnitude_completeness_on_odd_rows(spark, odd_dir):
+    assert_same(monitoring.magnitude_completeness(spark, odd_dir), statement("magnitude_completeness"), odd_dir)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremor.functions.measures import magnitude_micros
+from tremor.operators.analytics import floor_div
 from tremor.session import configure
 from tremor.sources.tables import read_events
 
@@ -35,3 +37,36 @@ def ingest_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay from event_time to ingested_at per event_date: the feed-to-table latency."""
     configure(spark)
     return delay_by_date(read_events(spark, tables_dir))
+
+
+def completeness_by_type(events: DataFrame) -> DataFrame:
+    """Per magnitude type: the magnitude of completeness by maximum curvature.
+
+    Magnitudes (6 decimals) fall in 0.1-wide bins starting at multiples of
+    0.1; Mc is the start of the most populated bin (the lowest on a tie).
+    Types are compared trimmed and lower-cased. Two partially-aggregated
+    passes: counts per (type, bin), then the top bin per type.
+    """
+    kind = F.lower(F.trim(F.col("mag_type")))
+    tenths = floor_div(magnitude_micros(F.col("magnitude")), F.lit(100_000))
+    binned = events.select(kind.alias("mag_type"), tenths.alias("bin"), "magnitude").where(
+        F.col("bin").isNotNull())
+    per_bin = binned.groupBy("mag_type", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.max("magnitude").alias("top"))
+    per_type = per_bin.groupBy("mag_type").agg(
+        F.sum("n").alias("events"),
+        F.max(F.struct(F.col("n"), (-F.col("bin")).alias("neg_bin"))).alias("peak"),
+        F.max("top").alias("max_magnitude"),
+    )
+    return per_type.select(
+        "mag_type", F.col("events").cast("long"),
+        ((-F.col("peak.neg_bin")).cast("decimal(20,0)") / F.lit(10)).cast("double").alias("mc"),
+        F.col("peak.n").cast("long").alias("mc_events"),
+        "max_magnitude",
+    )
+
+
+def magnitude_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Magnitude of completeness per magnitude type over the stored table."""
+    configure(spark)
+    return completeness_by_type(read_events(spark, tables_dir))
