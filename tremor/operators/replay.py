@@ -169,8 +169,9 @@ def _window_tagged(rows: DataFrame) -> DataFrame:
     )
 
 
-def window_swarms(events: DataFrame, views: DataFrame) -> DataFrame:
-    """Per view and cell with at least the view's minimum events in its swarm look-back.
+def swarm_cells(events: DataFrame, views: DataFrame) -> DataFrame | None:
+    """Per view, the cells with at least the view's minimum events in its swarm
+    look-back, as merged partials (None when no render has a cell size).
 
     A view's count in a cell never exceeds the cell's count since the earliest
     look-back, so cells whose total is below the smallest minimum used with
@@ -185,9 +186,7 @@ def window_swarms(events: DataFrame, views: DataFrame) -> DataFrame:
     radii = sorted(r["radius_km"] for r in radius_rows)
     if not radii:
         windows.unpersist()
-        return views.sparkSession.createDataFrame(
-            [], "view_id long, rank long, latitude double, longitude double, event_count long, "
-                "max_magnitude double, avg_magnitude double, duration_minutes long, zone_radius_m long")
+        return None
     keys = ["radius_km", "lat_index", "lon_index"]
     bucketed = _bucketed(events, windows)
     tagged = _grid_tagged(bucketed, radii)
@@ -210,8 +209,19 @@ def window_swarms(events: DataFrame, views: DataFrame) -> DataFrame:
         windows.unpersist()
     per_view = views.select("view_id", "lower", "radius_km", "swarm_min_events").join(
         merged, ["lower", "radius_km"])
+    return per_view.where(F.col("event_count") >= F.col("swarm_min_events"))
+
+
+def window_swarms(events: DataFrame, views: DataFrame) -> DataFrame:
+    """Per view and cell with at least the view's minimum events in its swarm
+    look-back: centre, statistics and zone radius, ranked within the view."""
+    cells = swarm_cells(events, views)
+    if cells is None:
+        return views.sparkSession.createDataFrame(
+            [], "view_id long, rank long, latitude double, longitude double, event_count long, "
+                "max_magnitude double, avg_magnitude double, duration_minutes long, zone_radius_m long")
     grid = grid_size_col(F.col("radius_km"))
-    swarms = per_view.where(F.col("event_count") >= F.col("swarm_min_events")).select(
+    swarms = cells.select(
         "view_id",
         cell_centre(F.col("lat_index"), grid).alias("latitude"),
         cell_centre(F.col("lon_index"), grid).alias("longitude"),
@@ -226,6 +236,14 @@ def window_swarms(events: DataFrame, views: DataFrame) -> DataFrame:
     return swarms.select("view_id", rank.cast("long").alias("rank"), *[c for c in swarms.columns if c != "view_id"])
 
 
+def swarm_counts(events: DataFrame, views: DataFrame) -> DataFrame:
+    """Per view with at least one swarm cell: how many (no centres, no ranking)."""
+    cells = swarm_cells(events, views)
+    if cells is None:
+        return views.sparkSession.createDataFrame([], "view_id long, active_swarms long")
+    return cells.groupBy("view_id").agg(F.count(F.lit(1)).alias("active_swarms"))
+
+
 # ---------------------------------------------------------------- histogram
 
 def window_histograms(events: DataFrame, views: DataFrame, nbins: int = HISTOGRAM_BINS) -> DataFrame:

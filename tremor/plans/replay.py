@@ -25,8 +25,7 @@ def views_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI tiles of every render, with its swarm count."""
     events, views = _inputs(spark, tables_dir)
     kpis = replay.window_kpis(events, views)
-    counts = replay.window_swarms(events, views).groupBy("view_id").agg(
-        F.count(F.lit(1)).alias("active_swarms"))
+    counts = replay.swarm_counts(events, views)
     return kpis.join(counts, "view_id", "left").select(
         "view_id", "event_count", "max_magnitude", "avg_magnitude", "avg_depth_km",
         F.coalesce(F.col("active_swarms"), F.lit(0)).cast("long").alias("active_swarms"))
