@@ -6,6 +6,7 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.events import WORKED, frame
 from tests.test_feed import doc, feature
 from tests.test_messages import msg
 from tremor.plans.feed import ingest_feed
@@ -175,3 +176,17 @@ def test_state_partitions_are_set_per_query(spark, scratch):
     with open(f"{ckpt}/offsets/{offsets[0]}") as fh:
         assert '"spark.sql.shuffle.partitions":"3"' in fh.read()
     assert sorted(n for n in os.listdir(f"{ckpt}/state/0") if n.isdigit()) == ["0", "1", "2"]
+
+
+def test_refresh_ticks_keep_earlier_results(spark, scratch):
+    from tremor.streaming.jobs import latest_results, refresh_dashboard
+    events = frame(spark, WORKED)
+    view = {"view_id": 1, "viewed_at": datetime(2024, 1, 31), "time_window": "Last 24 hours",
+            "swarm_window_h": 1, "swarm_min_events": 3, "swarm_radius_km": 50}
+    first = refresh_dashboard(events, view, f"{scratch}/out", tick=1).first()
+    again = refresh_dashboard(events, view, f"{scratch}/out", tick=1).first()      # replayed tick
+    later = refresh_dashboard(events, {**view, "viewed_at": datetime(2030, 1, 1)}, f"{scratch}/out", tick=2).first()
+    assert (first.event_count, first.active_swarms) == (9, 1) and tuple(again) == tuple(first)
+    assert later.event_count == 0
+    assert latest_results(spark, f"{scratch}/out", "kpis").first().event_count == 0
+    assert spark.read.parquet(f"{scratch}/out/kpis").count() == 2

@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")
     parser.add_argument("--as-of", help="report clock (ISO 8601, UTC) or 'now'; dashboard jobs only")
-    parser.add_argument("--out", help="write the result as parquet here instead of printing it")
+    parser.add_argument("--out", help="write the result as parquet to this new path instead of printing it")
     parser.add_argument("--master", default=None, help="Spark master URL (default: from the environment)")
     args = parser.parse_args(argv)
 
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["as_of"] = None if args.as_of == "now" else args.as_of
     result = job(spark, args.tables_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
 

@@ -66,10 +66,11 @@ def rebuild_of(records: DataFrame) -> DataFrame:
 
 
 def rebuild_table(records: DataFrame, path: str) -> DataFrame:
-    """Write the rebuilt event table partitioned by event_date; return it as stored."""
+    """Write the rebuilt event table, partitioned by event_date, to a path
+    that must not exist yet; return it as stored."""
     spark = records.sparkSession
     (rebuild_of(records).sortWithinPartitions("event_date", "event_time")
-        .write.mode("overwrite").partitionBy("event_date").parquet(path))
+        .write.mode("errorifexists").partitionBy("event_date").parquet(path))
     return spark.read.parquet(path).select(*EVENT_FIELDS, "event_date")
 
 

@@ -11,6 +11,8 @@ must be on the classpath.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremor.schemas import EVENT_FIELDS
@@ -34,7 +36,8 @@ CREATE_TABLE = """CREATE TABLE IF NOT EXISTS {table} (
 
 
 def staging_name(table: str, batch_id: int) -> str:
-    return f"{table}_staging_{int(batch_id)}"
+    """A staging table unique to one attempt, so the attempt drops only what it created."""
+    return f"{table}_staging_{int(batch_id)}_{uuid.uuid4().hex[:12]}"
 
 
 def new_rows_query(table: str, staging: str) -> str:
@@ -99,7 +102,7 @@ class JdbcEventStore:
         """Stage ``rows`` (one per event_id), add the absent ones in one
         transaction, and return the rows that were added (checkpointed)."""
         staging = staging_name(self.table, batch_id)
-        rows.select(*EVENT_FIELDS).write.jdbc(self.url, staging, mode="overwrite", properties=self.properties)
+        rows.select(*EVENT_FIELDS).write.jdbc(self.url, staging, mode="errorifexists", properties=self.properties)
         added = self.spark.read.jdbc(self.url, f"({new_rows_query(self.table, staging)}) n",
                                      properties=self.properties).checkpoint(eager=True)
         self._execute(insert_statement(self.table, staging), f"DROP TABLE {staging}")

@@ -1,9 +1,9 @@
 """Streaming jobs over landed feed snapshots and topic records.
 
 Each job is a ``writeStream.foreachBatch`` query with a checkpoint. The sinks
-are idempotent per micro-batch: event inserts skip stored ids, and per-batch
-outputs overwrite their own ``batch_id`` partition, so a replayed batch after
-a failure or restart changes nothing.
+are idempotent per micro-batch and never delete: event inserts skip stored
+ids, and a per-batch output is written once into its own ``batch_id``
+partition, which a replayed batch (same rows) finds present and skips.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from tremor.operators.window import events_in_window
 from tremor.schemas import EVENT_FIELDS, SNAPSHOT_SCHEMA, VIEW_SCHEMA
 from tremor.sources.jdbc import JdbcEventStore
 from tremor.sources.messages import read_messages
-from tremor.sources.store import EventStore
+from tremor.sources.store import EventStore, path_exists
 from tremor.streaming.state import dedup_stream, first_seen_stream
 
 
@@ -80,12 +80,14 @@ def store_batch(store, rows: DataFrame, batch_id: int) -> DataFrame:
     return store.insert_if_absent(rows, datetime.now(timezone.utc))
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows (bounded by the trigger size) as a single
-    file under its own batch_id partition, replacing an earlier attempt."""
+    file under its own ``batch_id`` partition. A replay of the batch computes
+    the same rows, so a partition that is already there is left as it is."""
+    if path_exists(df.sparkSession, f"{path}/batch_id={batch_id}"):
+        return
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+       .write.mode("append").partitionBy("batch_id").parquet(path))
 
 
 def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkpoint: str,
@@ -102,7 +104,7 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
                 return
             rejected = batch.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull()).select(
                 "snapshot_id", "position", "event_id", "reason", "feature_json")
-            _overwrite_batch(rejected, quarantine_path, batch_id)
+            _write_batch_once(rejected, quarantine_path, batch_id)
             valid = batch.where(F.col("event_id").isNotNull() & is_complete()).select(*EVENT_FIELDS)
             store_batch(store, valid, batch_id)
         finally:
@@ -125,7 +127,7 @@ def run_feed_publish(spark: SparkSession, landing: str, target: str, checkpoint:
             messages = batch.where(F.col("event_id").isNotNull()).select(
                 F.lit(None).cast("binary").alias("key"), encode_message_bytes().alias("value"))
             if not messages.isEmpty():
-                _overwrite_batch(messages, target, batch_id)
+                _write_batch_once(messages, target, batch_id)
         finally:
             batch.unpersist()
 
@@ -185,12 +187,12 @@ def run_message_ingest(spark: SparkSession, source: dict, store: EventStore | Jd
             rejected = decoded.where(~is_malformed()).withColumn("reason", rejection()).where(
                 F.col("reason").isNotNull()).select(
                 *RECORD_KEY, "event_id", "reason", F.col("value").cast("string").alias("value_text"))
-            _overwrite_batch(rejected, quarantine_path, batch_id)
+            _write_batch_once(rejected, quarantine_path, batch_id)
             winners = first_valid(decoded).select(*EVENT_FIELDS).persist()
             inserted = store_batch(store, winners, batch_id)
             winners.unpersist()
             if audit_path:
-                _overwrite_batch(batch_audit(decoded, inserted, batch_id), audit_path, batch_id)
+                _write_batch_once(batch_audit(decoded, inserted, batch_id), audit_path, batch_id)
         finally:
             decoded.unpersist()
 
@@ -199,35 +201,68 @@ def run_message_ingest(spark: SparkSession, source: dict, store: EventStore | Jd
     return _trigger(writer, trigger).start()
 
 
-def refresh_dashboard(events: DataFrame, view: dict, out: str) -> DataFrame:
-    """Recompute the panels for one render's settings and clock, overwriting
-    the result tables below ``out``; returns the refresh log row."""
+RESULT_TABLES = ["swarms", "kpis", "histogram", "recent", "map"]
+
+
+def _write_table_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder; a folder completed earlier (Spark's
+    ``_SUCCESS`` marker) is kept as it is. An incomplete one is reported,
+    not removed."""
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    if path_exists(spark, path):
+        raise RuntimeError(f"incomplete refresh output at {path}; inspect it before the tick is replayed")
+    df.write.mode("errorifexists").parquet(path)
+
+
+def refresh_dashboard(events: DataFrame, view: dict, out: str, tick: int | None = None) -> DataFrame:
+    """Recompute the panels for one render's settings and clock into a new
+    ``tick=<n>`` folder of each result table below ``out`` (nothing is
+    deleted; :func:`latest_results` reads the newest complete tick). Returns
+    the refresh log row."""
+    spark = events.sparkSession
+    tick = int(view["view_id"] if tick is None else tick)
+    target = {name: f"{out}/{name}/tick={tick}" for name in RESULT_TABLES}
+    if path_exists(spark, f"{out}/map/tick={tick}/_SUCCESS"):
+        # A replayed tick: its tables are complete (map is written last).
+        return _refresh_log(spark, view, target)
     as_of = view["viewed_at"]
     hours = TIME_WINDOW_HOURS[view["time_window"]]
     window = events_in_window(events, hours, as_of).persist()
     try:
         found = swarms.detect_swarms(events, view["swarm_window_h"], view["swarm_min_events"],
                                      view["swarm_radius_km"], as_of)
-        ranked = swarms.swarm_zones(swarms.rank_swarms(found), view["swarm_radius_km"])
-        ranked.write.mode("overwrite").parquet(f"{out}/swarms")
-        stored_swarms = events.sparkSession.read.parquet(f"{out}/swarms")
-        kpis = analytics.kpi_summary(window, stored_swarms.select(F.count(F.lit(1))).scalar())
-        kpis.write.mode("overwrite").parquet(f"{out}/kpis")
-        analytics.magnitude_histogram(window).write.mode("overwrite").parquet(f"{out}/histogram")
-        analytics.recent_events(window).write.mode("overwrite").parquet(f"{out}/recent")
-        analytics.map_layer(window).write.mode("overwrite").parquet(f"{out}/map")
+        _write_table_once(swarms.swarm_zones(swarms.rank_swarms(found), view["swarm_radius_km"]),
+                          target["swarms"])
+        n_swarms = spark.read.parquet(target["swarms"]).select(F.count(F.lit(1))).scalar()
+        _write_table_once(analytics.kpi_summary(window, n_swarms), target["kpis"])
+        _write_table_once(analytics.magnitude_histogram(window), target["histogram"])
+        _write_table_once(analytics.recent_events(window), target["recent"])
+        _write_table_once(analytics.map_layer(window), target["map"])
     finally:
         window.unpersist()
-    spark = events.sparkSession
-    return spark.read.parquet(f"{out}/kpis").select(
+    return _refresh_log(spark, view, target)
+
+
+def _refresh_log(spark: SparkSession, view: dict, target: dict) -> DataFrame:
+    return spark.read.parquet(target["kpis"]).select(
         F.lit(view["view_id"]).cast("long").alias("view_id"),
-        F.lit(as_of).cast("timestamp").alias("as_of"),
+        F.lit(view["viewed_at"]).cast("timestamp").alias("as_of"),
         "event_count", "active_swarms",
-        spark.read.parquet(f"{out}/histogram").select(F.count(F.lit(1))).scalar().alias("histogram_bins"),
-        spark.read.parquet(f"{out}/recent").select(F.count(F.lit(1))).scalar().alias("recent_rows"),
+        spark.read.parquet(target["histogram"]).select(F.count(F.lit(1))).scalar().alias("histogram_bins"),
+        spark.read.parquet(target["recent"]).select(F.count(F.lit(1))).scalar().alias("recent_rows"),
     )
 
 
+def latest_results(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The newest tick of one result table (swarms, kpis, histogram, recent or
+    map) written by the refresh jobs. Ticks are found from the KPI table,
+    which holds exactly one row per tick (the others may be empty)."""
+    newest = spark.read.parquet(f"{out}/kpis").agg(F.max("tick")).first()[0]
+    return spark.read.parquet(f"{out}/{table}").where(F.col("tick") == F.lit(newest)).drop("tick")
+
+
 def run_dashboard_refresh(spark: SparkSession, events_path: str, views_landing: str, out: str,
                           log_path: str, checkpoint: str, trigger: str | None = REFRESH_TRIGGER) -> StreamingQuery:
     """Refresh the dashboard's result tables on every tick of a stream of
@@ -240,8 +275,8 @@ def run_dashboard_refresh(spark: SparkSession, events_path: str, views_landing:
         if not latest:
             return
         events = EventStore(spark, events_path).scan()
-        log = refresh_dashboard(events, latest[0].asDict(), out)
-        _overwrite_batch(log, log_path, batch_id)
+        log = refresh_dashboard(events, latest[0].asDict(), out, tick=batch_id)
+        _write_batch_once(log, log_path, batch_id)
 
     views = spark.readStream.schema(VIEW_SCHEMA).option("maxFilesPerTrigger", "1").parquet(views_landing)
     writer = views.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -259,8 +294,8 @@ def run_clock_refresh(spark: SparkSession, events_path: str, out: str, log_path:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         view = {**chosen, "view_id": batch_id, "viewed_at": datetime.now(timezone.utc)}
-        log = refresh_dashboard(EventStore(spark, events_path).scan(), view, out)
-        _overwrite_batch(log, log_path, batch_id)
+        log = refresh_dashboard(EventStore(spark, events_path).scan(), view, out, tick=batch_id)
+        _write_batch_once(log, log_path, batch_id)
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
     writer = ticks.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
