@@ -119,3 +119,13 @@ def test_first_occurrence_is_generic(spark):
                                "event_id string, seq int, payload string")
     got = sorted(map(tuple, first_occurrence(df, ["seq"], ["event_id", "payload"]).collect()))
     assert got == [("j", 5, "only"), ("k", 1, "early")]
+
+
+def test_publish_rerun_skips_published_ids(spark, scratch):
+    from tremor.plans.feed import publish_feed
+    target = {"format": "parquet", "path": f"{scratch}/topic"}
+    snaps = snapshots(spark, DOCS)
+    assert publish_feed(snaps.where("snapshot_id = 1"), target).count() == 3
+    second = publish_feed(snaps, target)
+    assert sorted(r.event_id for r in second.collect()) == ["d", "e"]
+    assert spark.read.parquet(f"{scratch}/topic").count() == 5

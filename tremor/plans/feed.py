@@ -21,7 +21,8 @@ from tremor.operators.sequence import with_sequence
 from tremor.schemas import EVENT_FIELDS
 from tremor.session import configure, new_work_dir
 from tremor.sources.messages import write_messages
-from tremor.sources.store import EventStore, write_quarantine
+from tremor.operators.messages import decode_messages
+from tremor.sources.store import EventStore, path_exists, write_quarantine
 from tremor.sources.tables import read_snapshots
 
 QUARANTINE_COLUMNS = ["snapshot_id", "position", "event_id", "reason", "feature_json"]
@@ -181,18 +182,30 @@ def feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions_of(_snapshots(spark, tables_dir))
 
 
-def publish_of(snapshots: DataFrame) -> DataFrame:
-    """First-seen version of each feature id, numbered from 1 in arrival order."""
+def publish_of(snapshots: DataFrame, already_published: DataFrame | None = None) -> DataFrame:
+    """First-seen version of each feature id not yet published, numbered from
+    1 in arrival order."""
     first = considered_features(snapshots).where(F.col("event_id").isNotNull())
+    if already_published is not None:
+        first = first.join(already_published, "event_id", "left_anti")
     numbered = with_sequence(first, [F.col(c) for c in ARRIVAL_ORDER], "seq")
     return numbered.select("seq", *EVENT_FIELDS)
 
 
+def published_ids(spark: SparkSession, target: dict) -> DataFrame | None:
+    """Event ids already in a folder target (None for a new folder or Kafka)."""
+    if target.get("format", "parquet") == "kafka" or not path_exists(spark, target["path"]):
+        return None
+    existing = spark.read.format(target.get("format", "parquet")).load(target["path"])
+    return decode_messages(existing, keep=[]).select("event_id").where(F.col("event_id").isNotNull()).distinct()
+
+
 def publish_feed(snapshots: DataFrame, target: dict) -> DataFrame:
     """Producer job: one keyless JSON message per new id, written to ``target``
-    (see :func:`tremor.sources.messages.write_messages`); returns the
-    published rows with their sequence number."""
-    published = publish_of(snapshots)
+    (see :func:`tremor.sources.messages.write_messages`); ids a folder target
+    already holds are skipped, so a re-run publishes nothing twice. Returns
+    the published rows with their sequence number."""
+    published = publish_of(snapshots, published_ids(snapshots.sparkSession, target))
     messages = published.select(
         F.lit(None).cast("binary").alias("key"), encode_message_bytes().alias("value"), "seq")
     write_messages(messages, target)
