@@ -100,13 +100,16 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
-            rejected = batch.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull()).select(
-                "snapshot_id", "position", "event_id", "reason", "feature_json")
-            _write_batch_once(rejected, quarantine_path, batch_id)
-            valid = batch.where(F.col("event_id").isNotNull() & is_complete()).select(*EVENT_FIELDS)
-            store_batch(store, valid, batch_id)
+            # One pass for both counts; an empty side writes nothing.
+            n_rejected, n_valid = batch.agg(
+                F.count_if(reject_reason().isNotNull()), F.count_if(is_complete())).first()
+            if n_rejected:
+                rejected = batch.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull()).select(
+                    "snapshot_id", "position", "event_id", "reason", "feature_json")
+                _write_batch_once(rejected, quarantine_path, batch_id)
+            if n_valid:
+                valid = batch.where(F.col("event_id").isNotNull() & is_complete()).select(*EVENT_FIELDS)
+                store_batch(store, valid, batch_id)
         finally:
             batch.unpersist()
 
