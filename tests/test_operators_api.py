@@ -65,3 +65,19 @@ def test_recent_resort_by_any_column(spark):
     recent = recent_events(events_in_window(frame(spark, WORKED), 24, "2024-01-31T00:00:00"), 4)
     by_depth = recent_events_sorted(recent, "depth_km", ascending=True).orderBy("sort_rank").collect()
     assert [r.event_id for r in by_depth] == ["f1", "b3", "b2", "b1"]   # equal depths keep rank order
+
+
+def test_read_landed_feed_files_as_a_stream(spark, scratch):
+    os.makedirs(f"{scratch}/feed")
+    for i, ids in enumerate([("x", "y"), ("y", "z")]):
+        path = f"{scratch}/feed/{i}.geojson"
+        with open(path, "w") as fh:
+            fh.write(doc(*[feature(fid) for fid in ids]))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = explode_features(read_feed(spark, f"{scratch}/feed", streaming=True))
+    query = (stream.writeStream.format("memory").queryName("landed_feed_features")
+             .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    query.awaitTermination()
+    rows = spark.sql("SELECT snapshot_id, position, feature_json FROM landed_feed_features").collect()
+    assert len(rows) == 4 and len({r.snapshot_id for r in rows}) == 2
+    assert sorted(json.loads(r.feature_json)["id"] for r in rows) == ["x", "y", "y", "z"]
