@@ -110,8 +110,11 @@ def test_message_stream_equals_batch_and_survives_replay(spark, scratch):
     jobs.run_message_ingest(spark, {"format": "parquet", "path": landing}, store, ckpt, f"{scratch}/q",
                             audit, trigger="availableNow").awaitTermination()
     land_records(landing, 2, MESSAGES[1], 4)
-    jobs.run_message_ingest(spark, {"format": "parquet", "path": landing}, store, ckpt, f"{scratch}/q",
-                            audit, trigger="availableNow").awaitTermination()
+    query = jobs.run_message_ingest(spark, {"format": "parquet", "path": landing}, store, ckpt, f"{scratch}/q",
+                                    audit, trigger="availableNow")
+    query.awaitTermination()
+    observed = [p["observedMetrics"]["topic_records"] for p in query.recentProgress if p.get("observedMetrics")]
+    assert observed and observed[-1]["records"] == 4
     got = stored_rows(store)
     assert [(r[0], r[1]) for r in got] == [("m1", 2.0), ("m2", 4.2), ("m3", 4.2), ("m4", 4.2)]
 

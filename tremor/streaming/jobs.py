@@ -199,7 +199,13 @@ def run_message_ingest(spark: SparkSession, source: dict, store: EventStore | Jd
         finally:
             decoded.unpersist()
 
-    stream = read_messages(spark, source, streaming=True)
+    # Record counts per micro-batch, reported in each progress update
+    # (``query.lastProgress["observedMetrics"]["topic_records"]``).
+    stream = read_messages(spark, source, streaming=True).observe(
+        "topic_records",
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+    )
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
