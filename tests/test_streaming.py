@@ -61,7 +61,10 @@ def test_feed_stream_equals_batch_across_restart(spark, scratch):
         land_snapshot(landing, seq, body)
     jobs.run_feed_ingest(spark, landing, stream_store, ckpt, f"{scratch}/q", trigger="availableNow").awaitTermination()
     land_snapshot(landing, 3, SNAPS[2])
-    jobs.run_feed_ingest(spark, landing, stream_store, ckpt, f"{scratch}/q", trigger="availableNow").awaitTermination()
+    query = jobs.run_feed_ingest(spark, landing, stream_store, ckpt, f"{scratch}/q", trigger="availableNow")
+    query.awaitTermination()
+    observed = [p["observedMetrics"]["first_seen_features"] for p in query.recentProgress if p.get("observedMetrics")]
+    assert observed and observed[-1]["rows"] == 2 and observed[-1]["without_id"] == 1     # "d" and the id-less one
 
     snaps = spark.createDataFrame(
         [(i, datetime(2024, 1, 30, 0, i), f"landing/{i}.geojson", b) for i, b in enumerate(SNAPS, start=1)],

@@ -113,7 +113,13 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
         finally:
             batch.unpersist()
 
-    stream = first_seen_features(read_snapshot_stream(spark, landing))
+    # First-seen rows per micro-batch, in each progress update
+    # (``query.lastProgress["observedMetrics"]["first_seen_features"]``).
+    stream = first_seen_features(read_snapshot_stream(spark, landing)).observe(
+        "first_seen_features",
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("event_id").isNull()).alias("without_id"),
+    )
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(spark, writer, trigger, state_partitions)
 
