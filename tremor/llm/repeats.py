@@ -10,8 +10,9 @@ hash. Consecutive strings with the same smallest hash form a stretch.
    stretches that are equal as a whole, all strings but those of the first are
    repeated; their long ties are resolved by comparing the ranks (hashes) of the
    stretches instead of their bytes.
-2. Buckets that hold different stretches, as at the edges of a copied passage,
-   are compared string by string, again by hash.
+2. Different stretches of a bucket can still share strings, as at the edges of a copied
+   passage. Such a string holds the seed and half of what remains to its left or
+   right, so only stretches that agree on one side are compared string by string.
 3. The repeated strings are cut out of the texts.
 
 Each task sends only the first of equal stretches or strings to a bucket, so a text
@@ -25,16 +26,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremor.operators.copies import drop_copies
+from tremor.operators.joins import join_checked
 from tremor.session import ensure_checkpoint_dir
 
 LENGTH = 100
-SEED = 32
+SEED = 20
 BLOCK = 1 << 20  # bytes of text that are hashed at a time, unless one text has more
-MAX_STRETCH = (1 << 24) - 1
+
+NO_ID = -(1 << 62)  # stands for a null id, which comes first
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -67,8 +70,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(texts: list[bytes], length: int = LENGTH, seed: int = SEED):
-    """The stretches of some texts: text number, first start, number of strings, bucket, rank,
-    and whether a stretch may repeat a string within itself."""
+    """The stretches of some texts: text number, first start, number of strings, bucket, rank, whether a
+    stretch may repeat a string within itself, and 32-bit hashes of its left and right sides."""
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -95,8 +98,15 @@ def stretches(texts: list[bytes], length: int = LENGTH, seed: int = SEED):
     stop = np.minimum(after[np.searchsorted(after, starts, "right")], ends[owner[starts]] - length + 1)
     rank = hashes.of(starts, stop + length - 1)
     doubled = np.r_[0, np.cumsum(twice)]
-    return (owner[starts], starts - (ends - sizes)[owner[starts]], stop - starts, bucket[starts], rank,
-            doubled[stop] > doubled[starts])
+    begins = (ends - sizes)[owner[starts]]
+    at_seed = starts + (((first[starts] & low).astype(np.int64) - starts) & 0xFFFF)
+    side = (length - seed) // 2
+    # A side that the text is too short for agrees with none but an equal stretch's.
+    left, right = at_seed - side, at_seed + seed + side
+    left_hash = np.where(left >= begins, hashes.of(np.maximum(left, begins), at_seed + seed), rank)
+    right_hash = np.where(right <= ends[owner[starts]], hashes.of(at_seed, np.minimum(right, len(data))), rank)
+    sides = (left_hash << np.uint64(32)) | (right_hash >> np.uint64(32))
+    return owner[starts], starts - begins, stop - starts, bucket[starts], rank, doubled[stop] > doubled[starts], sides
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -111,20 +121,22 @@ def _blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator
                 begin, size = i + 1, 0
 
 
-PLACE = ["doc_id", "variant", "start"]
-_ROWS = "bucket long, rank long, doc_id long, variant long, start long, strings int, kind int"
-FIRST, SELF, REPEATED = 0, 1, 2  # kinds of stretches: to be compared; also with itself; known to be repeated
+# ``span`` packs the first start, the number of strings and whether the stretch is to be compared with itself.
+PLACE = ["doc_id", "variant", "span"]
+_ROWS = "bucket long, rank long, sides long, doc_id long, variant long, span long, known boolean"
+COUNT_BITS = 24
+MAX_COUNT = (1 << COUNT_BITS) - 1
 
 
-def _first_of_equals(parts: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of equal rows of a task, mark all but the first by place as repeated, and spread those over the buckets."""
+def _first_of_equals(parts: list[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
+    """Of equal rows of a task, mark all but the first by place as ``known`` repeats, and spread those over the buckets."""
     if parts:
-        rows = pd.concat(parts, ignore_index=True).sort_values(["rank", "bucket", "strings", *PLACE], ignore_index=True)
-        again = rows.duplicated(["rank", "bucket", "strings"]).to_numpy()
-        rows.loc[again, "kind"] = REPEATED
-        rows.loc[again, "bucket"] = rows.loc[again, "rank"] ^ rows.loc[again, "doc_id"] * 0x9E3779B1 ^ rows.loc[again, "start"]
-        for at in range(0, len(rows), 100_000):
-            yield rows.iloc[at:at + 100_000]
+        rows = pd.concat(parts, ignore_index=True)
+        again = rows.sort_values(["rank", "bucket", *PLACE]).duplicated(["rank", "bucket"]).sort_index().to_numpy()
+        rows["known"] = again
+        rows.loc[again, "bucket"] = rows["rank"] ^ rows["doc_id"] * 0x9E3779B1 ^ rows["span"]
+        for at in range(0, len(rows), 100_000):  # in the order of the texts, which compresses well
+            yield pa.RecordBatch.from_pandas(rows.iloc[at:at + 100_000], preserve_index=False)
 
 
 def _sample(length: int):
@@ -132,14 +144,12 @@ def _sample(length: int):
         parts = []
         for part, texts in _blocks(batches):
             if (found := stretches(texts, length)) is not None:
-                owner, start, strings, bucket, rank, twice = found
+                owner, start, strings, bucket, rank, twice, sides = found
                 parts.append(pd.DataFrame({
-                    "bucket": bucket.view(np.int64), "rank": rank.view(np.int64),
-                    "doc_id": part.column("doc_id").to_numpy(zero_copy_only=False)[owner],
-                    "variant": part.column("variant").to_numpy()[owner], "start": start,
-                    "strings": strings.astype(np.int32), "kind": np.where(twice, SELF, FIRST).astype(np.int32)}))
-        for rows in _first_of_equals(parts):
-            yield pa.RecordBatch.from_pandas(rows, preserve_index=False)
+                    "bucket": bucket.view(np.int64) | twice, "rank": rank.view(np.int64), "sides": sides.view(np.int64),
+                    "doc_id": part.column("doc_id").to_numpy()[owner], "variant": part.column("variant").to_numpy()[owner],
+                    "span": start << COUNT_BITS | strings}))
+        yield from _first_of_equals(parts)
     return run
 
 
@@ -154,17 +164,15 @@ def _strings(length: int):
                 at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 rank = Hashes(data).of(at, at + length).view(np.int64)
                 parts.append(pd.DataFrame({
-                    "bucket": rank, "rank": rank, "doc_id": batch.column("doc_id")[i].as_py(),
-                    "variant": batch.column("variant")[i].as_py(), "start": at, "strings": np.int32(1),
-                    "kind": np.int32(FIRST)}))
-        for rows in _first_of_equals(parts):
-            yield pa.RecordBatch.from_pandas(rows, preserve_index=False)
+                    "bucket": rank, "rank": rank, "sides": 0, "doc_id": batch.column("doc_id")[i].as_py(),
+                    "variant": batch.column("variant")[i].as_py(), "span": at << COUNT_BITS | 1}))
+        yield from _first_of_equals(parts)
     return run
 
 
 def _ranges(packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
     values = packed.values.to_numpy() if packed.is_valid else np.array([], np.int64)
-    return values >> 24, values & MAX_STRETCH
+    return values >> COUNT_BITS, values & MAX_COUNT
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,16 +209,19 @@ def _cut(length: int):
     return run
 
 
-def _judge(rows: DataFrame) -> DataFrame:
-    """Sort the buckets and find each row's fate: ``repeated``, or else ``open`` if its bucket has other rows."""
-    equal = Window.partitionBy("bucket").orderBy("rank", "strings", "kind_order", *PLACE)
-    before = F.lag(F.struct("rank", "strings")).over(equal)
-    whole = Window.partitionBy("bucket")
-    known = F.col("kind") == REPEATED
-    return (rows.withColumn("kind_order", (F.col("kind") == REPEATED).cast("int"))
-            .withColumns({"repeated": known | F.coalesce(before == F.struct("rank", "strings"), F.lit(False)),
-                          "open": (F.min("rank").over(whole) != F.max("rank").over(whole))
-                          | (F.min("strings").over(whole) != F.max("strings").over(whole)) | (F.col("kind") == SELF)}))
+def _repeated() -> Column:
+    """Whether a row equals an earlier one of its bucket."""
+    order = Window.partitionBy("bucket").orderBy("rank", "known", *PLACE)
+    return F.col("known") | F.coalesce(F.lag("rank").over(order) == F.col("rank"), F.lit(False))
+
+
+def _open() -> Column:
+    """Whether a stretch may share strings with a different one of its bucket, or repeat one itself."""
+    out = F.col("bucket").bitwiseAND(F.lit(1)) == 1
+    for side in (F.shiftright("sides", 32), F.col("sides").bitwiseAND(F.lit((1 << 32) - 1))):
+        alike = Window.partitionBy("bucket", side)
+        out = out | (F.min("rank").over(alike) != F.max("rank").over(alike))
+    return out
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -225,21 +236,25 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if length < 2 * SEED:
         raise ValueError(f"length must be at least {2 * SEED}")
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("variant", F.xxhash64("text"))
-    texts = drop_copies(texts, ["doc_id", "variant"]).withColumn(
-        "doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("variant", F.xxhash64("text"))
+    texts = drop_copies(texts, ["doc_id", "variant"]).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
+    # The hash of the text tells documents apart that share an id; others need none.
+    shared = texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").checkpoint()
+    texts = join_checked(texts, shared, "doc_id", "left").select(
+        "doc_id", F.when(F.col("_n") > 1, F.col("variant")).otherwise(F.lit(0)).alias("variant"), "text")
     packed = texts.mapInArrow(_pack, "doc_id long, variant long, n_bytes long, packed binary")
     key = ["doc_id", "variant"]
-    span = (F.shiftleft("start", 24) + F.col("strings")).alias("span")
 
-    judged = _judge(texts.mapInArrow(_sample(length), _ROWS)).where("repeated or open").select(*key, span, "repeated").checkpoint()
+    sampled = texts.mapInArrow(_sample(length), _ROWS)
+    judged = (sampled.withColumns({"repeated": _repeated(), "open": _open()})
+              .where("repeated or open").select(*key, "span", "repeated").checkpoint())
     compared = judged.where("not repeated").groupBy(*key).agg(F.collect_list("span").alias("ranges"))
-    strings = _judge(packed.join(compared, key).mapInArrow(_strings(length), _ROWS)).where("repeated").select(*key, span)
+    strings = packed.join(compared, key).mapInArrow(_strings(length), _ROWS)
+    strings = strings.withColumn("repeated", _repeated()).where("repeated").select(*key, "span")
     gone = judged.where("repeated").select(*key, "span").union(strings).groupBy(*key).agg(F.collect_list("span").alias("ranges"))
     cut = packed.join(gone, key, "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63)).cast("long")))
+    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def repeat_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
