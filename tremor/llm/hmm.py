@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,9 +68,10 @@ def _classify(frequent: dict[bytes, int], logs: np.ndarray):
                     rare = [w for w, c in zip(found, classes, strict=True) if c < 0]
                     known = ids[ids >= 0]
                     ids[ids < 0] = [len(logs) + ending_class(w) for w in rare]
-                    out.append((ids, [w.decode() for w in rare], len(known), float(logs[known].sum())))
+                    times = Counter(rare)
+                    out.append((ids, [w.decode() for w in times], list(times.values()), len(known), float(logs[known].sum())))
                 frame = batch[["row", "doc_id", "held_out"]].reset_index(drop=True)
-                yield frame.assign(**dict(zip(("classes", "rare", "n_frequent", "frequent_score"),
+                yield frame.assign(**dict(zip(("classes", "rare", "times", "n_frequent", "frequent_score"),
                                               map(list, zip(*out, strict=True)), strict=True)))
     return run
 
@@ -197,13 +199,13 @@ def score_documents(docs: DataFrame, held_out: Column, classes: int = CLASSES, s
 
     sequences = stored(docs.mapInPandas(
         _classify(frequent, logs),
-        "row long, doc_id long, held_out boolean, classes array<int>, rare array<string>, "
+        "row long, doc_id long, held_out boolean, classes array<int>, rare array<string>, times array<int>, "
         "n_frequent long, frequent_score double"), "word-classes")
 
     # Rare words: the count of each, and how often their class occurs.
-    floor_ = counts.join(F.broadcast(counts.sparkSession.createDataFrame(top[["word"]], "word string")),
-                         "word", "left_anti") if len(top) else counts
-    rare_counts = floor_.select("word", "n", ending_class_column(F.col("word")).alias("ending"))
+    # Those of the model are at most ``classes`` rows.
+    kept = F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in top["word"]], "word string"))
+    rare_counts = counts.join(kept, "word", "left_anti").select("word", "n", ending_class_column(F.col("word")).alias("ending"))
     sizes = rare_counts.groupBy("ending").agg(F.sum(F.col("n") + 1).alias("mass"), F.sum("n").alias("n")).toPandas()
     mass, seen = np.ones(ENDINGS), np.zeros(ENDINGS)
     mass[sizes["ending"]] += sizes["mass"]  # the 1 is left for words that training didn't meet
@@ -211,7 +213,7 @@ def score_documents(docs: DataFrame, held_out: Column, classes: int = CLASSES, s
     model = train(sequences.where("not held_out"), np.concatenate([top["n"].to_numpy(np.float64), seen]), states, rounds)
 
     class_mass = F.get(F.array(*[F.lit(float(m)) for m in mass]), ending_class_column(F.col("word")))
-    met = sequences.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    met = sequences.select("row", F.inline(F.arrays_zip("rare", "times"))).withColumnRenamed("rare", "word")
     rare = (met.join(rare_counts.select("word", "n"), "word", "left")
             .select("row", "times", "n", F.log10(F.coalesce("n", F.lit(0)) + 1.0).alias("log"), class_mass.alias("mass"))
             .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
