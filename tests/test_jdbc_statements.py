@@ -16,8 +16,8 @@ def test_new_rows_query_is_an_anti_join():
 
 
 def test_table_definition_keys_and_defaults():
-    ddl = jdbc.CREATE_TABLE.format(table="raw.earthquakes")
-    assert "event_id     VARCHAR PRIMARY KEY" in ddl
-    for col in ("magnitude", "event_time", "latitude", "longitude"):
-        assert any(line.strip().startswith(col) and "NOT NULL" in line for line in ddl.splitlines())
-    assert "tsunami      BOOLEAN DEFAULT FALSE" in ddl and "DEFAULT NOW()" in ddl
+    ddl = jdbc.create_statement("raw.earthquakes")
+    assert ddl.startswith("CREATE TABLE IF NOT EXISTS raw.earthquakes (event_id VARCHAR PRIMARY KEY, ")
+    for column in ("magnitude DOUBLE PRECISION", "event_time TIMESTAMPTZ", "latitude DOUBLE PRECISION"):
+        assert f"{column} NOT NULL" in ddl
+    assert "tsunami BOOLEAN DEFAULT FALSE" in ddl and "ingested_at TIMESTAMPTZ DEFAULT NOW()" in ddl

@@ -138,16 +138,13 @@ def test_message_stream_equals_batch_and_survives_replay(spark, scratch):
 
 def test_dedup_horizon_expires_state(spark, scratch):
     landing, ckpt, out = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/out"
-    day = 86_400_000
     t0 = 1_706_000_000_000
-    land_snapshot(landing, 1, doc(feature("h", time=t0), feature("h", time=t0)))
-    land_snapshot(landing, 2, doc(feature("n", time=t0 + 5 * day)))
-    # The watermark passes "h" + 1 day during batch 3; its state is dropped at the end of it.
-    land_snapshot(landing, 3, doc(feature("m", time=t0 + 5 * day)))
-    land_snapshot(landing, 4, doc(feature("h", time=t0 + 5 * day + 1)))
-    jobs.run_feed_dedup_horizon(spark, landing, out, ckpt, horizon="1 day", trigger="availableNow").awaitTermination()
+    # One snapshot a minute apart from the last at least; an event dated far ahead expires and loses nothing.
+    for minute, ids in ((1, "hh"), (2, "n"), (3, "m"), (10, "h"), (11, "o"), (12, "h")):
+        land_snapshot(landing, minute, doc(*[feature(i, time=4_000_000_000_000 if i == "n" else t0) for i in ids]))
+    jobs.run_feed_dedup_horizon(spark, landing, out, ckpt, horizon="1 minute", trigger="availableNow").awaitTermination()
     ids = sorted(r.event_id for r in spark.read.parquet(out).collect())
-    assert ids == ["h", "h", "m", "n"]                              # "h" came back once its state expired
+    assert ids == ["h", "h", "m", "n", "o"]                         # "h" came back once its state expired
 
 
 def test_clock_refresh_writes_results_as_of_now(spark, scratch):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 
 def tsunami_flag(value: Column) -> Column:
-    """False when the flag is missing, null or 0; true for any other number."""
-    return F.coalesce(value != F.lit(0), F.lit(False))
+    """False when the flag is missing, null, false, 0 or empty; else true. Takes a number or its JSON text."""
+    text = F.trim(value.cast("string"))
+    return F.coalesce(~text.isin("", "false") & F.coalesce(text.try_cast("double") != 0, F.lit(True)), F.lit(False))
 
 
 def coordinate(coords: Column, index: int) -> Column:

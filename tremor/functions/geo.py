@@ -33,15 +33,14 @@ def grid_size_col(radius_km: Column) -> Column:
     return F.round(radius_km.cast("decimal(20,6)") / F.lit(KM_PER_DEGREE), 3).cast("decimal(10,3)")
 
 
-# Quotients and centres fit 18 digits (|coordinate / grid| < 10^8 for any
-# grid of at least 0.001 degree), so they stay on Spark's 64-bit decimal path;
-# a coordinate too large for that yields a null cell.
+# Quotients and centres of real coordinates fit 18 digits (|coordinate / grid| < 10^8
+# for any grid of at least 0.001 degree), so they stay on Spark's 64-bit decimal path;
+# larger ones are computed as doubles.
 _QUOTIENT = "decimal(18,10)"
 _INDEX = "decimal(9,0)"
 _GRID = "decimal(8,3)"
 
 
-_QUOTIENT_LIMIT = 1e8
 # Only a quotient this close to a half can be moved across it by the
 # 10-decimal step; elsewhere rounding the double half away from zero agrees.
 _NEAR_HALF = 1e-6
@@ -68,15 +67,15 @@ def cell_index(coord: Column, grid: Column | float) -> Column:
     grid_col = grid if isinstance(grid, Column) else F.lit(float(grid))
     q = coord / grid_col.cast("double")
     exact = F.round(q.try_cast(_QUOTIENT), 0)
-    index = F.when(F.abs(q) >= F.lit(_QUOTIENT_LIMIT), F.lit(None)).when(
-        near_half(q), exact.cast("double")).otherwise(round_half_away(q))
+    index = F.when(near_half(q), F.coalesce(exact.cast("double"), round_half_away(q))).otherwise(round_half_away(q))
     return index.try_cast("long")
 
 
 def cell_centre(index: Column, grid: Column | float) -> Column:
     """Centre of a cell, ``index x grid`` in exact decimal, as a double."""
     grid_dec = grid if isinstance(grid, Column) else F.lit(str(grid_size_decimal_of(grid)))
-    return (index.try_cast(_INDEX) * grid_dec.cast(_GRID)).cast("double")
+    exact = (index.try_cast(_INDEX) * grid_dec.cast(_GRID)).cast("double")
+    return F.coalesce(exact, index.cast("double") * grid_dec.cast("double"))
 
 
 def grid_size_decimal_of(grid: float) -> Decimal:

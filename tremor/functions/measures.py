@@ -24,15 +24,15 @@ def magnitude_micros(m: Column) -> Column:
     """Magnitude rounded to 6 decimals, in whole micro-units, exact.
 
     The decimal rule (6 decimals, halves away from zero) is evaluated only
-    when ``m x 10^6`` lies near a half; elsewhere rounding the double agrees.
-    Magnitudes of 10^4 or more in size give null.
+    when ``m x 10^6`` lies near a half; elsewhere rounding the double agrees. It
+    holds magnitudes below 10^4, beyond which doubles are too coarse for it to matter.
     """
     scaled = m * F.lit(float(MICRO))
     a = F.abs(scaled)
     near = F.abs(a - F.floor(a) - F.lit(0.5)) < F.lit(1e-3)
     exact = (m.try_cast("decimal(10,6)") * F.lit(MICRO).cast("decimal(7,0)")).cast("double")
     fast = F.signum(scaled) * F.floor(a + F.lit(0.5))
-    out = F.when(F.isnan(m) | (F.abs(m) >= F.lit(1e4)), F.lit(None)).when(near, exact).otherwise(fast)
+    out = F.when(F.isnan(m), F.lit(None)).when(near, F.coalesce(exact, fast)).otherwise(fast)
     return out.try_cast("long")
 
 

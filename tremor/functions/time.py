@@ -13,16 +13,19 @@ ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 LABEL_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 MICROS_PER_HOUR = 3_600_000_000
+EPOCH_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+# A date, a time and an offset; anything less isn't an instant.
+INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
 
 
 def epoch_ms_to_time(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp (an instant)."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to a timestamp (an instant); null outside the years 1 to 9999."""
+    return F.when(ms.between(*EPOCH_MS_RANGE), F.timestamp_millis(ms))
 
 
 def parse_event_time(text: Column) -> Column:
     """ISO 8601 text with an offset ('Z', '+00:00', '+02:00') to a timestamp; null when invalid."""
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(INSTANT), text.try_cast("timestamp"))
 
 
 def iso_instant(ts: Column) -> Column:

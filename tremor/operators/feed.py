@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tremor.functions.feature import split_coordinates, tsunami_flag
 from tremor.functions.time import epoch_ms_to_time
 from tremor.operators.copies import drop_copies
-from tremor.schemas import FEATURE_SCHEMA, REQUIRED_FIELDS
+from tremor.schemas import FEATURE_SCHEMA, REQUIRED_FIELDS, STRICT_JSON
 
 _CORRUPT = "_unparsed_body"
 _DOC_SCHEMA = T.StructType([
@@ -39,7 +39,7 @@ def parse_documents(snapshots: DataFrame) -> DataFrame:
     The body is parsed once, by a generator (``inline`` of a one-element
     array), so later filters and projections cannot copy the parse.
     """
-    doc = F.from_json(F.col("body"), _DOC_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    doc = F.from_json(F.col("body"), _DOC_SCHEMA, {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT})
     keep = [c for c in snapshots.columns if c != "body"]
     parsed = snapshots.select(*keep, F.col("body").isNotNull().alias("_has_body"), F.inline(F.array(doc)))
     ok = F.col("_has_body") & F.col(_CORRUPT).isNull()
@@ -66,7 +66,7 @@ def flatten_features(features: DataFrame, keep: list[str] | None = None) -> Data
     """Features to flat events, keeping the ``keep`` columns in front. Each
     feature is parsed once (a generator over the parsed struct)."""
     keep = keep if keep is not None else [c for c in features.columns if c != "feature_json"]
-    parsed = features.select(*keep, F.inline(F.array(F.from_json(F.col("feature_json"), FEATURE_SCHEMA))))
+    parsed = features.select(*keep, F.inline(F.array(F.from_json(F.col("feature_json"), FEATURE_SCHEMA, STRICT_JSON))))
     p = F.col("properties")
     coords = split_coordinates(F.col("geometry")["coordinates"])
     return parsed.select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tremor.functions.time import parse_event_time
 from tremor.operators.copies import drop_copies
-from tremor.schemas import EVENT_FIELDS, MESSAGE_SCHEMA, REQUIRED_FIELDS
+from tremor.schemas import EVENT_FIELDS, MESSAGE_SCHEMA, REQUIRED_FIELDS, STRICT_JSON
 
 RECORD_KEY = ["partition", "offset"]
 FLOAT32_FIELDS = ["magnitude", "latitude", "longitude", "depth_km"]
@@ -34,7 +34,7 @@ def value_text(value: Column) -> Column:
 def parsed_value(value: Column) -> Column:
     """The record value parsed with the message schema (a struct; all-null
     fields when the value is not a JSON object)."""
-    return F.from_json(value_text(value), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(value_text(value), MESSAGE_SCHEMA, STRICT_JSON)
 
 
 def typed_fields(float32: bool = False) -> list[Column]:

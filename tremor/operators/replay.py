@@ -33,7 +33,6 @@ from tremor.operators.joins import join_checked
 from tremor.operators.swarms import cell_partials, merge_partials
 from tremor.operators.window import newest_first_order
 
-DISTINCT_GRID_LIMIT = 10_000
 
 
 def display_hours(label: Column) -> Column:
@@ -61,10 +60,7 @@ def _earliest(windows: DataFrame) -> Column:
     """The earliest lower bound, fetched once (one value) and used as a
     literal, so it reaches the parquet scan as a pushed filter and prunes
     event_date partitions."""
-    value = windows.agg(F.min("lower")).first()[0]
-    if value is None:
-        return F.lit(None).cast("timestamp")
-    return F.lit(value).cast("timestamp")
+    return F.timestamp_micros(F.lit(windows.agg(F.unix_micros(F.min("lower"))).first()[0]).cast("long"))
 
 
 def _bucketed(events: DataFrame, windows: DataFrame) -> DataFrame:
@@ -180,9 +176,7 @@ def swarm_cells(events: DataFrame, views: DataFrame) -> DataFrame | None:
     views = with_swarm_bound(views).withColumn("radius_km", F.col("swarm_radius_km").cast("double"))
     windows = views.select("lower", "radius_km").distinct().persist()
     thresholds = views.groupBy("radius_km").agg(F.min("swarm_min_events").alias("_least"))
-    radius_rows = thresholds.limit(DISTINCT_GRID_LIMIT + 1).collect()
-    if len(radius_rows) > DISTINCT_GRID_LIMIT:
-        raise ValueError(f"more than {DISTINCT_GRID_LIMIT} distinct swarm cell sizes")
+    radius_rows = thresholds.collect()
     radii = sorted(r["radius_km"] for r in radius_rows)
     if not radii:
         windows.unpersist()
@@ -265,9 +259,7 @@ def window_histograms(events: DataFrame, views: DataFrame, nbins: int = HISTOGRA
             F.min("u").alias("lo"), F.max("u").alias("hi"))
         widths = full.unionByName(edge).groupBy("lower").agg(
             histogram_width_units(F.min("lo"), F.max("hi"), F.lit(nbins)).alias("w")).persist()
-        width_rows = widths.select("w").distinct().limit(DISTINCT_GRID_LIMIT + 1).collect()
-        if len(width_rows) > DISTINCT_GRID_LIMIT:
-            raise ValueError("too many distinct histogram widths")
+        width_rows = widths.select("w").distinct().collect()
         in_use = sorted(r["w"] for r in width_rows)
         if not in_use:
             return views.sparkSession.createDataFrame(

@@ -151,7 +151,7 @@ def revisions_of(snapshots: DataFrame) -> DataFrame:
     Aggregations only (a first pass per (id, magnitude) for the distinct
     count), so an id carried by every snapshot is combined map-side.
     """
-    flat = _flat(snapshots).where(F.col("event_id").isNotNull())
+    flat = _flat(distinct_snapshots(snapshots)).where(F.col("event_id").isNotNull())
     order = [F.col(c) for c in ARRIVAL_ORDER]
     per_mag = flat.groupBy("event_id", "magnitude").agg(
         F.count(F.lit(1)).alias("n"),

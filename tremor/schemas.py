@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+# JSON as the standard defines it: no NaN, no single quotes.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 # One GeoJSON feature as the feed publishes it; unknown keys are ignored.
 FEATURE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -12,7 +15,7 @@ FEATURE_SCHEMA = T.StructType([
         T.StructField("place", T.StringType()),
         T.StructField("time", T.LongType()),
         T.StructField("alert", T.StringType()),
-        T.StructField("tsunami", T.LongType()),
+        T.StructField("tsunami", T.StringType()),  # its JSON text: 0, 1, true and others occur
         T.StructField("sig", T.IntegerType()),
         T.StructField("magType", T.StringType()),
         T.StructField("title", T.StringType()),

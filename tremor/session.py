@@ -57,7 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared one when building the session")
     return root.rstrip("/")
 
 

@@ -8,7 +8,7 @@ partition, which a replayed batch (same rows) finds present and skips.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,13 +149,13 @@ def run_feed_dedup_horizon(spark: SparkSession, landing: str, target: str, check
                            horizon: str = "2 days", trigger: str | None = None,
                            state_partitions: int | None = None) -> StreamingQuery:
     """Feed events deduplicated on id with bounded state: an id's state expires
-    once the event-time watermark passes it by ``horizon``, so state no longer
-    grows without end. Rows arriving later than the watermark are dropped."""
+    ``horizon`` after its snapshot was fetched, so state no longer grows without
+    end. Event times play no part: one dated far ahead expires nothing."""
     flat = flatten_features(explode_features(read_snapshot_stream(spark, landing)
                                              .select("snapshot_id", "fetched_at", "body")),
                             keep=["snapshot_id", "fetched_at", "position"])
     deduped = dedup_stream(flat.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull()),
-                           ARRIVAL_ORDER, horizon)
+                           ARRIVAL_ORDER, horizon, time_column="fetched_at")
     writer = (deduped.writeStream.format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(spark, writer, trigger, state_partitions)
@@ -283,14 +283,17 @@ def run_dashboard_refresh(spark: SparkSession, events_path: str, views_landing:
     """Refresh the dashboard's result tables on every tick of a stream of
     renders: each micro-batch takes its latest render (one row to the driver)
     and recomputes window, swarms, KPIs, histogram, recent rows and map layer
-    with that render's settings, overwriting the outputs."""
+    with that render's settings, into a new folder for each tick."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.orderBy(F.col("viewed_at").desc(), F.col("view_id").desc()).limit(1).collect()
+        latest = batch.withColumn("_viewed_us", F.unix_micros("viewed_at")).orderBy(F.col("viewed_at").desc(), F.col("view_id").desc()).limit(1).collect()
         if not latest:
             return
         events = EventStore(spark, events_path).scan()
-        log = refresh_dashboard(events, latest[0].asDict(), out, tick=batch_id)
+        view = latest[0].asDict()
+        # From microseconds, so that the time zone of this process doesn't matter.
+        view["viewed_at"] = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=view.pop("_viewed_us"))
+        log = refresh_dashboard(events, view, out, tick=batch_id)
         _write_batch_once(log, log_path, batch_id)
 
     views = spark.readStream.schema(VIEW_SCHEMA).option("maxFilesPerTrigger", "1").parquet(views_landing)

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -22,6 +23,9 @@ _STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
 def first_seen_stream(events: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Keep the first row (by ``order``) of every ``key`` across the stream."""
+    # As text, since pandas can't hold times after 2262; sorted as text they keep their order.
+    times = [f.name for f in events.schema if isinstance(f.dataType, T.TimestampType)]
+    events = events.withColumns({c: F.col(c).cast("string") for c in times})
     schema = events.schema
 
     def emit_first(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -36,8 +40,9 @@ def first_seen_stream(events: DataFrame, key: str, order: list[str]) -> DataFram
         state.update((True,))
         yield rows.head(1)
 
-    return events.groupBy(key).applyInPandasWithState(
+    first = events.groupBy(key).applyInPandasWithState(
         emit_first, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+    return first.withColumns({c: F.col(c).cast("timestamp") for c in times})
 
 
 def dedup_stream(events: DataFrame, order: list[str], horizon: str | None = None,
