@@ -164,9 +164,10 @@ def _strings(length: int):
                 at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
                 rank = Hashes(data).of(at, at + length).view(np.int64)
                 parts.append(pd.DataFrame({
-                    "bucket": rank, "rank": rank, "sides": 0, "doc_id": batch.column("doc_id")[i].as_py(),
+                    "bucket": rank, "rank": rank, "doc_id": batch.column("doc_id")[i].as_py(),
                     "variant": batch.column("variant")[i].as_py(), "span": at << COUNT_BITS | 1}))
-        yield from _first_of_equals(parts)
+        for rows in _first_of_equals(parts):
+            yield rows.select(["bucket", *PLACE, "known"])
     return run
 
 
@@ -249,8 +250,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     judged = (sampled.withColumns({"repeated": _repeated(), "open": _open()})
               .where("repeated or open").select(*key, "span", "repeated").checkpoint())
     compared = judged.where("not repeated").groupBy(*key).agg(F.collect_list("span").alias("ranges"))
-    strings = packed.join(compared, key).mapInArrow(_strings(length), _ROWS)
-    strings = strings.withColumn("repeated", _repeated()).where("repeated").select(*key, "span")
+    strings = packed.join(compared, key).mapInArrow(
+        _strings(length), "bucket long, doc_id long, variant long, span long, known boolean")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("known", *PLACE))
+    strings = strings.withColumn("place", place).where("known or place > 1").select(*key, "span")
     gone = judged.where("repeated").select(*key, "span").union(strings).groupBy(*key).agg(F.collect_list("span").alias("ranges"))
     cut = packed.join(gone, key, "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
