@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremor.llm.word_slots import SLOTS, WordSlots
+from tremor.operators.joins import join_checked
 
 DIMENSIONS = 64
 NEIGHBOURS = 2
@@ -121,7 +122,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
     """
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     known = labels.where("label is not null and doc_id is not null").dropDuplicates(["doc_id"])
-    labelled = docs.where("not held_out").join(known, "doc_id").select("doc_id", "text", "label")
+    labelled = join_checked(docs.where("not held_out"), known, "doc_id").select("doc_id", "text", "label")
     vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(labelled))
 
     def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,8 +130,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
         for batch in batches:
             yield pd.DataFrame({"label": batch["label"], "vector": [pooled(t, slots, vectors.value) for t in batch["text"]]})
 
+    # At most ``sample`` ids.
     chosen = known.join(docs.where("not held_out").select("doc_id"), "doc_id").orderBy(F.xxhash64("doc_id")).limit(sample)
-    rows = labelled.join(chosen.select("doc_id"), "doc_id", "left_semi").mapInPandas(
+    rows = labelled.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").mapInPandas(
         pool, "label int, vector array<float>").toPandas()
     network = docs.sparkSession.sparkContext.broadcast(
         Network(np.stack(rows["vector"]), rows["label"].to_numpy(np.float64)) if len(rows) else None)
