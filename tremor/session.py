@@ -51,7 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged tables and lineage cuts all live below it, so
-    they survive the loss of any executor. Raises when the setting is absent.
+    they survive the loss of any executor. Without the setting, a folder in the
+    warehouse takes its place.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -59,7 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared one when building the session")
+        # The warehouse is shared by the executors too.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
