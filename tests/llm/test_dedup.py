@@ -85,9 +85,10 @@ def test_trees_and_components_find_chains(spark):
     assert sorted(np.unique(list(roots.values()), return_counts=True)[1]) == [s for s in sizes if s > 1]
 
 
-def test_repeated_strings_match_brute_force(docs):
+def without_repeats(texts):
+    """By brute force: for each id the number of bytes, those removed, the runs removed and what stays."""
     seen, expected = set(), {}
-    for d, t in sorted(set(TEXTS), key=lambda x: (x[0] is not None, x[0] or 0)):
+    for d, t in sorted(set(texts), key=lambda x: (x[0] is not None, x[0] or 0)):
         data = (t or "").encode()
         gone = np.zeros(len(data), bool)
         for i in range(len(data) - 99):
@@ -96,8 +97,26 @@ def test_repeated_strings_match_brute_force(docs):
             seen.add(data[i:i + 100])
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         expected[d] = (len(data), int(gone.sum()), int(np.sum(np.diff(np.r_[0, gone.astype(int)]) == 1)), kept)
+    return expected
+
+
+def test_repeated_strings_match_brute_force(docs):
     rows = repeats.remove_repeats(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == without_repeats(TEXTS)
+
+
+def test_repeated_strings_of_periodic_and_overlapping_texts(spark):
+    rng = np.random.default_rng(1)
+    texts = []
+    for period in range(15, 125):  # made-up lines that repeat at every distance, and cuttings of them
+        line = "".join(rng.choice(list("abcdefgh "), period))
+        whole = line * 2 + line[:int(rng.integers(0, period))] + "".join(rng.choice(list("xyz"), 30)) + line * 2
+        begin = int(rng.integers(0, 40))
+        texts += [whole, whole[begin:begin + int(rng.integers(100, 140))] + "?", "!" + whole[begin + 9:begin + 125]]
+    order = rng.permutation(len(texts))
+    texts = [(int(d), t) for d, t in zip(order, texts, strict=True)]
+    rows = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == without_repeats(texts)
 
 
 def test_fingerprints_of_edits_and_close_pairs(docs):

@@ -12,7 +12,7 @@ hash. Consecutive strings with the same smallest hash form a stretch.
    stretches instead of their bytes.
 2. Different stretches of a bucket can still share strings, as at the edges of a copied
    passage. Such a string holds the seed and half of what remains to its left or
-   right, so only stretches that agree on one side are compared string by string.
+   right, so only the strings on a side that stretches agree on are compared one by one.
 3. The repeated strings are cut out of the texts.
 
 Each task sends only the first of equal stretches or strings to a bucket, so a text
@@ -70,8 +70,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(texts: list[bytes], length: int = LENGTH, seed: int = SEED):
-    """The stretches of some texts: text number, first start, number of strings, bucket, rank, whether a
-    stretch may repeat a string within itself, and 32-bit hashes of its left and right sides."""
+    """The stretches of some texts: text number, first start, number of strings, how many of them lie
+    mostly left of the seed, bucket, rank, whether a stretch may repeat a string within itself, and 32-bit
+    hashes of its left and right sides."""
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -100,13 +101,16 @@ def stretches(texts: list[bytes], length: int = LENGTH, seed: int = SEED):
     doubled = np.r_[0, np.cumsum(twice)]
     begins = (ends - sizes)[owner[starts]]
     at_seed = starts + (((first[starts] & low).astype(np.int64) - starts) & 0xFFFF)
+    # The seed can also return just as it leaves the strings, so that none holds it twice.
+    again = (doubled[stop] > doubled[starts]) | (stop - 1 > at_seed)
     side = (length - seed) // 2
+    ahead = np.clip(at_seed - side - starts, 0, stop - starts)
     # A side that the text is too short for agrees with none but an equal stretch's.
     left, right = at_seed - side, at_seed + seed + side
     left_hash = np.where(left >= begins, hashes.of(np.maximum(left, begins), at_seed + seed), rank)
     right_hash = np.where(right <= ends[owner[starts]], hashes.of(at_seed, np.minimum(right, len(data))), rank)
     sides = (left_hash << np.uint64(32)) | (right_hash >> np.uint64(32))
-    return owner[starts], starts - begins, stop - starts, bucket[starts], rank, doubled[stop] > doubled[starts], sides
+    return owner[starts], starts - begins, stop - starts, ahead, bucket[starts], rank, again, sides
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -121,18 +125,24 @@ def _blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator
                 begin, size = i + 1, 0
 
 
-# ``span`` packs the first start, the number of strings and whether the stretch is to be compared with itself.
+# ``span`` packs the first start and the number of strings. That of a sampled stretch has a bit between
+# them, set if the stretch may repeat a string; if not, it has few strings, and the number
+# of those mostly left of the seed stands before theirs.
 PLACE = ["doc_id", "variant", "span"]
 _ROWS = "bucket long, rank long, sides long, doc_id long, variant long, span long, known boolean"
-COUNT_BITS = 24
+COUNT_BITS = 31
 MAX_COUNT = (1 << COUNT_BITS) - 1
+FEW_BITS = 15
+MAX_FEW = (1 << FEW_BITS) - 1
 
 
 def _first_of_equals(parts: list[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
     """Of equal rows of a task, mark all but the first by place as ``known`` repeats, and spread those over the buckets."""
     if parts:
         rows = pd.concat(parts, ignore_index=True)
-        again = rows.sort_values(["rank", "bucket", *PLACE]).duplicated(["rank", "bucket"]).sort_index().to_numpy()
+        again = rows.duplicated("rank", keep=False).to_numpy()
+        equal = rows[again].sort_values(["rank", "bucket", *PLACE])
+        again[equal.index] = equal.duplicated(["rank", "bucket"])
         rows["known"] = again
         rows.loc[again, "bucket"] = rows["rank"] ^ rows["doc_id"] * 0x9E3779B1 ^ rows["span"]
         for at in range(0, len(rows), 100_000):  # in the order of the texts, which compresses well
@@ -144,11 +154,12 @@ def _sample(length: int):
         parts = []
         for part, texts in _blocks(batches):
             if (found := stretches(texts, length)) is not None:
-                owner, start, strings, bucket, rank, twice, sides = found
+                owner, start, strings, ahead, bucket, rank, twice, sides = found
+                strings = np.where(twice, strings | 1 << COUNT_BITS, ahead << FEW_BITS | strings)
                 parts.append(pd.DataFrame({
-                    "bucket": bucket.view(np.int64) | twice, "rank": rank.view(np.int64), "sides": sides.view(np.int64),
+                    "bucket": bucket.view(np.int64), "rank": rank.view(np.int64), "sides": sides.view(np.int64),
                     "doc_id": part.column("doc_id").to_numpy()[owner], "variant": part.column("variant").to_numpy()[owner],
-                    "span": start << COUNT_BITS | strings}))
+                    "span": start << COUNT_BITS + 1 | strings}))
         yield from _first_of_equals(parts)
     return run
 
@@ -216,13 +227,32 @@ def _repeated() -> Column:
     return F.col("known") | F.coalesce(F.lag("rank").over(order) == F.col("rank"), F.lit(False))
 
 
-def _open() -> Column:
-    """Whether a stretch may share strings with a different one of its bucket, or repeat one itself."""
-    out = F.col("bucket").bitwiseAND(F.lit(1)) == 1
-    for side in (F.shiftright("sides", 32), F.col("sides").bitwiseAND(F.lit((1 << 32) - 1))):
-        alike = Window.partitionBy("bucket", side)
-        out = out | (F.min("rank").over(alike) != F.max("rank").over(alike))
-    return out
+def _alike(side: Column) -> Column:
+    """Whether different stretches of a bucket agree on ``side``."""
+    rows = Window.partitionBy("bucket", side)
+    return F.min("rank").over(rows) != F.max("rank").over(rows)
+
+
+def _to_compare(stretches: DataFrame) -> DataFrame:
+    """Reduce ``span`` to the strings that a stretch may share with a different one of its bucket or repeat
+    itself; for a ``repeated`` stretch, to all of them."""
+    low = F.col("span").bitwiseAND(F.lit((1 << COUNT_BITS) - 1))
+    twice = F.shiftright("span", COUNT_BITS).bitwiseAND(F.lit(1)) == 1
+    everything = F.col("repeated") | F.col("doubled")
+    ahead = F.when(F.col("twice"), 0).otherwise(F.shiftright("low", FEW_BITS))
+    strings = F.when(F.col("twice"), F.col("low")).otherwise(F.col("low").bitwiseAND(F.lit(MAX_FEW)))
+    first = F.when(everything | F.col("left"), 0).otherwise(F.col("ahead"))
+    last = F.when(everything | F.col("right"), F.col("strings")).otherwise(F.col("ahead"))
+    return (stretches
+            .withColumns({"twice": twice, "low": low, "repeated": _repeated(),
+                          "left": _alike(F.shiftright("sides", 32)),
+                          "right": _alike(F.col("sides").bitwiseAND(F.lit((1 << 32) - 1)))})
+            .withColumn("doubled", F.max("twice").over(Window.partitionBy("bucket")))
+            .where("repeated or doubled or left or right")
+            .withColumns({"ahead": ahead, "strings": strings})
+            .withColumns({"first": first, "last": last}).where("first < last")
+            .withColumn("span", F.shiftleft(F.shiftright("span", COUNT_BITS + 1) + F.col("first"), COUNT_BITS)
+                        + F.col("last") - F.col("first")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -234,8 +264,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     stay. A null text is an empty one, a null id comes first, and rows that
     repeat both id and text count once.
     """
-    if length < 2 * SEED:
-        raise ValueError(f"length must be at least {2 * SEED}")
+    if not 2 * SEED <= length <= MAX_FEW:
+        raise ValueError(f"length must be from {2 * SEED} to {MAX_FEW}")
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("variant", F.xxhash64("text"))
     texts = drop_copies(texts, ["doc_id", "variant"]).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
@@ -247,8 +277,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     key = ["doc_id", "variant"]
 
     sampled = texts.mapInArrow(_sample(length), _ROWS)
-    judged = (sampled.withColumns({"repeated": _repeated(), "open": _open()})
-              .where("repeated or open").select(*key, "span", "repeated").checkpoint())
+    judged = _to_compare(sampled).select(*key, "span", "repeated").checkpoint()
     compared = judged.where("not repeated").groupBy(*key).agg(F.collect_list("span").alias("ranges"))
     strings = packed.join(compared, key).mapInArrow(
         _strings(length), "bucket long, doc_id long, variant long, span long, known boolean")
