@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tremor.operators.copies import drop_copies
@@ -221,10 +221,13 @@ def _cut(length: int):
     return run
 
 
+def _sorted_bucket() -> WindowSpec:
+    return Window.partitionBy("bucket").orderBy("rank", "known", *PLACE)
+
+
 def _repeated() -> Column:
     """Whether a row equals an earlier one of its bucket."""
-    order = Window.partitionBy("bucket").orderBy("rank", "known", *PLACE)
-    return F.col("known") | F.coalesce(F.lag("rank").over(order) == F.col("rank"), F.lit(False))
+    return F.col("known") | F.coalesce(F.lag("rank").over(_sorted_bucket()) == F.col("rank"), F.lit(False))
 
 
 def _alike(side: Column) -> Column:
@@ -238,16 +241,17 @@ def _to_compare(stretches: DataFrame) -> DataFrame:
     itself; for a ``repeated`` stretch, to all of them."""
     low = F.col("span").bitwiseAND(F.lit((1 << COUNT_BITS) - 1))
     twice = F.shiftright("span", COUNT_BITS).bitwiseAND(F.lit(1)) == 1
+    whole_bucket = _sorted_bucket().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     everything = F.col("repeated") | F.col("doubled")
     ahead = F.when(F.col("twice"), 0).otherwise(F.shiftright("low", FEW_BITS))
     strings = F.when(F.col("twice"), F.col("low")).otherwise(F.col("low").bitwiseAND(F.lit(MAX_FEW)))
     first = F.when(everything | F.col("left"), 0).otherwise(F.col("ahead"))
     last = F.when(everything | F.col("right"), F.col("strings")).otherwise(F.col("ahead"))
     return (stretches
-            .withColumns({"twice": twice, "low": low, "repeated": _repeated(),
-                          "left": _alike(F.shiftright("sides", 32)),
+            .withColumns({"twice": twice, "low": low})
+            .withColumns({"repeated": _repeated(), "doubled": F.max("twice").over(whole_bucket)})
+            .withColumns({"left": _alike(F.shiftright("sides", 32)),
                           "right": _alike(F.col("sides").bitwiseAND(F.lit((1 << 32) - 1)))})
-            .withColumn("doubled", F.max("twice").over(Window.partitionBy("bucket")))
             .where("repeated or doubled or left or right")
             .withColumns({"ahead": ahead, "strings": strings})
             .withColumns({"first": first, "last": last}).where("first < last")
