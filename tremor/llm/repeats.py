@@ -11,8 +11,9 @@ hash. Consecutive strings with the same smallest hash form a stretch.
    repeated; their long ties are resolved by comparing the ranks (hashes) of the
    stretches instead of their bytes.
 2. Different stretches of a bucket can still share strings, as at the edges of a copied
-   passage. Such a string holds the seed and half of what remains to its left or
-   right, so only the strings on a side that stretches agree on are compared one by one.
+   passage. Strings fall into three zones, by how far ahead of the seed they start. All
+   strings of a zone hold the same core around the seed, so only the strings of zones
+   whose cores agree are compared one by one.
 3. The repeated strings are cut out of the texts.
 
 Each task sends only the first of equal stretches or strings to a bucket, so a text
@@ -35,6 +36,7 @@ from tremor.session import ensure_checkpoint_dir
 
 LENGTH = 100
 SEED = 20
+CORE_BITS = 21
 BLOCK = 1 << 20  # bytes of text that are hashed at a time, unless one text has more
 
 NO_ID = -(1 << 62)  # stands for a null id, which comes first
@@ -70,9 +72,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(texts: list[bytes], length: int = LENGTH, seed: int = SEED):
-    """The stretches of some texts: text number, first start, number of strings, how many of them lie
-    mostly left of the seed, bucket, rank, whether a stretch may repeat a string within itself, and 32-bit
-    hashes of its left and right sides."""
+    """The stretches of some texts: text number, first start, number of strings, how many of them lie in the
+    first zone and in the first two, bucket, rank, whether a stretch may repeat a string within itself, and
+    hashes of the three zones' cores, ``CORE_BITS`` each."""
     sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -103,14 +105,17 @@ def stretches(texts: list[bytes], length: int = LENGTH, seed: int = SEED):
     at_seed = starts + (((first[starts] & low).astype(np.int64) - starts) & 0xFFFF)
     # The seed can also return just as it leaves the strings, so that none holds it twice.
     again = (doubled[stop] > doubled[starts]) | (stop - 1 > at_seed)
-    side = (length - seed) // 2
-    ahead = np.clip(at_seed - side - starts, 0, stop - starts)
-    # A side that the text is too short for agrees with none but an equal stretch's.
-    left, right = at_seed - side, at_seed + seed + side
-    left_hash = np.where(left >= begins, hashes.of(np.maximum(left, begins), at_seed + seed), rank)
-    right_hash = np.where(right <= ends[owner[starts]], hashes.of(at_seed, np.minimum(right, len(data))), rank)
-    sides = (left_hash << np.uint64(32)) | (right_hash >> np.uint64(32))
-    return owner[starts], starts - begins, stop - starts, ahead, bucket[starts], rank, again, sides
+    rest = length - seed
+    near, far = rest // 3, rest - rest // 3
+    zones = [np.clip(at_seed - ahead - starts, 0, stop - starts) for ahead in (far, near)]
+    cores = np.zeros(len(starts), np.uint64)
+    for left, right in ((far, 0), (near, rest - far), (0, rest - near)):
+        left, right = at_seed - left, at_seed + seed + right
+        fits = (left >= begins) & (right <= ends[owner[starts]])
+        # A core that the text is too short for agrees with none but an equal stretch's.
+        core = np.where(fits, hashes.of(np.maximum(left, 0), np.minimum(right, len(data))), rank)
+        cores = (cores << np.uint64(CORE_BITS)) | (core >> np.uint64(64 - CORE_BITS))
+    return owner[starts], starts - begins, stop - starts, zones, bucket[starts], rank, again, cores
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -126,27 +131,31 @@ def _blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator
 
 
 # ``span`` packs the first start and the number of strings. That of a sampled stretch has a bit between
-# them, set if the stretch may repeat a string; if not, it has few strings, and the number
-# of those mostly left of the seed stands before theirs.
+# them, set if the stretch may repeat a string; if not, it has few strings, and the numbers
+# of those in the first zone and in the first two stand before theirs.
 PLACE = ["doc_id", "variant", "span"]
-_ROWS = "bucket long, rank long, sides long, doc_id long, variant long, span long, known boolean"
+STRING_COLUMNS = ["bucket", "span", "doc_id", "variant", "repeats"]  # what differs from row to row stands together
+_ROWS = "bucket long, rank long, cores long, doc_id long, variant long, span long, known boolean"
 COUNT_BITS = 31
 MAX_COUNT = (1 << COUNT_BITS) - 1
-FEW_BITS = 15
+FEW_BITS = 10
 MAX_FEW = (1 << FEW_BITS) - 1
 
 
-def _first_of_equals(parts: list[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
+def _first_of_equals(parts: list[pd.DataFrame]) -> pd.DataFrame:
     """Of equal rows of a task, mark all but the first by place as ``known`` repeats, and spread those over the buckets."""
-    if parts:
-        rows = pd.concat(parts, ignore_index=True)
-        again = rows.duplicated("rank", keep=False).to_numpy()
-        equal = rows[again].sort_values(["rank", "bucket", *PLACE])
-        again[equal.index] = equal.duplicated(["rank", "bucket"])
-        rows["known"] = again
-        rows.loc[again, "bucket"] = rows["rank"] ^ rows["doc_id"] * 0x9E3779B1 ^ rows["span"]
-        for at in range(0, len(rows), 100_000):  # in the order of the texts, which compresses well
-            yield pa.RecordBatch.from_pandas(rows.iloc[at:at + 100_000], preserve_index=False)
+    rows = pd.concat(parts, ignore_index=True)
+    again = rows.duplicated("rank", keep=False).to_numpy()
+    equal = rows[again].sort_values(["rank", "bucket", *PLACE])
+    again[equal.index] = equal.duplicated(["rank", "bucket"])
+    rows["known"] = again
+    rows.loc[again, "bucket"] = rows["rank"] ^ rows["doc_id"] * 0x9E3779B1 ^ rows["span"]
+    return rows
+
+
+def _batches(rows: pd.DataFrame) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(rows), 100_000):  # in the order of the texts, which compresses well
+        yield pa.RecordBatch.from_pandas(rows.iloc[at:at + 100_000], preserve_index=False)
 
 
 def _sample(length: int):
@@ -154,18 +163,21 @@ def _sample(length: int):
         parts = []
         for part, texts in _blocks(batches):
             if (found := stretches(texts, length)) is not None:
-                owner, start, strings, ahead, bucket, rank, twice, sides = found
-                strings = np.where(twice, strings | 1 << COUNT_BITS, ahead << FEW_BITS | strings)
+                owner, start, strings, zones, bucket, rank, twice, cores = found
+                few = (zones[0] << FEW_BITS | zones[1]) << FEW_BITS | strings
+                strings = np.where(twice, strings | 1 << COUNT_BITS, few)
                 parts.append(pd.DataFrame({
-                    "bucket": bucket.view(np.int64), "rank": rank.view(np.int64), "sides": sides.view(np.int64),
+                    "bucket": bucket.view(np.int64), "rank": rank.view(np.int64), "cores": cores.view(np.int64),
                     "doc_id": part.column("doc_id").to_numpy()[owner], "variant": part.column("variant").to_numpy()[owner],
                     "span": start << COUNT_BITS + 1 | strings}))
-        yield from _first_of_equals(parts)
+        if parts:
+            yield from _batches(_first_of_equals(parts))
     return run
 
 
 def _strings(length: int):
-    """A row for each string of the stretches in ``ranges``."""
+    """A row for each string of the stretches in ``ranges``, with 0 ``repeats``, and one for each run of
+    strings that are known to be repeats, with their number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
@@ -176,9 +188,14 @@ def _strings(length: int):
                 rank = Hashes(data).of(at, at + length).view(np.int64)
                 parts.append(pd.DataFrame({
                     "bucket": rank, "rank": rank, "doc_id": batch.column("doc_id")[i].as_py(),
-                    "variant": batch.column("variant")[i].as_py(), "span": at << COUNT_BITS | 1}))
-        for rows in _first_of_equals(parts):
-            yield rows.select(["bucket", *PLACE, "known"])
+                    "variant": batch.column("variant")[i].as_py(), "span": at}))
+        if parts:
+            rows = _first_of_equals(parts)
+            known, place = rows["known"].to_numpy(), rows[PLACE].to_numpy()
+            follows = known[1:] & known[:-1] & (place[1:] - place[:-1] == [0, 0, 1]).all(1)
+            heads = np.flatnonzero(np.r_[True, ~follows])
+            rows = rows.iloc[heads].assign(repeats=np.where(known[heads], np.diff(np.r_[heads, len(known)]), 0))
+            yield from _batches(rows[STRING_COLUMNS])
     return run
 
 
@@ -230,30 +247,31 @@ def _repeated() -> Column:
     return F.col("known") | F.coalesce(F.lag("rank").over(_sorted_bucket()) == F.col("rank"), F.lit(False))
 
 
-def _alike(side: Column) -> Column:
-    """Whether different stretches of a bucket agree on ``side``."""
-    rows = Window.partitionBy("bucket", side)
+def _alike(core: Column) -> Column:
+    """Whether different stretches of a bucket agree on ``core``."""
+    rows = Window.partitionBy("bucket", core)
     return F.min("rank").over(rows) != F.max("rank").over(rows)
 
 
+def _bits(column: str, place: int, width: int) -> Column:
+    """The ``place``-th field of ``width`` bits, counted from the lowest."""
+    return F.shiftright(column, place * width).bitwiseAND(F.lit((1 << width) - 1))
+
+
 def _to_compare(stretches: DataFrame) -> DataFrame:
     """Reduce ``span`` to the strings that a stretch may share with a different one of its bucket or repeat
     itself; for a ``repeated`` stretch, to all of them."""
-    low = F.col("span").bitwiseAND(F.lit((1 << COUNT_BITS) - 1))
-    twice = F.shiftright("span", COUNT_BITS).bitwiseAND(F.lit(1)) == 1
     whole_bucket = _sorted_bucket().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     everything = F.col("repeated") | F.col("doubled")
-    ahead = F.when(F.col("twice"), 0).otherwise(F.shiftright("low", FEW_BITS))
-    strings = F.when(F.col("twice"), F.col("low")).otherwise(F.col("low").bitwiseAND(F.lit(MAX_FEW)))
-    first = F.when(everything | F.col("left"), 0).otherwise(F.col("ahead"))
-    last = F.when(everything | F.col("right"), F.col("strings")).otherwise(F.col("ahead"))
+    strings = F.when(F.col("twice"), _bits("span", 0, COUNT_BITS)).otherwise(_bits("span", 0, FEW_BITS))
+    one, two = _bits("span", 2, FEW_BITS), _bits("span", 1, FEW_BITS)  # where the first two zones end
+    first = F.when(everything | F.col("zone1"), 0).when(F.col("zone2"), one).otherwise(two)
+    last = F.when(everything | F.col("zone3"), strings).when(F.col("zone2"), two).otherwise(one)
     return (stretches
-            .withColumns({"twice": twice, "low": low})
+            .withColumn("twice", _bits("span", COUNT_BITS, 1) == 1)
             .withColumns({"repeated": _repeated(), "doubled": F.max("twice").over(whole_bucket)})
-            .withColumns({"left": _alike(F.shiftright("sides", 32)),
-                          "right": _alike(F.col("sides").bitwiseAND(F.lit((1 << 32) - 1)))})
-            .where("repeated or doubled or left or right")
-            .withColumns({"ahead": ahead, "strings": strings})
+            .withColumns({f"zone{3 - i}": _alike(_bits("cores", i, CORE_BITS)) for i in range(3)})
+            .where("repeated or doubled or zone1 or zone2 or zone3")
             .withColumns({"first": first, "last": last}).where("first < last")
             .withColumn("span", F.shiftleft(F.shiftright("span", COUNT_BITS + 1) + F.col("first"), COUNT_BITS)
                         + F.col("last") - F.col("first")))
@@ -277,16 +295,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").checkpoint()
     texts = join_checked(texts, shared, "doc_id", "left").select(
         "doc_id", F.when(F.col("_n") > 1, F.col("variant")).otherwise(F.lit(0)).alias("variant"), "text")
-    packed = texts.mapInArrow(_pack, "doc_id long, variant long, n_bytes long, packed binary")
+    # Keys that can't be null need no filter, so both joins below read the same shuffled texts.
+    packed = texts.mapInArrow(_pack, "doc_id long not null, variant long not null, n_bytes long, packed binary")
     key = ["doc_id", "variant"]
 
     sampled = texts.mapInArrow(_sample(length), _ROWS)
     judged = _to_compare(sampled).select(*key, "span", "repeated").checkpoint()
     compared = judged.where("not repeated").groupBy(*key).agg(F.collect_list("span").alias("ranges"))
     strings = packed.join(compared, key).mapInArrow(
-        _strings(length), "bucket long, doc_id long, variant long, span long, known boolean")
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("known", *PLACE))
-    strings = strings.withColumn("place", place).where("known or place > 1").select(*key, "span")
+        _strings(length), ", ".join(f"{c} long" for c in STRING_COLUMNS))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("repeats", *PLACE))
+    strings = strings.withColumn("place", place).where("repeats > 0 or place > 1").select(
+        *key, (F.shiftleft("span", COUNT_BITS) + F.greatest("repeats", F.lit(1))).alias("span"))
     gone = judged.where("repeated").select(*key, "span").union(strings).groupBy(*key).agg(F.collect_list("span").alias("ranges"))
     cut = packed.join(gone, key, "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
