@@ -64,11 +64,15 @@ def _earliest(windows: DataFrame) -> Column:
 
 
 def _bucketed(events: DataFrame, windows: DataFrame) -> DataFrame:
-    """Events at or after the earliest lower bound (partition-pruned), with their hour bucket."""
+    """Events at or after the earliest lower bound (partition-pruned), with their hour bucket.
+
+    No look-back ends, so all events after the hour of the latest lower bound share one
+    bucket: however far ahead an event is dated, the buckets span the lower bounds only."""
     start = _earliest(windows)
+    latest = F.lit(windows.agg(hour_bucket(F.max("lower"))).first()[0]).cast("long")
     pruned = events.where((F.col("event_date") >= F.to_date(start)) & (F.col("event_time") >= start)) \
         if "event_date" in events.columns else events.where(F.col("event_time") >= start)
-    return pruned.withColumn("bucket", hour_bucket(F.col("event_time")))
+    return pruned.withColumn("bucket", F.least(hour_bucket(F.col("event_time")), latest + 1))
 
 
 def _expand_full_buckets(windows: DataFrame, last_bucket: Column) -> DataFrame:
@@ -137,15 +141,14 @@ def window_kpis(events: DataFrame, views: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- swarms
 
-def _grid_tagged(bucketed: DataFrame, radii: list[int | float]) -> DataFrame:
-    """Every event once per cell size in use, with its cell indexes; the grid
-    of each size is computed once, on the driver."""
-    sizes = F.explode(F.array(*[
-        F.struct(F.lit(float(r)).alias("radius_km"), F.lit(grid_size(r)).alias("grid")) for r in radii]))
-    # Spread the look-back's events over the cluster before they multiply.
-    spread = bucketed.select("event_time", "bucket", "latitude", "longitude", "magnitude").repartition(
-        int(bucketed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    tagged = spread.select("event_time", "bucket", "latitude", "longitude", "magnitude", sizes.alias("_size"))
+def _grid_tagged(bucketed: DataFrame, radii: dict[float, int]) -> DataFrame:
+    """Every event once per cell size whose earliest look-back (``radii``: cell size to microseconds)
+    it lies in, with its cell indexes; the grid of each size is computed once, on the driver."""
+    in_use = F.array(*[
+        F.struct(F.lit(r).alias("radius_km"), F.lit(grid_size(r)).alias("grid"), F.lit(start).cast("long").alias("start"))
+        for r, start in sorted(radii.items())])
+    sizes = F.explode(F.filter(in_use, lambda size: size["start"] <= F.unix_micros("event_time")))
+    tagged = bucketed.select("event_time", "bucket", "latitude", "longitude", "magnitude", sizes.alias("_size"))
     return tagged.select(
         F.col("_size.radius_km").alias("radius_km"), "bucket", "event_time",
         cell_index(F.col("latitude"), F.col("_size.grid")).alias("lat_index"),
@@ -175,9 +178,9 @@ def swarm_cells(events: DataFrame, views: DataFrame) -> DataFrame | None:
     """
     views = with_swarm_bound(views).withColumn("radius_km", F.col("swarm_radius_km").cast("double"))
     windows = views.select("lower", "radius_km").distinct().persist()
-    thresholds = views.groupBy("radius_km").agg(F.min("swarm_min_events").alias("_least"))
-    radius_rows = thresholds.collect()
-    radii = sorted(r["radius_km"] for r in radius_rows)
+    thresholds = views.groupBy("radius_km").agg(
+        F.min("swarm_min_events").alias("_least"), F.unix_micros(F.min("lower")).alias("_start"))
+    radii = {r["radius_km"]: r["_start"] for r in thresholds.collect()}
     if not radii:
         windows.unpersist()
         return None
@@ -264,13 +267,15 @@ def window_histograms(events: DataFrame, views: DataFrame, nbins: int = HISTOGRA
         if not in_use:
             return views.sparkSession.createDataFrame(
                 [], "view_id long, bin_start double, bin_end double, event_count long")
-        binned = bucketed.select("event_time", "bucket", F.explode(F.array(*[F.lit(w) for w in in_use])).alias("w"),
-                                 "u").withColumn("bin", floor_div(F.col("u"), F.col("w")))
-        per_bucket = binned.groupBy("w", "bucket", "bin").agg(F.count(F.lit(1)).alias("n"))
+        # Equal magnitudes of an hour are counted before they multiply by the widths.
+        counted = bucketed.groupBy("bucket", "u").agg(F.count(F.lit(1)).alias("n"))
+        in_bin = floor_div(F.col("u"), F.col("w")).alias("bin")
+        per_bucket = counted.select("bucket", "u", "n", F.explode(F.array(*[F.lit(w) for w in in_use])).alias("w")).groupBy(
+            "w", "bucket", in_bin).agg(F.sum("n").alias("n"))
         win_w = windows.join(widths, "lower")
         full_bins = _expand_full_buckets(win_w, last).join(per_bucket, ["w", "bucket"]).groupBy(
             "lower", "w", "bin").agg(F.sum("n").alias("n"))
-        edge_bins = _boundary_rows(binned, win_w, ["w"]).groupBy("lower", "w", "bin").agg(
+        edge_bins = _boundary_rows(bucketed, win_w, []).groupBy("lower", "w", in_bin).agg(
             F.count(F.lit(1)).alias("n"))
         per_bin = full_bins.unionByName(edge_bins).groupBy("lower", "w", "bin").agg(
             F.sum("n").alias("event_count")).checkpoint(eager=True)

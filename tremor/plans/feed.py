@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremor.functions.codec import encode_message_bytes
@@ -17,13 +17,14 @@ from tremor.operators.feed import (
     ARRIVAL_ORDER, distinct_snapshots, explode_features, flatten_features, is_complete,
     parse_documents, reject_reason,
 )
+from tremor.operators.joins import join_checked
 from tremor.operators.sequence import with_sequence
 from tremor.schemas import EVENT_FIELDS
 from tremor.session import configure, new_work_dir
 from tremor.sources.messages import write_messages
 from tremor.operators.messages import decode_messages
 from tremor.sources.store import EventStore, path_exists, write_quarantine
-from tremor.sources.tables import read_snapshots
+from tremor.sources.tables import read_events, read_snapshots
 
 QUARANTINE_COLUMNS = ["snapshot_id", "position", "event_id", "reason", "feature_json"]
 
@@ -182,6 +183,39 @@ def feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions_of(_snapshots(spark, tables_dir))
 
 
+LISTED_HOURS = 24  # how long the past-day feed lists an event
+
+
+def retractions_of(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
+    """Events that a feed stopped listing while they were recent enough to be listed, and whether
+    ``stored`` holds them. Snapshots of one feed follow each other; features are reduced to the last of
+    each id before anything else, and only the narrow snapshot list is put in order."""
+    path = F.split("source_file", "/")
+    feed = F.array_join(F.slice(path, F.lit(1), F.greatest(F.size(path) - 4, F.lit(0))), "/")
+    # The feed's name travels with the snapshot's id.
+    named = snapshots.groupBy("snapshot_id").agg(F.min(feed).alias("feed"), F.min("fetched_at").alias("fetched_at"))
+    docs = parse_documents(distinct_snapshots(snapshots)).where("features is not null").select("snapshot_id")
+    order = Window.partitionBy("feed").orderBy("fetched_at", "snapshot_id")
+    polls = named.join(docs, "snapshot_id", "left_semi").withColumn("missing_since", F.lead("fetched_at").over(order))
+    flat = _flat(distinct_snapshots(snapshots)).where("event_id is not null")
+    last = F.struct(*ARRIVAL_ORDER, "event_time", "magnitude")
+    seen = join_checked(flat, polls.select("snapshot_id", "feed", "missing_since"), "snapshot_id").groupBy(
+        "feed", "event_id").agg(F.max(F.struct(last.alias("last"), "missing_since")).alias("_l"))
+    gone = seen.select("feed", "event_id", "_l.last.event_time", "_l.last.magnitude",
+                       F.col("_l.last.fetched_at").alias("last_seen_at"), "_l.missing_since").where(
+        F.col("event_time") >= F.col("missing_since") - F.expr(f"interval {LISTED_HOURS} hours"))
+    held = stored.select("event_id", F.lit(True).alias("stored")).distinct()
+    return gone.join(held, "event_id", "left").select(
+        "feed", "event_id", "event_time", "magnitude", "last_seen_at", "missing_since",
+        F.coalesce("stored", F.lit(False)).alias("stored"))
+
+
+def feed_retractions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events the feed withdrew, and whether the insert-only event table still holds them."""
+    configure(spark)
+    return retractions_of(read_snapshots(spark, tables_dir), read_events(spark, tables_dir))
+
+
 def publish_of(snapshots: DataFrame, already_published: DataFrame | None = None) -> DataFrame:
     """First-seen version of each feature id not yet published, numbered from
     1 in arrival order."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremor.operators.messages import (
@@ -19,7 +19,7 @@ from tremor.operators.messages import (
 from tremor.schemas import EVENT_FIELDS
 from tremor.session import configure, new_work_dir
 from tremor.sources.store import EventStore, write_quarantine
-from tremor.sources.tables import QUAKE_EVENTS, read_topic, table_path
+from tremor.sources.tables import QUAKE_EVENTS, read_events, read_topic, table_path
 
 QUARANTINE_COLUMNS = ["partition", "offset", "event_id", "reason", "value_text"]
 
@@ -103,6 +103,55 @@ def message_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions_of(_records(spark, tables_dir))
 
 
+def revised_events(events: DataFrame, records: DataFrame) -> DataFrame:
+    """The event table with the newest valid topic version of every event, and the events it lacked.
+
+    ``ingested_at`` stays as stored; added events get the time of this run."""
+    newest = F.struct(*RECORD_KEY, *[F.col(c) for c in EVENT_FIELDS])
+    last = decoded_records(records).where(is_valid()).groupBy("event_id").agg(F.max(newest).alias("_new"))
+    both = events.select("event_id", F.struct(*EVENT_FIELDS, "ingested_at").alias("_old")).join(last, "event_id", "full")
+    known = F.col("_new").isNotNull()
+    return both.select(
+        *[F.when(known, F.col("_new")[c]).otherwise(F.col("_old")[c]).alias(c) for c in EVENT_FIELDS],
+        F.when(F.col("_old").isNull(), F.current_timestamp()).otherwise(F.col("_old")["ingested_at"]).alias("ingested_at"),
+    ).withColumn("event_date", F.to_date("event_time"))
+
+
+def event_table_revise(spark: SparkSession, tables_dir: str, *, path: str | None = None) -> DataFrame:
+    """Write the revised event table, partitioned by event_date, to a new folder (by default
+    under the shared checkpoint folder) and return it as stored."""
+    path = path or new_work_dir(spark, "revised")
+    revised = revised_events(read_events(spark, tables_dir), _records(spark, tables_dir))
+    revised.write.mode("errorifexists").partitionBy("event_date").parquet(path)
+    return spark.read.schema(revised.schema).parquet(path).select(*revised.columns)
+
+
+def differences_of(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored events that differ from the first valid topic version of their id by more than
+    32-bit rounding, with the names of the differing fields."""
+    record = decode_messages(distinct_records(records, [*RECORD_KEY, "value", "timestamp"]), keep=[*RECORD_KEY, "timestamp"])
+    first = first_valid(record, ["timestamp"]).select("event_id", F.struct("*").alias("_sent"))
+
+    def value(side: str, name: str) -> Column:
+        field = F.col(side)[name]
+        return field.cast("float") if name in FLOAT32_FIELDS else field
+
+    fields = ["magnitude", "place", "event_time", *[c for c in EVENT_FIELDS[4:]]]
+    differing = F.filter(F.array(*[
+        F.when(~value("_stored", c).eqNullSafe(value("_sent", c)), F.lit(c)) for c in fields]), lambda c: c.isNotNull())
+    stored = events.select("event_id", F.struct(*EVENT_FIELDS).alias("_stored"), "ingested_at")
+    return stored.join(first, "event_id").select(
+        "event_id", differing.alias("differences"), F.col("_sent.partition").alias("partition"),
+        F.col("_sent.offset").alias("offset"), F.col("_sent.timestamp").alias("published_at"), "ingested_at",
+    ).where(F.size("differences") > 0)
+
+
+def stored_vs_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events whose values did not come from the topic: rows that entered the table by another path."""
+    records = _records(spark, tables_dir)
+    return differences_of(read_events(spark, tables_dir), records)
+
+
 def ingest_audit_of(records: DataFrame, store: EventStore) -> DataFrame:
     """Per partition: received, malformed, rejected, repeated, already stored, inserted."""
     decoded = decoded_records(records).select(
