@@ -193,3 +193,22 @@ def test_refresh_ticks_keep_earlier_results(spark, scratch):
     assert later.event_count == 0
     assert latest_results(spark, f"{scratch}/out", "kpis").first().event_count == 0
     assert spark.read.parquet(f"{scratch}/out/kpis").count() == 2
+
+
+def test_refresh_covers_every_render(spark, scratch):
+    from tests.test_replay_edges import EVENTS, HOURS, VIEWS, in_window
+    from tremor.schemas import VIEW_SCHEMA
+    events, store = frame(spark, EVENTS), EventStore(spark, f"{scratch}/store")
+    store.append(events)
+    spark.createDataFrame(VIEWS, VIEW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/views")
+    jobs.run_dashboard_refresh(spark, store.path, f"{scratch}/views", f"{scratch}/out", f"{scratch}/log",
+                               f"{scratch}/ckpt", trigger="availableNow").awaitTermination()
+    log = {r.view_id: r for r in spark.read.parquet(f"{scratch}/log").collect()}
+    assert {v: r.event_count for v, r in log.items()} == {v[0]: len(in_window(v[1], HOURS[v[3]])) for v in VIEWS}
+    assert all(r.recent_rows == r.event_count for r in log.values())
+
+
+def test_feed_stream_has_no_python_step(spark, scratch):
+    land_snapshot(f"{scratch}/landing", 1, SNAPS[0])
+    plan = jobs.first_seen_features(jobs.read_snapshot_stream(spark, f"{scratch}/landing"))._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan

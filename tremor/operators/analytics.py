@@ -125,12 +125,12 @@ def recent_events_sorted(recent: DataFrame, sort_by: str = "magnitude", ascendin
     return recent.select(F.row_number().over(order).cast("long").alias("sort_rank"), *recent.columns)
 
 
-def map_layer(window: DataFrame) -> DataFrame:
-    """Each window event with its band, RGBA colour, marker and glow radius."""
+def map_layer(window: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each window event with its band, RGBA colour, marker and glow radius, after the ``keep`` columns."""
     band = magnitude_band(F.col("magnitude"))
     radius = marker_radius(F.col("magnitude"))
     return window.select(
-        "event_id", "latitude", "longitude", "magnitude", "title",
+        *keep, "event_id", "latitude", "longitude", "magnitude", "title",
         band["band"].alias("band"),
         band["color_r"].alias("color_r"), band["color_g"].alias("color_g"),
         band["color_b"].alias("color_b"), band["color_a"].alias("color_a"),

@@ -31,7 +31,7 @@ from tremor.operators.analytics import (
 )
 from tremor.operators.joins import join_checked
 from tremor.operators.swarms import cell_partials, merge_partials
-from tremor.operators.window import newest_first_order
+from tremor.operators.window import newest_first_order, since
 
 
 
@@ -291,6 +291,11 @@ def window_histograms(events: DataFrame, views: DataFrame, nbins: int = HISTOGRA
 
 # ---------------------------------------------------------------- recent rows
 
+def shown_events(events: DataFrame, views: DataFrame) -> DataFrame:
+    """The events that at least one render's display window shows."""
+    return since(events, _earliest(with_display_bound(views)))
+
+
 def window_recent(events: DataFrame, views: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
     """Per view, the n newest events of its display window with their rank.
 

@@ -35,6 +35,8 @@ def read_messages(spark: SparkSession, source: dict, streaming: bool = False) ->
             reader = reader.option("maxOffsetsPerTrigger", str(source["max_offsets_per_trigger"]))
         return reader.load()
     reader = reader.schema(TOPIC_RECORD_SCHEMA)
+    if streaming:
+        reader = reader.option("maxFileAge", "36500d")  # records count however late their file lands
     if streaming and source.get("max_files_per_trigger"):
         reader = reader.option("maxFilesPerTrigger", str(source["max_files_per_trigger"]))
     return reader.format(fmt).load(source["path"])

@@ -8,7 +8,7 @@ partition, which a replayed batch (same rows) finds present and skips.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremor.config import INGEST_TRIGGER, REFRESH_TRIGGER, TIME_WINDOW_HOURS
 from tremor.functions.codec import encode_message_bytes
-from tremor.operators import analytics, swarms
+from tremor.operators import analytics, replay, swarms
 from tremor.operators.feed import (
-    ARRIVAL_ORDER, explode_features, flatten_features, is_complete, reject_reason,
+    ARRIVAL_ORDER, explode_features, explode_first_features, flatten_features, is_complete, reject_reason,
 )
 from tremor.operators.messages import (
     RECORD_KEY, decode_messages, first_valid, is_malformed, is_valid, rejection,
@@ -28,7 +28,10 @@ from tremor.schemas import EVENT_FIELDS, SNAPSHOT_SCHEMA, VIEW_SCHEMA
 from tremor.sources.jdbc import JdbcEventStore
 from tremor.sources.messages import read_messages
 from tremor.sources.store import EventStore, path_exists
-from tremor.streaming.state import dedup_stream, first_seen_stream
+from tremor.streaming.state import dedup_stream
+
+
+MAX_FILE_AGE = "36500d"  # files count however late they land
 
 
 def read_snapshot_stream(spark: SparkSession, landing: str, per_trigger: int = 1) -> DataFrame:
@@ -36,6 +39,7 @@ def read_snapshot_stream(spark: SparkSession, landing: str, per_trigger: int = 1
     arrival order, ``per_trigger`` files per micro-batch."""
     return (spark.readStream.schema(SNAPSHOT_SCHEMA)
             .option("maxFilesPerTrigger", str(per_trigger))
+            .option("maxFileAge", MAX_FILE_AGE)
             .parquet(landing))
 
 
@@ -63,14 +67,22 @@ def _start(spark: SparkSession, writer, trigger: str | None, state_partitions: i
 
 def first_seen_features(snapshots: DataFrame) -> DataFrame:
     """Stream of the first occurrence of each feature id, plus every feature
-    without an id (keyed by its own snapshot and position)."""
-    flat = flatten_features(explode_features(snapshots.select("snapshot_id", "fetched_at", "body")),
+    without an id (keyed by its own snapshot and position).
+
+    A micro-batch holds one snapshot, whose own repeats go first; so whichever row of an id
+    Spark's deduplication meets first is the earliest."""
+    flat = flatten_features(explode_first_features(snapshots.select("snapshot_id", "fetched_at", "body")),
                             keep=ARRIVAL_ORDER + ["feature_json"])
     keyed = flat.withColumn("_key", F.coalesce(
         F.col("event_id"),
         F.concat(F.lit("\u0000"), F.col("snapshot_id").cast("string"), F.lit(":"),
                  F.col("position").cast("string"))))
-    return first_seen_stream(keyed, "_key", ARRIVAL_ORDER).drop("_key")
+    return keyed.dropDuplicates(["_key"]).drop("_key")
+
+
+def _one_snapshot(first: int | None, last: int | None) -> None:
+    if first != last:
+        raise ValueError(f"snapshots {first} and {last} landed in one file; each needs its own, or versions could mix")
 
 
 def store_batch(store, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -101,8 +113,10 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
         batch = batch.persist()
         try:
             # One pass for both counts; an empty side writes nothing.
-            n_rejected, n_valid = batch.agg(
-                F.count_if(reject_reason().isNotNull()), F.count_if(is_complete())).first()
+            n_rejected, n_valid, *snapshots = batch.agg(
+                F.count_if(reject_reason().isNotNull()), F.count_if(is_complete()),
+                F.min("snapshot_id"), F.max("snapshot_id")).first()
+            _one_snapshot(*snapshots)
             if n_rejected:
                 rejected = batch.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull()).select(
                     "snapshot_id", "position", "event_id", "reason", "feature_json")
@@ -135,7 +149,9 @@ def run_feed_publish(spark: SparkSession, landing: str, target: str, checkpoint:
         try:
             messages = batch.where(F.col("event_id").isNotNull()).select(
                 F.lit(None).cast("binary").alias("key"), encode_message_bytes().alias("value"))
-            if not messages.isEmpty():
+            n, *snapshots = batch.agg(F.count("event_id"), F.min("snapshot_id"), F.max("snapshot_id")).first()
+            _one_snapshot(*snapshots)
+            if n:
                 _write_batch_once(messages, target, batch_id)
         finally:
             batch.unpersist()
@@ -155,7 +171,7 @@ def run_feed_dedup_horizon(spark: SparkSession, landing: str, target: str, check
                                              .select("snapshot_id", "fetched_at", "body")),
                             keep=["snapshot_id", "fetched_at", "position"])
     deduped = dedup_stream(flat.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull()),
-                           ARRIVAL_ORDER, horizon, time_column="fetched_at")
+                           horizon, time_column="fetched_at")
     writer = (deduped.writeStream.format("parquet").option("path", target)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(spark, writer, trigger, state_partitions)
@@ -270,6 +286,37 @@ def _refresh_log(spark: SparkSession, view: dict, target: dict) -> DataFrame:
     )
 
 
+def refresh_renders(events: DataFrame, views: DataFrame, out: str, tick: int) -> DataFrame:
+    """Recompute the panels of all renders in ``views``, each with its own clock and settings, into a new
+    ``tick=<n>`` folder of each result table; rows carry their ``view_id``. The map table holds each event that
+    any render shows once, with its time, since its attributes don't depend on the render. Returns a log row for each render."""
+    spark = events.sparkSession
+    target = {name: f"{out}/{name}/tick={tick}" for name in RESULT_TABLES}
+
+    def kpis() -> DataFrame:
+        counts = spark.read.parquet(target["swarms"]).groupBy("view_id").agg(F.count(F.lit(1)).alias("active_swarms"))
+        return replay.window_kpis(events, views).join(counts, "view_id", "left").fillna(0, ["active_swarms"])
+
+    panels = {
+        "swarms": lambda: replay.window_swarms(events, views),
+        "kpis": kpis,
+        "histogram": lambda: replay.window_histograms(events, views),
+        "recent": lambda: replay.window_recent(events, views),
+        "map": lambda: analytics.map_layer(replay.shown_events(events, views), keep=("event_time",)),
+    }
+    for name, panel in panels.items():
+        if not path_exists(spark, f"{target[name]}/_SUCCESS"):  # a replayed tick keeps what it has
+            _write_table_once(panel(), target[name])
+
+    def rows(name: str, count: str) -> DataFrame:
+        return spark.read.parquet(target[name]).groupBy("view_id").agg(F.count(F.lit(1)).alias(count))
+
+    return (views.select("view_id", F.col("viewed_at").alias("as_of"))
+            .join(spark.read.parquet(target["kpis"]).select("view_id", "event_count", "active_swarms"), "view_id")
+            .join(rows("histogram", "histogram_bins"), "view_id", "left").join(rows("recent", "recent_rows"), "view_id", "left")
+            .fillna(0, ["histogram_bins", "recent_rows"]))
+
+
 def latest_results(spark: SparkSession, out: str, table: str) -> DataFrame:
     """The newest tick of one result table (swarms, kpis, histogram, recent or
     map) written by the refresh jobs. Ticks are found from the KPI table,
@@ -280,23 +327,21 @@ def latest_results(spark: SparkSession, out: str, table: str) -> DataFrame:
 
 def run_dashboard_refresh(spark: SparkSession, events_path: str, views_landing: str, out: str,
                           log_path: str, checkpoint: str, trigger: str | None = REFRESH_TRIGGER) -> StreamingQuery:
-    """Refresh the dashboard's result tables on every tick of a stream of
-    renders: each micro-batch takes its latest render (one row to the driver)
-    and recomputes window, swarms, KPIs, histogram, recent rows and map layer
-    with that render's settings, into a new folder for each tick."""
+    """Refresh the dashboard's result tables on every tick of a stream of renders: each
+    micro-batch takes the renders that landed and recomputes the panels of all of them together,
+    with their own clocks and settings, into a new folder for each tick."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.withColumn("_viewed_us", F.unix_micros("viewed_at")).orderBy(F.col("viewed_at").desc(), F.col("view_id").desc()).limit(1).collect()
-        if not latest:
-            return
-        events = EventStore(spark, events_path).scan()
-        view = latest[0].asDict()
-        # From microseconds, so that the time zone of this process doesn't matter.
-        view["viewed_at"] = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=view.pop("_viewed_us"))
-        log = refresh_dashboard(events, view, out, tick=batch_id)
-        _write_batch_once(log, log_path, batch_id)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                log = refresh_renders(EventStore(spark, events_path).scan(), batch, out, tick=batch_id)
+                _write_batch_once(log, log_path, batch_id)
+        finally:
+            batch.unpersist()
 
-    views = spark.readStream.schema(VIEW_SCHEMA).option("maxFilesPerTrigger", "1").parquet(views_landing)
+    views = spark.readStream.schema(VIEW_SCHEMA).option("maxFilesPerTrigger", "1").option("maxFileAge", MAX_FILE_AGE).parquet(
+        views_landing)
     writer = views.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 

@@ -1,61 +1,11 @@
-"""First-seen state: emit each key once, keeping its earliest row.
-
-Spark's streaming ``dropDuplicates`` keeps some row of a key within a
-micro-batch, not necessarily the earliest. This operator groups each batch by
-key with ``applyInPandasWithState``: a key with no state emits its earliest
-row in the given order and records that it was seen; a key with state emits
-nothing. The state lives in the query checkpoint, so it survives a stop and
-restart, and a replayed batch sees the state as of its start.
-"""
+"""Deduplication of a stream with bounded state."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def first_seen_stream(events: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Keep the first row (by ``order``) of every ``key`` across the stream."""
-    # As text, since pandas can't hold times after 2262; sorted as text they keep their order.
-    times = [f.name for f in events.schema if isinstance(f.dataType, T.TimestampType)]
-    events = events.withColumns({c: F.col(c).cast("string") for c in times})
-    schema = events.schema
-
-    def emit_first(keys: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        frames = [f for f in batches if len(f)]
-        if not frames:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(order, kind="stable")
-        state.update((True,))
-        yield rows.head(1)
-
-    first = events.groupBy(key).applyInPandasWithState(
-        emit_first, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return first.withColumns({c: F.col(c).cast("timestamp") for c in times})
-
 
-def dedup_stream(events: DataFrame, order: list[str], horizon: str | None = None,
-                 key: str = "event_id", time_column: str = "event_time") -> DataFrame:
-    """Emit each key once across the stream.
 
-    Without a horizon the state keeps every key forever and the earliest row
-    (by ``order``) wins, also after a restart. With a horizon (e.g.
-    ``"2 days"``) the state of a key expires once the ``time_column``
-    watermark has passed it by that much; rows later than the watermark are
-    dropped, which bounds the state.
-    """
-    if horizon is None:
-        return first_seen_stream(events, key, order)
-    return (events.withWatermark(time_column, horizon)
-            .dropDuplicatesWithinWatermark([key]))
+def dedup_stream(events: DataFrame, horizon: str, key: str = "event_id", time_column: str = "event_time") -> DataFrame:
+    """Emit each key once until the ``time_column`` watermark has passed it by ``horizon`` (e.g.
+    ``"2 days"``), when its state expires. Rows later than the watermark are dropped."""
+    return events.withWatermark(time_column, horizon).dropDuplicatesWithinWatermark([key])
