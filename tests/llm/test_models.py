@@ -52,6 +52,19 @@ def test_quality_is_learned(labelled):
     assert scores.count() == labelled.count() and accuracy(scores, labelled, "good") > 0.95
 
 
+def test_quality_of_words_that_only_unlabelled_texts_have(spark):
+    """Made-up texts: "fin" and "gut" are used like the words of good texts, but no labelled text has them."""
+    rng, rows = random.Random(7), []
+    for i in range(600):
+        good, known = i % 2, i < 200
+        words = [["bad", "poor", "worn"], ["nice", "fair", "neat"]][good] + ([] if known else [["ugh", "meh"], ["fin", "gut"]][good])
+        rows.append((i, " ".join(rng.choice(words) for _ in range(30)), good if known else None))
+    rows += [(1000 + i, word, None) for i, word in enumerate(["ugh", "meh", "fin", "gut"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, docs.select("doc_id", "label"), F.lit(False)).collect()}
+    assert max(scores[1000], scores[1001]) < 0.5 < min(scores[1002], scores[1003])
+
+
 def test_rates_meet_the_targets(labelled):
     domains = labelled.select("doc_id", F.when(F.col("good") == 1, "good").when(F.col("good") == 0, "poor").alias("domain"))
     rates = mixing.mix(labelled, domains, {"good": 3, "poor": 1}).cache()

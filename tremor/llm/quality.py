@@ -1,8 +1,8 @@
 """A quality classifier: random-indexing word vectors and a small neural network.
 
 Every word slot has a fixed random index vector of a few +1 and -1. A word's vector
-is the sum of the index vectors of its neighbours in the labelled texts, so words
-used alike are alike. A document is the mean of its words' vectors and index
+is the sum of the index vectors of its neighbours in all texts, so words used alike
+are alike, whether or not labelled texts have them. A document is the mean of its words' vectors and index
 vectors. A network of two layers scores it, and a temperature fitted on documents
 set aside turns the scores into probabilities.
 """
@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremor.llm.text import stored
 from tremor.llm.word_slots import SLOTS, WordSlots
 from tremor.operators.joins import join_checked
 
@@ -28,16 +29,27 @@ SAMPLE = 20_000  # labelled documents, at most, that the network is fitted on
 def index_vectors(seed: int = 3) -> np.ndarray:
     """A random vector for each slot: an eighth of its entries are +1 or -1."""
     rng = np.random.default_rng(seed)
-    return (rng.integers(0, 2, (SLOTS, DIMENSIONS)) * 2 - 1) * (rng.random((SLOTS, DIMENSIONS)) < 1 / 8).astype(np.float32)
+    signs, used = rng.integers(0, 2, (SLOTS, DIMENSIONS)) * 2 - 1, rng.random((SLOTS, DIMENSIONS)) < 1 / 8
+    return (signs * used).astype(np.float32)
+
+
+def _find_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts as the slots of their words, two bytes each: found once, read for the word vectors and for the scores."""
+    slots = WordSlots()
+    for batch in batches:
+        yield batch[["doc_id", "held_out"]].assign(slots=[slots.of(t).astype(np.uint16).tobytes() for t in batch["text"]])
+
+
+def _slots(stored_slots: bytes) -> np.ndarray:
+    return np.frombuffer(stored_slots, np.uint16).astype(np.int64)
 
 
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A partition's sums of neighbours' index vectors, a row for each slot met."""
-    index, slots = index_vectors(), WordSlots()
+    index = index_vectors()
     total, count = np.zeros((SLOTS, DIMENSIONS), np.float32), np.zeros(SLOTS, np.int64)
     for batch in batches:
-        for text in batch["text"]:
-            found = slots.of(text)
+        for found in map(_slots, batch["slots"]):
             around = np.zeros((len(found), DIMENSIONS), np.float32)
             vectors = index[found]
             for k in range(1, NEIGHBOURS + 1):
@@ -53,10 +65,10 @@ def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def word_vectors(texts: DataFrame) -> np.ndarray:
-    """Unit vectors of all slots, learned from ``texts`` and followed by their index vectors."""
+    """Unit vectors of all slots, learned from the ``slots`` of ``texts`` and followed by their index vectors."""
     columns = [f"v{i}" for i in range(DIMENSIONS)]
     schema = "slot long, n long, " + ", ".join(f"{c} float" for c in columns)
-    summed = (texts.select("text").mapInPandas(_contexts, schema).groupBy("slot")
+    summed = (texts.select("slots").mapInPandas(_contexts, schema).groupBy("slot")
               .agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
     vectors = np.zeros((SLOTS, DIMENSIONS), np.float32)
     vectors[summed["slot"]] = summed[columns]
@@ -66,14 +78,11 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
     return np.concatenate([vectors, index_vectors()], 1)
 
 
-def pooled(text: str | None, slots: WordSlots, vectors: np.ndarray) -> np.ndarray:
-    """The mean vector of a text's words; zero for a text without words."""
-    found = slots.of(text)
+def pooled(found: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The mean vector of the slots ``found`` in a text; zero for a text without words."""
     if not len(found):
         return np.zeros(vectors.shape[1], np.float32)
-    counts = np.bincount(found, minlength=SLOTS)
-    met = np.flatnonzero(counts)
-    return (counts[met] @ vectors[met] / len(found)).astype(np.float32)
+    return vectors[found].mean(0)
 
 
 class Network:
@@ -116,19 +125,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
                   sample: int = SAMPLE) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (the probability of label 1) and ``predicted`` (``score >= threshold``).
 
-    ``labels`` has ``doc_id`` and ``label`` (0 or 1; null rows are ignored). Only documents that aren't
-    ``held_out`` teach the model: all of them the word vectors, and up to ``sample`` of
-    them, in the order of a hash, the network. Without any label every score is 0.5.
+    ``labels`` has ``doc_id`` and ``label`` (0 or 1; null rows are ignored). The word vectors need no
+    labels and are learned from all documents. Labels of documents that aren't ``held_out`` teach the
+    network, up to ``sample`` of them in the order of a hash. Without any label every score is 0.5.
     """
-    docs = docs.select("doc_id", "text", held_out.alias("held_out"))
+    docs = stored(docs.select("doc_id", "text", held_out.alias("held_out")).mapInPandas(
+        _find_slots, "doc_id long, held_out boolean, slots binary"), "word-slots")
     known = labels.where("label is not null and doc_id is not null").dropDuplicates(["doc_id"])
-    labelled = join_checked(docs.where("not held_out"), known, "doc_id").select("doc_id", "text", "label")
-    vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(labelled))
+    labelled = join_checked(docs.where("not held_out"), known, "doc_id").select("doc_id", "slots", "label")
+    vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs))
 
     def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots = WordSlots()
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "vector": [pooled(t, slots, vectors.value) for t in batch["text"]]})
+            yield pd.DataFrame({"label": batch["label"], "vector": [pooled(_slots(s), vectors.value) for s in batch["slots"]]})
 
     # At most ``sample`` ids.
     chosen = known.join(docs.where("not held_out").select("doc_id"), "doc_id").orderBy(F.xxhash64("doc_id")).limit(sample)
@@ -138,9 +147,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
         Network(np.stack(rows["vector"]), rows["label"].to_numpy(np.float64)) if len(rows) else None)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots = WordSlots()
         for batch in batches:
-            inputs = np.stack([pooled(t, slots, vectors.value) for t in batch["text"]]) if len(batch) else None
+            inputs = np.stack([pooled(_slots(s), vectors.value) for s in batch["slots"]]) if len(batch) else None
             scores = network.value.probabilities(inputs) if network.value and len(batch) else 0.5
             yield batch[["doc_id", "held_out"]].assign(score=scores)
 

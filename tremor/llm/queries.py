@@ -75,7 +75,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How likely every document is of good quality, learned without a fifth of the documents."""
+    """How likely every document is of good quality, learned without the labels of a fifth of the documents."""
     docs = read_corpus(spark, tables_dir, "documents")
     return quality.score_quality(docs, _labels(spark, tables_dir, "quality"), hmm.is_held_out(F.col("doc_id"), 5, 0))
 
