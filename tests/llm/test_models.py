@@ -8,7 +8,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tremor.llm import bpe, hmm, mixing, quality, toxicity, url_filter
+from tests.conftest import data_root
+from tremor.llm import bpe, hmm, mixing, quality, queries, toxicity, url_filter
 
 WORDS = "sun rain cloud wind river stone field house road tree".split()
 
@@ -74,6 +75,14 @@ def test_rates_meet_the_targets(labelled):
     assert mixing.resample(labelled, domains, {"good": 3, "poor": 1}).columns == labelled.columns
 
 
+def test_clean_documents_of_every_language_stay_in_the_mix(spark):
+    tables = os.path.join(data_root(), "sf0.1")
+    clean = spark.read.parquet(f"{tables}/labels.parquet").where("toxic = 0 and quality = 1").select("doc_id")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang").join(clean, "doc_id")
+    lowest = queries.mixing_rates(spark, tables).join(docs, "doc_id").groupBy("lang").agg(F.min("rate").alias("rate")).collect()
+    assert len(lowest) == 4 and min(r.rate for r in lowest) > 0
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(0)
     draw = lambda *n: rng.dirichlet(np.ones(n[-1]), n[:-1])

@@ -11,6 +11,7 @@ domain travels.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,48 +20,78 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremor.llm.text import stored
-from tremor.llm.word_slots import SLOTS, WordSlots
+from tremor.llm.word_slots import REMEMBERED, WordSlots
 from tremor.operators.joins import join_checked
 
+WORDS = 1 << 17  # numbers for words, which bound the classifier's size
+EVIDENCE = 4.0  # standard errors by which a telling word differs between domains
 STEPS = 100
 TOLERANCE = 1e-6  # largest residual, as a share of all tokens, at which fitting ends
 
 
+class WholeWords(WordSlots):
+    """Numbers below ``WORDS`` for whole words: an ending doesn't tell an insult from other words."""
+
+    def __missing__(self, unit: str) -> int:
+        case = "A" if len(unit) > 1 and unit.isupper() else "a"
+        number = zlib.crc32((case + unit.lower()).encode()) % WORDS
+        if len(self) < REMEMBERED:
+            self[unit] = number
+        return number
+
+
+def telling_words(counts: np.ndarray) -> np.ndarray:
+    """Which rows of ``counts`` (words by domains) differ from the domains' shares of all words, by a likelihood-ratio test."""
+    of_word, shares = counts.sum(1, keepdims=True), counts.sum(0) / max(counts.sum(), 1)
+
+    def surprise(n: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return 2 * n * np.log(np.maximum(n, 1e-9) / np.maximum(expected, 1e-9))
+
+    ratio = surprise(counts, of_word * shares) + surprise(of_word - counts, of_word * (1 - shares))
+    return (ratio >= EVIDENCE ** 2).any(1)
+
+
 def train_classifier(labelled: DataFrame, domains: list[str]) -> np.ndarray:
-    """Log-probabilities of the word slots in each domain (``text``, ``domain``), with the log prior as the last row."""
+    """Log-probabilities of the words in each domain (``text``, ``domain``), with the log prior as the last row.
+
+    Words that tell nothing about the domain count as one and the same word. Otherwise the chance
+    differences of thousands of them would outweigh the few that matter.
+    """
     number = {d: i for i, d in enumerate(domains)}
     columns = [f"d{i}" for i in range(len(domains))]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots, total = WordSlots(), np.zeros((SLOTS + 1, len(domains)))
+        words, total = WholeWords(), np.zeros((WORDS + 1, len(domains)))
         for batch in batches:
             for text, domain in zip(batch["text"], batch["domain"], strict=True):
-                total[:-1, number[domain]] += np.bincount(slots.of(text), minlength=SLOTS)
+                total[np.unique(words.of(text)), number[domain]] += 1
                 total[-1, number[domain]] += 1
         met = np.flatnonzero(total.sum(1))
-        yield pd.DataFrame({"slot": met, **{c: total[met, i] for i, c in enumerate(columns)}})
+        yield pd.DataFrame({"word": met, **{c: total[met, i] for i, c in enumerate(columns)}})
 
-    summed = (labelled.select("text", "domain").mapInPandas(count, "slot long, " + ", ".join(f"{c} double" for c in columns))
-              .groupBy("slot").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
-    counts = np.ones((SLOTS + 1, len(domains)))
-    counts[summed["slot"]] += summed[columns]
-    counts[:-1] /= counts[:-1].sum(0)
-    counts[-1] /= counts[-1].sum()
-    return np.log(counts)
+    summed = (labelled.select("text", "domain").mapInPandas(count, "word long, " + ", ".join(f"{c} double" for c in columns))
+              .groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
+    counts = np.zeros((WORDS + 1, len(domains)))
+    counts[summed["word"]] = summed[columns]
+    words, texts = counts[:-1], counts[-1]
+    telling = telling_words(words)
+    shares = np.where(telling[:, None], words + 0.1, words[~telling].sum(0) + 1)
+    shares /= words.sum(0) + 0.1 * telling.sum() + 1
+    return np.log(np.concatenate([shares, [(texts + 1) / (texts + 1).sum()]]))
 
 
 def posteriors(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``posteriors`` of every document. Words of a text depend on each other, so n of
-    them count as the square root of n; a text without words gets the priors."""
+    """``doc_id``, ``n_tokens`` and ``posteriors`` of every document. A word counts once a text, so that a text
+    that repeats it doesn't seem surer; a text without words gets the priors."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots, (words, prior) = WordSlots(), (shared.value[:-1], shared.value[-1])
+        numbers, (words, prior) = WholeWords(), (shared.value[:-1], shared.value[-1])
         for batch in batches:
             sizes, rows = [], []
             for text in batch["text"]:
-                found = slots.of(text)
-                logs = prior + (words[found].sum(0) / np.sqrt(len(found)) if len(found) else 0)
+                found = numbers.of(text)
+                logs = prior + words[np.unique(found)].sum(0)
                 share = np.exp(logs - logs.max())
                 sizes.append(len(found))
                 rows.append(share / share.sum())
