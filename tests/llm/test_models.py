@@ -75,6 +75,20 @@ def test_rates_meet_the_targets(labelled):
     assert mixing.resample(labelled, domains, {"good": 3, "poor": 1}).columns == labelled.columns
 
 
+def test_rates_meet_extreme_targets_or_fail(spark):
+    rng = np.random.default_rng(3)
+    shares = rng.dirichlet([2, 0.5, 0.2], 500)
+    members = spark.createDataFrame([(int(n), p.tolist()) for n, p in zip(rng.integers(1, 900, 500), shares, strict=True)],
+                                    "n_tokens long, posteriors array<double>").cache()
+    targets = np.array([0.9495, 0.05, 0.0005])
+    rated = members.withColumn("rate", mixing.fit_rates(members, targets))
+    found = rated.agg(*[F.sum(F.col("n_tokens") * F.col("rate") * F.get("posteriors", F.lit(i))) / F.sum("n_tokens") for i in range(3)])
+    assert list(found.first()) == pytest.approx(targets, abs=2e-6) and rated.where("rate < 0").count() == 0
+    alike = members.withColumn("posteriors", F.array(F.lit(0.8), F.lit(0.1), F.lit(0.1)))
+    with pytest.raises(ValueError, match="no rates"):
+        mixing.fit_rates(alike, targets)
+
+
 def test_clean_documents_of_every_language_stay_in_the_mix(spark):
     tables = os.path.join(data_root(), "sf0.1")
     clean = spark.read.parquet(f"{tables}/labels.parquet").where("toxic = 0 and quality = 1").select("doc_id")

@@ -2,11 +2,9 @@
 
 A document belongs to every domain to some degree: a classifier trained on a table
 of labelled documents predicts its domain posteriors. Each document then gets a
-rate, the number of times it should occur. Starting at 1, the rates are fitted by
-projected-gradient least squares until the expected tokens of all domains match
-their targets. The gradient of a document is a product of its posteriors with the
-domains' residuals, so a step is one aggregation, and only a number for each
-domain travels.
+rate, the number of times it should occur: the rates nearest to 1 at which the
+expected tokens of all domains match their targets. They are fitted by Newton steps.
+A step is an aggregation or a few, and only some numbers for each pair of domains travel.
 """
 
 from __future__ import annotations
@@ -25,8 +23,9 @@ from tremor.operators.joins import join_checked
 
 WORDS = 1 << 17  # numbers for words, which bound the classifier's size
 EVIDENCE = 4.0  # standard errors by which a telling word differs between domains
-STEPS = 100
+STEPS = 100  # far more than targets that can be met take
 TOLERANCE = 1e-6  # largest residual, as a share of all tokens, at which fitting ends
+UNREACHABLE = 1e8  # weights grow without bound if no rates meet the targets
 
 
 class WholeWords(WordSlots):
@@ -103,26 +102,44 @@ def posteriors(docs: DataFrame, model: np.ndarray) -> DataFrame:
 def fit_rates(members: DataFrame, targets: np.ndarray) -> Column:
     """The rate of each row of ``members`` (``n_tokens``, ``posteriors``) as an expression.
 
-    Minimises the distance between the domains' expected tokens and ``targets`` (shares
-    of all tokens) over rates that aren't negative, nearest to 1. Distances are
-    measured by the domains' Gram matrix, for which a full gradient step is safe.
+    Of all rates that aren't negative and give the domains their ``targets`` (shares of all
+    tokens), those nearest to 1. Such a rate is 1 plus a weighted sum of the posteriors, or 0 if that is
+    negative. Newton steps find the weights. Raises a ValueError if no rates meet the targets.
     """
     domains = range(len(targets))
     share = [F.get("posteriors", F.lit(i)) for i in domains]
-    gram = members.agg(*[F.coalesce(F.sum(F.col("n_tokens") * share[i] * share[j]), F.lit(0.0)) for i in domains for j in domains],
-                       F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
-    total, rate = float(gram[-1]), F.lit(1.0)
+
+    def rate(weights: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), F.lit(1.0) + sum(share[i] * float(weights[i]) for i in domains))
+
+    total = float(members.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0])
     if not total:
-        return rate
-    inverse = np.linalg.pinv(np.array(gram[:-1], float).reshape(len(targets), -1), rcond=1e-9)
+        return F.lit(1.0)
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The convex function that the weights minimise, the domains' shares and their slopes."""
+        n, r = F.col("n_tokens") / total, rate(weights)
+        used = F.when(r > 0, n).otherwise(0.0)
+        sums = members.agg(F.sum(n * r * r), *[F.sum(n * r * share[i]) for i in domains],
+                           *[F.sum(used * share[i] * share[j]) for i in domains for j in domains]).first()
+        found = np.array(sums[1:], float)
+        return sums[0] / 2 - weights @ targets, found[:len(targets)], found[len(targets):].reshape(len(targets), -1)
+
+    weights = np.zeros(len(targets))
+    value, shares, slopes = measure(weights)
     for _ in range(STEPS):
-        sums = members.agg(*[F.sum(F.col("n_tokens") * rate * share[i]) for i in domains]).first()
-        missing = targets * total - np.array(sums, float)
-        if np.abs(missing).max() <= TOLERANCE * total:
+        missing = targets - shares
+        if np.abs(missing).max() <= TOLERANCE:
+            return rate(weights)
+        step = np.linalg.solve(slopes + 1e-9 * np.eye(len(targets)), missing)
+        after = measure(weights + step)
+        while after[0] > value - 1e-4 * (missing @ step) + 1e-12 and np.abs(step).max() > 1e-9:
+            step = step / 4
+            after = measure(weights + step)
+        weights, (value, shares, slopes) = weights + step, after
+        if np.abs(weights).max() > UNREACHABLE:
             break
-        step = inverse @ missing
-        rate = F.greatest(F.lit(0.0), rate + sum(share[i] * float(step[i]) for i in domains))
-    return rate
+    raise ValueError(f"no rates give the domains the shares {targets.tolist()}; the closest found are {shares.tolist()}")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
