@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.llm import bpe, exact_dedup, fingerprints, hmm, mixing, near_dedup, quality, repeats, toxicity, url_filter
+from tremor.llm import (
+    bpe, exact_dedup, fingerprints, hmm, importance, mixing, near_dedup, quality, repeats, toxicity, url_filter, warc,
+)
 from tremor.llm.text import read_corpus
+from tremor.session import new_work_dir
 
 
 # Networks to keep out, with the sections of them that are wanted all the same.
@@ -93,3 +96,16 @@ def labelled_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often every document should occur for the domains to get their target shares."""
     return mixing.mix(read_corpus(spark, tables_dir, "documents"), labelled_domains(spark, tables_dir), DOMAIN_TARGETS)
+
+
+def benchmark_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark texts, with their ranks."""
+    docs, target = read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark")
+    return importance.rank_documents(docs, target, max_words=1, buckets=10_000, percent=10, min_words=20, seed=2024).drop("key")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives, and what is read back from those."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(read_corpus(spark, tables_dir, "pages"), path, min_bytes=1000)
+    return warc.archived_pages(warc.read_archives(spark, path)).drop("html")
