@@ -18,6 +18,7 @@ from tremor.config import REPORT_AS_OF, SWARM_MIN_EVENTS, SWARM_RADIUS_KM, SWARM
 from tremor.functions.geo import cell_centre, cell_index, grid_size
 from tremor.functions.measures import duration_minutes, magnitude_micros, max_tenths, mean_tenths
 from tremor.functions.time import MICROS_PER_HOUR, hour_bucket, lookback_start
+from tremor.operators.graph import components
 from tremor.operators.joins import join_checked
 from tremor.operators.sequence import with_sequence
 from tremor.operators.window import since
@@ -149,3 +150,42 @@ def swarm_timeline(events: DataFrame, window_hours: float = 24, min_events: int
         F.timestamp_micros(F.col("hour") * F.lit(MICROS_PER_HOUR)).alias("hour_start"),
         F.col("event_count").cast("long"), "max_magnitude",
     )
+
+
+def strongest_first() -> Column:
+    """A key whose minimum is the event of greatest magnitude: on a tie the earliest, then the one with the smallest id."""
+    return F.struct((F.lit(0.0) - F.col("magnitude")).alias("weakness"), "event_time", "event_id", "magnitude", "latitude", "longitude")
+
+
+def swarm_catalogue(events: DataFrame, min_events: int = SWARM_MIN_EVENTS, radius_km: float = SWARM_RADIUS_KM) -> DataFrame:
+    """Every swarm in the history of ``events``, whole, where the grid and the clock would split it.
+
+    A cell that holds at least ``min_events`` in a clock hour is dense then. Dense cells next to
+    each other, in the same hour or successive ones, belong together, and so does all that such
+    links connect. Cells on either side of 180 degrees are not neighbours.
+
+    Events are reduced to one row for each cell and hour before any of that, and a dense cell-hour
+    looks for neighbours by their keys, so no two events are ever compared.
+    """
+    grid = grid_size(radius_km)
+    node = F.struct(hour_bucket(F.col("event_time")).alias("hour"), cell_index(F.col("latitude"), grid).alias("lat_index"),
+                    cell_index(F.col("longitude"), grid).alias("lon_index"))
+    dense = events.groupBy(node.alias("node")).agg(
+        F.count(F.lit(1)).alias("event_count"), F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"), F.min(strongest_first()).alias("main"),
+    ).where(F.col("event_count") >= min_events).checkpoint()
+    # Each pair of neighbours is found from its earlier side.
+    later = [(h, y, x) for h in (0, 1) for y in (-1, 0, 1) for x in (-1, 0, 1) if (h, y, x) > (0, 0, 0)]
+    around = F.explode(F.array(*[F.struct(
+        (F.col("node.hour") + h).alias("hour"), (F.col("node.lat_index") + y).alias("lat_index"),
+        (F.col("node.lon_index") + x).alias("lon_index")) for h, y, x in later]))
+    edges = dense.select(F.col("node").alias("a"), around.alias("b")).join(dense.select(F.col("node").alias("b")), "b")
+    found = dense.join(components(edges.select("a", "b")), "node", "left").groupBy(
+        F.coalesce("root", "node").alias("swarm")).agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.count_distinct("node.lat_index", "node.lon_index").alias("cell_count"),
+        F.sum("event_count").alias("event_count"), F.min("main").alias("main"))
+    return found.select(
+        F.col("main.event_id").alias("main_event_id"), "started_at", "ended_at", "cell_count", "event_count",
+        F.col("main.magnitude").alias("max_magnitude"), F.col("main.latitude").alias("latitude"),
+        F.col("main.longitude").alias("longitude"))

@@ -99,3 +99,9 @@ def swarm_timeline(spark: SparkSession, tables_dir: str, *, window_hours: float
                    as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Hourly event counts and strongest magnitude of each swarm cell of the panel."""
     return swarms.swarm_timeline(_events(spark, tables_dir), window_hours, min_events, radius_km, as_of)
+
+
+def swarm_catalogue(spark: SparkSession, tables_dir: str, *, min_events: int = SWARM_MIN_EVENTS,
+                    radius_km: float = SWARM_RADIUS_KM) -> DataFrame:
+    """Every swarm of the whole event table, over neighbouring cells and successive hours."""
+    return swarms.swarm_catalogue(_events(spark, tables_dir), min_events, radius_km)
