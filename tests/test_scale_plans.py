@@ -25,7 +25,8 @@ def test_message_value_is_parsed_once_under_filters(spark, sf001):
 def test_feed_document_is_parsed_once(spark, sf001):
     feats = explode_features(read_snapshots(spark, sf001)).where(F.col("position") > 0)
     p = plan(feats)
-    assert p.count("from_json(") == 1 and "size(" not in p.split("Generate")[-1]
+    # The validity check takes a size within the parse; no filter may take that of the features.
+    assert p.count("from_json(") == 1 and "size(features" not in p and "size(from_json" not in p
 
 
 def test_feature_is_parsed_once(spark, sf001):

@@ -10,18 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tremor.functions.codec import is_json, parse_json
 from tremor.functions.feature import split_coordinates, tsunami_flag
 from tremor.functions.time import epoch_ms_to_time
 from tremor.operators.copies import drop_copies
-from tremor.schemas import FEATURE_SCHEMA, REQUIRED_FIELDS, STRICT_JSON
-
-_CORRUPT = "_unparsed_body"
-_DOC_SCHEMA = T.StructType([
-    T.StructField("features", T.ArrayType(T.StringType())),
-    T.StructField(_CORRUPT, T.StringType()),
-])
+from tremor.schemas import FEATURE_SCHEMA, FEED_DOCUMENT_SCHEMA, REQUIRED_FIELDS, STRICT_JSON
 
 ARRIVAL_ORDER = ["fetched_at", "snapshot_id", "position"]
 
@@ -33,17 +27,17 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def parse_documents(snapshots: DataFrame) -> DataFrame:
-    """Adds ``parsed`` (the body is valid JSON) and ``features`` (array of raw
-    element texts, null when absent or unparsed).
+    """Adds ``parsed`` (the body is valid JSON) and ``features`` (each element's
+    JSON text; null without such an array or when the body isn't valid).
 
     The body is parsed once, by a generator (``inline`` of a one-element
     array), so later filters and projections cannot copy the parse.
     """
-    doc = F.from_json(F.col("body"), _DOC_SCHEMA, {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT})
     keep = [c for c in snapshots.columns if c != "body"]
-    parsed = snapshots.select(*keep, F.col("body").isNotNull().alias("_has_body"), F.inline(F.array(doc)))
-    ok = F.col("_has_body") & F.col(_CORRUPT).isNull()
-    return parsed.select(*keep, ok.alias("parsed"), F.when(ok, F.col("features")).alias("features"))
+    docs = snapshots.select(*keep, "body", F.inline(parse_json(F.col("body"), FEED_DOCUMENT_SCHEMA)))
+    # A number or a list is valid JSON too, though no feed document.
+    parsed = F.when(F.col("_end").isNotNull(), True).otherwise(is_json(F.col("body")))
+    return docs.select(*keep, parsed.alias("parsed"), F.transform("features", lambda f: F.to_json(f)).alias("features"))
 
 
 def explode_features(snapshots: DataFrame) -> DataFrame:

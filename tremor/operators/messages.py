@@ -1,7 +1,7 @@
 """Topic records to typed events.
 
 A value is read as UTF-8 JSON with the fixed message schema. A value that is
-not a JSON object (cut off, plain text, invalid UTF-8, null) decodes to all
+not a JSON object (cut off, followed by other text, invalid UTF-8, null) decodes to all
 nulls and the record stays; a missing key, a JSON null or a value of the wrong
 JSON type nulls that field alone (the string "x" for a magnitude, 3.5 for
 ``sig``, 0 or 1 for ``tsunami``). Arrival order is (partition, offset).
@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremor.functions.codec import parse_json
 from tremor.functions.time import parse_event_time
 from tremor.operators.copies import drop_copies
-from tremor.schemas import EVENT_FIELDS, MESSAGE_SCHEMA, REQUIRED_FIELDS, STRICT_JSON
+from tremor.schemas import EVENT_FIELDS, MESSAGE_SCHEMA, REQUIRED_FIELDS
 
 RECORD_KEY = ["partition", "offset"]
 FLOAT32_FIELDS = ["magnitude", "latitude", "longitude", "depth_km"]
@@ -32,9 +33,9 @@ def value_text(value: Column) -> Column:
 
 
 def parsed_value(value: Column) -> Column:
-    """The record value parsed with the message schema (a struct; all-null
-    fields when the value is not a JSON object)."""
-    return F.from_json(value_text(value), MESSAGE_SCHEMA, STRICT_JSON)
+    """The record value parsed with the message schema, as an array of one struct
+    (all-null fields when the value is not a JSON object)."""
+    return parse_json(value_text(value), MESSAGE_SCHEMA)
 
 
 def typed_fields(float32: bool = False) -> list[Column]:
@@ -59,7 +60,7 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None, float32:
     pushed down as copies of the parse, one per predicate.
     """
     keep = RECORD_KEY if keep is None else keep
-    parsed = records.select(*keep, F.inline(F.array(parsed_value(F.col("value")))))
+    parsed = records.select(*keep, F.inline(parsed_value(F.col("value"))))
     return parsed.select(*keep, *typed_fields(float32))
 
 

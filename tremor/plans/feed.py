@@ -59,8 +59,9 @@ def considered_features(snapshots: DataFrame) -> DataFrame:
 
 def feed_features_of(snapshots: DataFrame) -> DataFrame:
     feats = explode_features(distinct_snapshots(snapshots))
-    ident = F.from_json(F.col("feature_json"), "id string")["id"]
-    return feats.select("snapshot_id", "fetched_at", "position", ident.alias("event_id"), "feature_json")
+    ident = F.from_json(F.col("feature_json"), "id variant")["id"]
+    text_id = F.when(F.schema_of_variant(ident) == "STRING", F.try_variant_get(ident, "$", "string"))
+    return feats.select("snapshot_id", "fetched_at", "position", text_id.alias("event_id"), "feature_json")
 
 
 def feed_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,10 +25,10 @@ FEATURE_SCHEMA = T.StructType([
     ])),
 ])
 
-# A feed document, read only as far as its features: each element keeps its
-# raw JSON text so that rejected features can be reported verbatim.
+# A feed document, read only as far as its features: as variants, these keep
+# their values whatever their types, so that rejected ones can be reported.
 FEED_DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("features", T.ArrayType(T.StringType())),
+    T.StructField("features", T.ArrayType(T.VariantType())),
 ])
 
 # The columns of a landed snapshot, as the snapshot table stores them.
