@@ -23,7 +23,8 @@ from tremor.schemas import EVENT_FIELDS
 from tremor.session import configure, new_work_dir
 from tremor.sources.messages import write_messages
 from tremor.operators.messages import decode_messages
-from tremor.sources.store import EventStore, path_exists, write_quarantine
+from tremor.sources.files import path_exists
+from tremor.sources.store import EventStore, write_quarantine
 from tremor.sources.tables import read_events, read_snapshots
 
 QUARANTINE_COLUMNS = ["snapshot_id", "position", "event_id", "reason", "feature_json"]

@@ -4,6 +4,11 @@ Parquet has no unique keys, so "insert if absent" is an anti-join against the
 ids already stored on any date followed by an append. A replayed batch finds
 its ids stored and appends nothing, so a retried or replayed job converges;
 it assumes a single writer per table.
+
+A stream inserts many small batches. It looks ids up in a table of their own
+(:mod:`tremor.sources.ids`) instead of reading all that are stored, and records what
+it is about to insert, so that a batch repeated after an interruption inserts, returns and
+counts the same rows.
 """
 
 from __future__ import annotations
@@ -14,22 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremor.config import BROADCAST_ROW_LIMIT
+from tremor.operators.joins import join_checked
 from tremor.operators.quality import apply_defaults, new_events
 from tremor.schemas import EVENT_FIELDS, STORE_COLUMNS, STORE_SCHEMA
 from tremor.session import ensure_checkpoint_dir
+from tremor.sources.files import path_exists, recorded
+from tremor.sources.ids import IdTable
 
 # Target rows per appended file (per event_date).
 ROWS_PER_FILE = 2_000_000
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class EventStore:
     """A parquet event table at ``path``, partitioned by ``event_date``."""
 
@@ -83,6 +83,35 @@ class EventStore:
             self.append(new, n)
         return new
 
+    def insert_batch(self, rows: DataFrame, record: str, ingested_at: datetime | None = None) -> DataFrame:
+        """Insert a stream's batch like :meth:`insert_if_absent`; return the rows that it added.
+
+        ``record`` is a folder of this batch alone, best below the stream's checkpoint. The rows to
+        add are written there first. When the batch is repeated, they are taken from there, and those that
+        were stored the first time are left out."""
+        ids = IdTable(self.spark, f"{self.path}-ids")
+        ids.create(self.scan().select("event_id"))
+
+        def absent() -> DataFrame:
+            batch = rows.select(*EVENT_FIELDS)
+            new = join_checked(batch, ids.among(batch.select("event_id")), "event_id", "left_anti")
+            return apply_defaults(new, ingested_at or datetime.now(timezone.utc)).select(*STORE_COLUMNS)
+
+        new, repeated = recorded(self.spark, record, absent)
+        missing = new
+        if repeated:
+            ensure_checkpoint_dir(self.spark)
+            # Only the batch's own dates can hold its rows.
+            stored = join_checked(self.scan().select("event_date", "event_id"), new.select("event_date", "event_id"),
+                                  ["event_date", "event_id"], "left_semi")
+            missing = new.join(stored, ["event_date", "event_id"], "left_anti").checkpoint()
+        n = missing.count()
+        if n:
+            self.append(missing, n)
+        if repeated or n:
+            ids.add(new)
+        return new
+
     def append(self, rows: DataFrame, n_rows: int | None = None) -> None:
         """Append rows partitioned by event_date, sorted by time within each
         file (so time filters skip row groups). A known row count sizes the

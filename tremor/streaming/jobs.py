@@ -25,9 +25,10 @@ from tremor.operators.messages import (
 )
 from tremor.operators.window import events_in_window
 from tremor.schemas import EVENT_FIELDS, SNAPSHOT_SCHEMA, VIEW_SCHEMA
+from tremor.sources.files import path_exists
 from tremor.sources.jdbc import JdbcEventStore
 from tremor.sources.messages import read_messages
-from tremor.sources.store import EventStore, path_exists
+from tremor.sources.store import EventStore
 from tremor.streaming.state import dedup_stream
 
 
@@ -85,11 +86,12 @@ def _one_snapshot(first: int | None, last: int | None) -> None:
         raise ValueError(f"snapshots {first} and {last} landed in one file; each needs its own, or versions could mix")
 
 
-def store_batch(store, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Insert-if-absent into a parquet store or a JDBC table; returns the added rows."""
+def store_batch(store, rows: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """Insert-if-absent into a parquet store or a JDBC table; returns the added rows, the same ones
+    when the batch is repeated into a parquet store."""
     if isinstance(store, JdbcEventStore):
         return store.insert_if_absent(rows, batch_id)
-    return store.insert_if_absent(rows, datetime.now(timezone.utc))
+    return store.insert_batch(rows, f"{checkpoint}/inserts/{batch_id}")
 
 
 def _write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
@@ -123,7 +125,7 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
                 _write_batch_once(rejected, quarantine_path, batch_id)
             if n_valid:
                 valid = batch.where(F.col("event_id").isNotNull() & is_complete()).select(*EVENT_FIELDS)
-                store_batch(store, valid, batch_id)
+                store_batch(store, valid, batch_id, checkpoint)
         finally:
             batch.unpersist()
 
@@ -214,7 +216,7 @@ def run_message_ingest(spark: SparkSession, source: dict, store: EventStore | Jd
                 *RECORD_KEY, "event_id", "reason", F.col("value").cast("string").alias("value_text"))
             _write_batch_once(rejected, quarantine_path, batch_id)
             winners = first_valid(decoded).select(*EVENT_FIELDS).persist()
-            inserted = store_batch(store, winners, batch_id)
+            inserted = store_batch(store, winners, batch_id, checkpoint)
             winners.unpersist()
             if audit_path:
                 _write_batch_once(batch_audit(decoded, inserted, batch_id), audit_path, batch_id)
