@@ -24,15 +24,15 @@ def test_ids_are_found_in_buckets_and_tail(spark, scratch):
     for batch in range(8):  # the tail is sorted into the buckets twice meanwhile
         table.add(ids_of(spark, [f"t{batch}", f"é{batch}"]))
     asked = ["s0", "s199", "s200", "not taken: the table exists", *[f"t{i}" for i in range(9)], "é7"]
-    expected = sorted({"s0", "s199", "é7", *[f"t{i}" for i in range(8)]})
     for limit in (100, 2):
-        assert sorted(r.event_id for r in table.among(ids_of(spark, asked), row_limit=limit).collect()) == expected
+        absent = table.absent(ids_of(spark, asked), row_limit=limit).collect()
+        assert sorted(r.event_id for r in absent) == ["not taken: the table exists", "s200", "t8"]
 
 
 def test_a_small_batch_reads_only_its_own_buckets(spark, scratch):
     table = IdTable(spark, f"{scratch}/ids")
     table.create(ids_of(spark, [f"s{i}" for i in range(500)]))
-    files = table.among(ids_of(spark, ["s1", "s2"])).inputFiles()
+    files = table.absent(ids_of(spark, ["s1", "s2"])).inputFiles()
     assert 1 <= len([f for f in files if "/bucket=" in f]) <= 2
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from tremor.functions.display import (
     count_label, depth_label, glow_radius, magnitude_band, magnitude_label, marker_radius,
 )
 from tremor.functions.measures import int_div, magnitude_micros
-from tremor.functions.time import time_label
-from tremor.operators.window import newest_first_order
+from tremor.functions.time import lookback_start, time_label
+from tremor.operators.window import newest_first_order, since
 
 KPI_COLUMNS = ["event_count", "max_magnitude", "avg_magnitude", "avg_depth_km", "active_swarms"]
 
@@ -41,6 +43,20 @@ def kpi_summary(window: DataFrame, active_swarms: Column) -> DataFrame:
     )
 
 
+def kpis_by_window(events: DataFrame, hours: list[int], as_of: datetime, active_swarms: Column) -> DataFrame:
+    """:func:`kpi_summary` of several look-backs from one pass over ``events``: a row for each of ``hours``."""
+    tiles = []
+    for h in hours:
+        inside = F.col("event_time") >= lookback_start(as_of, h)
+        tiles.append(F.struct(
+            F.lit(h).cast("int").alias("window_hours"), F.count_if(inside).alias("event_count"),
+            F.max(F.when(inside, F.col("magnitude"))).alias("max_magnitude"),
+            F.avg(F.when(inside, F.col("magnitude"))).alias("avg_magnitude"),
+            F.avg(F.when(inside, F.col("depth_km"))).alias("avg_depth_km")))
+    found = since(events, lookback_start(as_of, max(hours))).agg(F.array(*tiles).alias("tiles"))
+    return found.select(F.inline("tiles")).withColumn("active_swarms", active_swarms.cast("long"))
+
+
 def kpi_labels(kpis: DataFrame) -> DataFrame:
     """KPI tiles as displayed text."""
     return kpis.select(

@@ -21,7 +21,7 @@ from tremor.operators.joins import join_checked
 from tremor.operators.sequence import with_sequence
 from tremor.schemas import EVENT_FIELDS
 from tremor.session import configure, new_work_dir
-from tremor.sources.messages import write_messages
+from tremor.sources.messages import read_messages, write_messages
 from tremor.operators.messages import decode_messages
 from tremor.sources.files import path_exists
 from tremor.sources.store import EventStore, write_quarantine
@@ -229,17 +229,17 @@ def publish_of(snapshots: DataFrame, already_published: DataFrame | None = None)
 
 
 def published_ids(spark: SparkSession, target: dict) -> DataFrame | None:
-    """Event ids already in a folder target (None for a new folder or Kafka)."""
-    if target.get("format", "parquet") == "kafka" or not path_exists(spark, target["path"]):
+    """Event ids that the target topic already carries, whatever else its messages hold (None for a new folder)."""
+    if target.get("format", "parquet") != "kafka" and not path_exists(spark, target["path"]):
         return None
-    existing = spark.read.format(target.get("format", "parquet")).load(target["path"])
+    existing = read_messages(spark, target).select("value")
     return decode_messages(existing, keep=[]).select("event_id").where(F.col("event_id").isNotNull()).distinct()
 
 
 def publish_feed(snapshots: DataFrame, target: dict) -> DataFrame:
     """Producer job: one keyless JSON message per new id, written to ``target``
-    (see :func:`tremor.sources.messages.write_messages`); ids a folder target
-    already holds are skipped, so a re-run publishes nothing twice. Returns
+    (see :func:`tremor.sources.messages.write_messages`); ids that the target
+    already carries are skipped, so a re-run publishes nothing twice. Returns
     the published rows with their sequence number."""
     published = publish_of(snapshots, published_ids(snapshots.sparkSession, target))
     messages = published.select(

@@ -26,7 +26,9 @@ def read_feed(spark: SparkSession, path: str, streaming: bool = False, per_trigg
     """Landed GeoJSON documents under ``path`` as snapshot rows (batch or stream)."""
     if streaming:
         files = (spark.readStream.format("text").option("wholeText", "true")
-                 .option("maxFilesPerTrigger", str(per_trigger)).load(path))
+                 .option("maxFilesPerTrigger", str(per_trigger))
+                 .option("maxFileAge", "36500d")  # documents count however late they land
+                 .load(path))
     else:
         files = spark.read.format("text").option("wholeText", "true").load(path)
     return _as_snapshots(files)

@@ -50,19 +50,21 @@ class IdTable:
         tails = f"{self.path}/buckets={buckets}/tail"
         return f"{tails}/{max(map(int, names_in(self.spark, tails)))}"
 
-    def among(self, ids: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-        """Those of ``ids`` that the table holds. Up to ``row_limit`` ids are sent to the buckets they may lie in;
-        more are joined with all buckets."""
+    def absent(self, rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+        """The ``rows`` whose ``event_id`` the table doesn't hold. Up to ``row_limit`` of them send their ids to the
+        buckets these may lie in; more are joined with all buckets. ``rows`` are read several times."""
         [buckets] = self._layouts()
-        small = ids.limit(row_limit + 1).count() <= row_limit
-        folders = [f"bucket={b}" for b in range(buckets)]
-        if small:
-            folders = [f"bucket={r.b}" for r in ids.select(self._bucket(buckets).alias("b")).distinct().collect()]
+        wanted = {r.bucket: r["count"] for r in rows.groupBy(self._bucket(buckets).alias("bucket")).count().collect()}
+        small = sum(wanted.values()) <= row_limit
         base = f"{self.path}/buckets={buckets}/sorted"
         present = set(names_in(self.spark, base))
+        folders = [f"bucket={b}" for b in (wanted if small else range(buckets))]
         paths = [f"{base}/{f}" for f in folders if f in present] + [self._tail(buckets)]
         held = self.spark.read.schema(SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
-        return held.join(F.broadcast(ids) if small else ids, "event_id", "left_semi").distinct()
+        if not small:
+            return rows.join(held, "event_id", "left_anti")
+        held = held.join(F.broadcast(rows.select("event_id")), "event_id", "left_semi")
+        return rows.join(F.broadcast(held), "event_id", "left_anti")
 
     def add(self, ids: DataFrame) -> None:
         """Add the ids of a batch, as one file: batches are of bounded size."""

@@ -15,13 +15,19 @@ from tremor.functions.codec import encode_message_bytes
 from tremor.schemas import TOPIC_RECORD_SCHEMA
 
 
+# What a micro-batch takes at most, unless the source says otherwise: the first one
+# would take the whole topic.
+MAX_OFFSETS = 1_000_000
+MAX_FILES = 100
+
+
 def read_messages(spark: SparkSession, source: dict, streaming: bool = False) -> DataFrame:
     """Topic records from ``source``.
 
     ``{"format": "kafka", "bootstrap": ..., "topic": ...}`` subscribes from the
     earliest offset and tolerates offsets lost to retention.
     ``{"format": "parquet", "path": ..., "max_files_per_trigger": n}`` reads a
-    folder of landed records.
+    folder of landed records. ``max_offsets_per_trigger`` bounds a micro-batch from Kafka.
     """
     fmt = source.get("format", "parquet")
     reader = spark.readStream if streaming else spark.read
@@ -31,14 +37,13 @@ def read_messages(spark: SparkSession, source: dict, streaming: bool = False) ->
                   .option("subscribe", source["topic"])
                   .option("startingOffsets", "earliest")
                   .option("failOnDataLoss", "false"))
-        if streaming and source.get("max_offsets_per_trigger"):
-            reader = reader.option("maxOffsetsPerTrigger", str(source["max_offsets_per_trigger"]))
+        if streaming:
+            reader = reader.option("maxOffsetsPerTrigger", str(source.get("max_offsets_per_trigger", MAX_OFFSETS)))
         return reader.load()
-    reader = reader.schema(TOPIC_RECORD_SCHEMA)
+    reader = reader.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if streaming:
         reader = reader.option("maxFileAge", "36500d")  # records count however late their file lands
-    if streaming and source.get("max_files_per_trigger"):
-        reader = reader.option("maxFilesPerTrigger", str(source["max_files_per_trigger"]))
+        reader = reader.option("maxFilesPerTrigger", str(source.get("max_files_per_trigger", MAX_FILES)))
     return reader.format(fmt).load(source["path"])
 
 

@@ -93,8 +93,7 @@ class EventStore:
         ids.create(self.scan().select("event_id"))
 
         def absent() -> DataFrame:
-            batch = rows.select(*EVENT_FIELDS)
-            new = join_checked(batch, ids.among(batch.select("event_id")), "event_id", "left_anti")
+            new = ids.absent(rows.select(*EVENT_FIELDS))
             return apply_defaults(new, ingested_at or datetime.now(timezone.utc)).select(*STORE_COLUMNS)
 
         new, repeated = recorded(self.spark, record, absent)

@@ -8,6 +8,7 @@ partition, which a replayed batch (same rows) finds present and skips.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ def read_snapshot_stream(spark: SparkSession, landing: str, per_trigger: int = 1
             .parquet(landing))
 
 
-def _trigger(writer, trigger: str | None):
+def with_trigger(writer, trigger: str | None):
     if trigger in (None, "availableNow"):
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -56,12 +57,12 @@ def _start(spark: SparkSession, writer, trigger: str | None, state_partitions: i
     the session's batch setting, which is restored once the query has taken
     its own copy of the session conf."""
     if state_partitions is None:
-        return _trigger(writer, trigger).start()
+        return with_trigger(writer, trigger).start()
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions))
     try:
-        return _trigger(writer, trigger).start()
+        return with_trigger(writer, trigger).start()
     finally:
         spark.conf.set(key, previous)
 
@@ -198,12 +199,13 @@ def batch_audit(decoded: DataFrame, inserted: DataFrame, batch_id: int) -> DataF
 
 def run_message_ingest(spark: SparkSession, source: dict, store: EventStore | JdbcEventStore, checkpoint: str,
                        quarantine_path: str, audit_path: str | None = None,
-                       trigger: str | None = INGEST_TRIGGER) -> StreamingQuery:
+                       trigger: str | None = INGEST_TRIGGER,
+                       after_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """The topic-to-table job: checkpointed micro-batches from the earliest
     offset; records without id or magnitude are dropped, those without time or
     position quarantined, the first valid record of each id inserted when the
     id is not stored yet. Empty micro-batches write nothing. ``audit_path``
-    receives one run-log row per micro-batch."""
+    receives one run-log row per micro-batch; ``after_batch`` is then called with its number."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch.select(*RECORD_KEY, "value").distinct(),
@@ -220,6 +222,8 @@ def run_message_ingest(spark: SparkSession, source: dict, store: EventStore | Jd
             winners.unpersist()
             if audit_path:
                 _write_batch_once(batch_audit(decoded, inserted, batch_id), audit_path, batch_id)
+            if after_batch:
+                after_batch(batch_id)
         finally:
             decoded.unpersist()
 
@@ -231,7 +235,7 @@ def run_message_ingest(spark: SparkSession, source: dict, store: EventStore | Jd
         F.count_if(F.col("value").isNull()).alias("null_values"),
     )
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 RESULT_TABLES = ["swarms", "kpis", "histogram", "recent", "map"]
@@ -345,7 +349,7 @@ def run_dashboard_refresh(spark: SparkSession, events_path: str, views_landing:
     views = spark.readStream.schema(VIEW_SCHEMA).option("maxFilesPerTrigger", "1").option("maxFileAge", MAX_FILE_AGE).parquet(
         views_landing)
     writer = views.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def run_clock_refresh(spark: SparkSession, events_path: str, out: str, log_path: str, checkpoint: str,
