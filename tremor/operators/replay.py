@@ -1,24 +1,25 @@
 """Replay dashboard panels for every recorded render (one row per view).
 
 Each render has its own clock (``viewed_at``) and widget settings, so each
-view's look-back is ``[viewed_at - hours, +inf)``. Joining every view with
-every event in its look-back would emit all view x event pairs. Instead:
-
-* Events are pre-aggregated per hour bucket (and per cell or magnitude where
-  the panel needs it), map-side first, so a hot hour or cell is collapsed.
-* A look-back covers whole buckets after the bucket of its lower bound: each
-  distinct look-back is expanded to that bucket list (bounded by the time
-  span, not by the data) and equi-joined with the bucket partials.
-* Only the boundary bucket is read row by row, filtered to ``t >= lower``.
-
-Views that share a clock and setting share one look-back computation.
-Because no look-back has an upper bound, a view's newest ``n`` events are the
-newest ``n`` events of the whole table cut at its lower bound: the recent
-table needs only one global top-n.
+view's look-back is ``[viewed_at - hours, +inf)``. No look-back ends, so a later
+one lies within every earlier one, and one sweep serves them all:
+
+* The lower bounds, in order, cut time into intervals. Each event falls into
+  one interval and is aggregated there, map-side first, so that a hot hour or
+  cell is collapsed (per cell, or per magnitude, where the panel needs it).
+* Running totals from the newest interval back give each look-back's result. A
+  cell without events in an interval has no row there: its last total holds for
+  all the look-backs in between.
+
+Views that share a clock and setting share one look-back computation, and a
+view's newest ``n`` events are the newest ``n`` events of the whole table cut at
+its lower bound: the recent table needs only one global top-n.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +31,10 @@ from tremor.operators.analytics import (
     bin_edges, floor_div, histogram_width_units, magnitude_units,
 )
 from tremor.operators.joins import join_checked
-from tremor.operators.swarms import cell_partials, merge_partials
+from tremor.operators.swarms import cell_partials
 from tremor.operators.window import newest_first_order, since
 
 
-
 def display_hours(label: Column) -> Column:
     """Hours of a display-window label ('Last 24 hours' -> 24)."""
     expr = None
@@ -63,32 +63,53 @@ def _earliest(windows: DataFrame) -> Column:
     return F.timestamp_micros(F.lit(windows.agg(F.unix_micros(F.min("lower"))).first()[0]).cast("long"))
 
 
-def _bucketed(events: DataFrame, windows: DataFrame) -> DataFrame:
-    """Events at or after the earliest lower bound (partition-pruned), with their hour bucket.
+def _pruned(events: DataFrame, windows: DataFrame) -> DataFrame:
+    """Events at or after the earliest lower bound, other date partitions left unread."""
+    return since(events, _earliest(windows))
+
+
+def _numbered(windows: DataFrame, by: list[str]) -> DataFrame:
+    """Distinct look-backs with their ``index``, earliest lower bound first (within ``by``, if any)."""
+    order = Window.partitionBy(*(by or [F.lit(0)])).orderBy("lower")
+    return windows.withColumn("index", F.row_number().over(order)).checkpoint()
 
-    No look-back ends, so all events after the hour of the latest lower bound share one
-    bucket: however far ahead an event is dated, the buckets span the lower bounds only."""
-    start = _earliest(windows)
-    latest = F.lit(windows.agg(hour_bucket(F.max("lower"))).first()[0]).cast("long")
-    pruned = events.where((F.col("event_date") >= F.to_date(start)) & (F.col("event_time") >= start)) \
-        if "event_date" in events.columns else events.where(F.col("event_time") >= start)
-    return pruned.withColumn("bucket", F.least(hour_bucket(F.col("event_time")), latest + 1))
 
+def _with_interval(events: DataFrame, lookbacks: DataFrame, by: list[str]) -> DataFrame:
+    """Events with ``interval``, the index of the last look-back that begins at or before them; events
+    before all of them are left out.
 
-def _expand_full_buckets(windows: DataFrame, last_bucket: Column) -> DataFrame:
-    """Each look-back with every whole bucket after its lower bound's bucket."""
-    b0 = hour_bucket(F.col("lower"))
-    buckets = F.when(last_bucket > b0, F.sequence(b0 + 1, last_bucket)).otherwise(
-        F.array().cast("array<long>"))
-    return windows.select("*", F.explode(buckets).alias("bucket"))
+    A table with a row for each hour that has lower bounds in or around it says how many bounds come
+    before and which lie within; an event reads its own hour's row. All hours after the latest bound share one."""
+    keys = by or ["_all"]
+    bounds = lookbacks.withColumn("_all", F.lit(0)).withColumn("hour", hour_bucket(F.col("lower")))
+    latest = F.lit(bounds.agg(F.max("hour")).first()[0]).cast("long")
+    within = bounds.groupBy(*keys, "hour").agg(F.collect_list("lower").alias("bounds"))
+    span = bounds.groupBy(*keys).agg(F.min("hour").alias("_first")).select(
+        *keys, F.explode(F.sequence("_first", latest + 1)).alias("hour"))
+    earlier = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = span.join(within, [*keys, "hour"], "left").withColumn(
+        "before", F.coalesce(F.sum(F.coalesce(F.size("bounds"), F.lit(0))).over(earlier), F.lit(0))).checkpoint()
+    own_hour = F.least(hour_bucket(F.col("event_time")), latest + 1)
+    placed = join_checked(events.withColumns({"_all": F.lit(0), "hour": own_hour}), hours, [*keys, "hour"])
+    passed = F.coalesce(F.size(F.filter("bounds", lambda b: b <= F.col("event_time"))), F.lit(0))
+    return placed.withColumn("interval", F.col("before") + passed).where("interval > 0").drop("_all", "hour", "bounds", "before")
 
 
-def _boundary_rows(bucketed: DataFrame, windows: DataFrame, extra_keys: list[str]) -> DataFrame:
-    """Events in the bucket of a look-back's lower bound and at or after it."""
-    bounds = windows.withColumn("bucket", hour_bucket(F.col("lower")))
-    # Distinct look-backs: at most one row per render, size-checked before broadcast.
-    joined = join_checked(bucketed, bounds, ["bucket"] + extra_keys)
-    return joined.where(F.col("event_time") >= F.col("lower"))
+def _running(partials: DataFrame, keys: list[str], **merges: Callable[[str], Column]) -> DataFrame:
+    """Totals from the newest interval back to each, for every combination of ``keys``.
+
+    ``partials`` has a row for each of these and interval, so no more than there are look-backs for one of them. The
+    totals of a row hold for the look-backs from ``since`` to ``interval``."""
+    newest_first = Window.partitionBy(*(keys or [F.lit(0)])).orderBy(F.col("interval").desc())
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, 0)
+    return partials.select(
+        *keys, "interval", (F.coalesce(F.lead("interval").over(newest_first), F.lit(0)) + 1).alias("since"),
+        *[merge(name).over(so_far).alias(name) for name, merge in merges.items()])
+
+
+def _each_lookback(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("index", F.explode(F.sequence(F.col("since").cast("int"), F.col("interval").cast("int")))).drop(
+        "since", "interval")
 
 
 # ---------------------------------------------------------------- KPIs
@@ -104,33 +125,18 @@ def _kpi_partials() -> list[Column]:
     ]
 
 
-def _merge_kpi(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.sum("event_count").alias("event_count"), F.max("max_magnitude").alias("max_magnitude"),
-        F.sum("sum_magnitude").alias("sum_magnitude"), F.sum("mag_count").alias("mag_count"),
-        F.sum("sum_depth").alias("sum_depth"), F.sum("depth_count").alias("depth_count"),
-    )
-
-
 def window_kpis(events: DataFrame, views: DataFrame) -> DataFrame:
     """Per view: event count, max and mean magnitude, mean depth of its display window."""
     views = with_display_bound(views)
-    windows = views.select("lower").distinct().persist()
-    bucketed = _bucketed(events, windows).persist()
-    try:
-        per_bucket = bucketed.groupBy("bucket").agg(*_kpi_partials())
-        last = bucketed.agg(F.max("bucket")).scalar()
-        full = _expand_full_buckets(windows, last).join(per_bucket, "bucket").drop("bucket")
-        edge = _boundary_rows(bucketed, windows, []).groupBy("lower").agg(*_kpi_partials())
-        merged = _merge_kpi(full.unionByName(edge), ["lower"])
-        stats = merged.select(
-            "lower", F.col("event_count").cast("long").alias("event_count"), "max_magnitude",
-            (F.col("sum_magnitude") / F.col("mag_count")).alias("avg_magnitude"),
-            (F.col("sum_depth") / F.col("depth_count")).alias("avg_depth_km"),
-        ).checkpoint(eager=True)
-    finally:
-        bucketed.unpersist()
-        windows.unpersist()
+    lookbacks = _numbered(views.select("lower").distinct(), [])
+    partials = _with_interval(_pruned(events, lookbacks).select("event_time", "magnitude", "depth_km"), lookbacks, []).groupBy(
+        "interval").agg(*_kpi_partials())
+    totals = _running(partials, [], event_count=F.sum, max_magnitude=F.max, sum_magnitude=F.sum, mag_count=F.sum,
+                      sum_depth=F.sum, depth_count=F.sum)
+    stats = _each_lookback(totals).join(lookbacks, "index").select(
+        "lower", "event_count", "max_magnitude",
+        (F.col("sum_magnitude") / F.col("mag_count")).alias("avg_magnitude"),
+        (F.col("sum_depth") / F.col("depth_count")).alias("avg_depth_km")).checkpoint()
     # One row per distinct look-back, size-checked before broadcast.
     out = join_checked(views.select("view_id", "lower"), stats, "lower", "left")
     return out.select(
@@ -141,71 +147,45 @@ def window_kpis(events: DataFrame, views: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- swarms
 
-def _grid_tagged(bucketed: DataFrame, radii: dict[float, int]) -> DataFrame:
+def _grid_tagged(events: DataFrame, radii: dict[float, int]) -> DataFrame:
     """Every event once per cell size whose earliest look-back (``radii``: cell size to microseconds)
     it lies in, with its cell indexes; the grid of each size is computed once, on the driver."""
     in_use = F.array(*[
         F.struct(F.lit(r).alias("radius_km"), F.lit(grid_size(r)).alias("grid"), F.lit(start).cast("long").alias("start"))
         for r, start in sorted(radii.items())])
     sizes = F.explode(F.filter(in_use, lambda size: size["start"] <= F.unix_micros("event_time")))
-    tagged = bucketed.select("event_time", "bucket", "latitude", "longitude", "magnitude", sizes.alias("_size"))
+    tagged = events.select("event_time", "latitude", "longitude", "magnitude", sizes.alias("_size"))
     return tagged.select(
-        F.col("_size.radius_km").alias("radius_km"), "bucket", "event_time",
+        F.col("_size.radius_km").alias("radius_km"), "event_time",
         cell_index(F.col("latitude"), F.col("_size.grid")).alias("lat_index"),
         cell_index(F.col("longitude"), F.col("_size.grid")).alias("lon_index"),
         magnitude_micros(F.col("magnitude")).alias("_mag_micros"),
     )
 
 
-def _window_tagged(rows: DataFrame) -> DataFrame:
-    """Boundary rows (with the look-back's radius_km) tagged with their cell."""
-    grid = grid_size_col(F.col("radius_km"))
-    return rows.select(
-        "lower", "radius_km", "bucket", "event_time",
-        cell_index(F.col("latitude"), grid).alias("lat_index"),
-        cell_index(F.col("longitude"), grid).alias("lon_index"),
-        magnitude_micros(F.col("magnitude")).alias("_mag_micros"),
-    )
-
-
 def swarm_cells(events: DataFrame, views: DataFrame) -> DataFrame | None:
     """Per view, the cells with at least the view's minimum events in its swarm
     look-back, as merged partials (None when no render has a cell size).
 
-    A view's count in a cell never exceeds the cell's count since the earliest
-    look-back, so cells whose total is below the smallest minimum used with
-    their cell size are dropped before any per-view work; this is exact.
+    Totals below the smallest minimum in use with their cell size are dropped before they
+    are handed to the look-backs, so what is handed out is close to the result.
     """
     views = with_swarm_bound(views).withColumn("radius_km", F.col("swarm_radius_km").cast("double"))
-    windows = views.select("lower", "radius_km").distinct().persist()
-    thresholds = views.groupBy("radius_km").agg(
+    thresholds = views.where("radius_km is not null").groupBy("radius_km").agg(
         F.min("swarm_min_events").alias("_least"), F.unix_micros(F.min("lower")).alias("_start"))
-    radii = {r["radius_km"]: r["_start"] for r in thresholds.collect()}
-    if not radii:
-        windows.unpersist()
+    in_use = thresholds.collect()
+    if not in_use:
         return None
-    keys = ["radius_km", "lat_index", "lon_index"]
-    bucketed = _bucketed(events, windows)
-    tagged = _grid_tagged(bucketed, radii)
-    per_bucket = cell_partials(tagged, keys + ["bucket"]).persist()
-    try:
-        # One row per cell size: a bounded broadcast.
-        totals = per_bucket.groupBy(*keys).agg(F.sum("event_count").alias("_total"))
-        candidates = totals.join(F.broadcast(thresholds), "radius_km").where(
-            F.col("_total") >= F.col("_least")).select(*keys)
-        candidate_buckets = per_bucket.join(candidates, keys, "left_semi").persist()
-        last = per_bucket.agg(F.max("bucket")).scalar()
-        full = _expand_full_buckets(windows, last).join(candidate_buckets, ["radius_km", "bucket"]).drop("bucket")
-        boundary = _window_tagged(_boundary_rows(
-            bucketed.select("event_time", "bucket", "latitude", "longitude", "magnitude"), windows, []))
-        edge = cell_partials(boundary.join(candidates, keys, "left_semi"), ["lower"] + keys)
-        merged = merge_partials(full.unionByName(edge), ["lower"] + keys).checkpoint(eager=True)
-        candidate_buckets.unpersist()
-    finally:
-        per_bucket.unpersist()
-        windows.unpersist()
-    per_view = views.select("view_id", "lower", "radius_km", "swarm_min_events").join(
-        merged, ["lower", "radius_km"])
+    lookbacks = _numbered(views.where("radius_km is not null").select("lower", "radius_km").distinct(), ["radius_km"])
+    tagged = _grid_tagged(_pruned(events, lookbacks), {r["radius_km"]: r["_start"] for r in in_use})
+    cell = ["radius_km", "lat_index", "lon_index"]
+    partials = cell_partials(_with_interval(tagged, lookbacks, ["radius_km"]), [*cell, "interval"])
+    totals = _running(partials, cell, event_count=F.sum, mag_count=F.sum, max_micros=F.max, sum_micros=F.sum,
+                      first_time=F.min, last_time=F.max)
+    # One row per cell size: a bounded broadcast.
+    dense = totals.join(F.broadcast(thresholds.drop("_start")), "radius_km").where("event_count >= _least").drop("_least")
+    merged = _each_lookback(dense).join(lookbacks, ["radius_km", "index"]).drop("index").checkpoint()
+    per_view = views.select("view_id", "lower", "radius_km", "swarm_min_events").join(merged, ["lower", "radius_km"])
     return per_view.where(F.col("event_count") >= F.col("swarm_min_events"))
 
 
@@ -246,43 +226,23 @@ def swarm_counts(events: DataFrame, views: DataFrame) -> DataFrame:
 def window_histograms(events: DataFrame, views: DataFrame, nbins: int = HISTOGRAM_BINS) -> DataFrame:
     """Per view and non-empty magnitude bin of its display window.
 
-    First each look-back's width (from per-bucket min/max partials), then the
-    events binned once per distinct width in use (at most a few dozen: widths
-    are 1, 2 or 5 x 10^k), pre-aggregated per (width, bucket, bin).
+    Equal magnitudes of an interval are counted first. Their range gives each look-back's width, and
+    they are then binned once per distinct width in use (at most a few dozen: widths are 1, 2 or 5 x 10^k).
     """
     views = with_display_bound(views)
-    windows = views.select("lower").distinct().persist()
-    bucketed = _bucketed(events, windows).withColumn("u", magnitude_units(F.col("magnitude"))).where(
-        F.col("u").isNotNull()).select("event_time", "bucket", "u").persist()
-    try:
-        last = bucketed.agg(F.max("bucket")).scalar()
-        ranges = bucketed.groupBy("bucket").agg(F.min("u").alias("lo"), F.max("u").alias("hi"))
-        full = _expand_full_buckets(windows, last).join(ranges, "bucket").drop("bucket")
-        edge = _boundary_rows(bucketed, windows, []).groupBy("lower").agg(
-            F.min("u").alias("lo"), F.max("u").alias("hi"))
-        widths = full.unionByName(edge).groupBy("lower").agg(
-            histogram_width_units(F.min("lo"), F.max("hi"), F.lit(nbins)).alias("w")).persist()
-        width_rows = widths.select("w").distinct().collect()
-        in_use = sorted(r["w"] for r in width_rows)
-        if not in_use:
-            return views.sparkSession.createDataFrame(
-                [], "view_id long, bin_start double, bin_end double, event_count long")
-        # Equal magnitudes of an hour are counted before they multiply by the widths.
-        counted = bucketed.groupBy("bucket", "u").agg(F.count(F.lit(1)).alias("n"))
-        in_bin = floor_div(F.col("u"), F.col("w")).alias("bin")
-        per_bucket = counted.select("bucket", "u", "n", F.explode(F.array(*[F.lit(w) for w in in_use])).alias("w")).groupBy(
-            "w", "bucket", in_bin).agg(F.sum("n").alias("n"))
-        win_w = windows.join(widths, "lower")
-        full_bins = _expand_full_buckets(win_w, last).join(per_bucket, ["w", "bucket"]).groupBy(
-            "lower", "w", "bin").agg(F.sum("n").alias("n"))
-        edge_bins = _boundary_rows(bucketed, win_w, []).groupBy("lower", "w", in_bin).agg(
-            F.count(F.lit(1)).alias("n"))
-        per_bin = full_bins.unionByName(edge_bins).groupBy("lower", "w", "bin").agg(
-            F.sum("n").alias("event_count")).checkpoint(eager=True)
-        widths.unpersist()
-    finally:
-        bucketed.unpersist()
-        windows.unpersist()
+    lookbacks = _numbered(views.select("lower").distinct(), [])
+    units = _pruned(events, lookbacks).select("event_time", magnitude_units(F.col("magnitude")).alias("u")).where("u is not null")
+    counted = _with_interval(units, lookbacks, []).groupBy("interval", "u").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    ranges = _running(counted.groupBy("interval").agg(F.min("u").alias("lo"), F.max("u").alias("hi")), [], lo=F.min, hi=F.max)
+    widths = _each_lookback(ranges).select("index", histogram_width_units(F.col("lo"), F.col("hi"), F.lit(nbins)).alias("w")).checkpoint()
+    in_use = sorted(r["w"] for r in widths.select("w").distinct().collect())
+    if not in_use:
+        return views.sparkSession.createDataFrame(
+            [], "view_id long, bin_start double, bin_end double, event_count long")
+    binned = counted.select("interval", "u", "n", F.explode(F.array(*[F.lit(w) for w in in_use])).alias("w")).groupBy(
+        "interval", "w", floor_div(F.col("u"), F.col("w")).alias("bin")).agg(F.sum("n").alias("event_count"))
+    totals = _each_lookback(_running(binned, ["w", "bin"], event_count=F.sum))
+    per_bin = totals.join(widths, ["index", "w"]).join(lookbacks, "index").select("lower", "w", "bin", "event_count").checkpoint()
     start, end = bin_edges(F.col("bin"), F.col("w"))
     return views.select("view_id", "lower").join(per_bin, "lower").select(
         "view_id", start.alias("bin_start"), end.alias("bin_end"),

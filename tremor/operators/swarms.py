@@ -59,18 +59,6 @@ def cell_partials(tagged: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
-    """Combine :func:`cell_partials` rows that share ``keys``."""
-    return partials.groupBy(*keys).agg(
-        F.sum("event_count").alias("event_count"),
-        F.sum("mag_count").alias("mag_count"),
-        F.max("max_micros").alias("max_micros"),
-        F.sum("sum_micros").alias("sum_micros"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-    )
-
-
 def tag_for_swarms(events: DataFrame, grid: float | Column) -> DataFrame:
     """Columns swarm aggregation needs: cell indexes, micro-magnitude, time."""
     return events.select(
