@@ -15,9 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.text import stored
-from tremor.operators.copies import drop_copies
-from tremor.operators.joins import join_checked
+from tremor.llm.text import one_row_each, row_key, stored
 
 FAN_IN = 16
 ROUNDS = 2  # FAN_IN ** ROUNDS runs at the start
@@ -66,10 +64,7 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns unchanged."""
-    verdicts = exact_duplicates(docs, keep)
-    staying = verdicts.where("kept").select("doc_id")
-    dropped = verdicts.where("not kept and doc_id is not null").select("doc_id").join(staying, "doc_id", "left_anti")
-    dropped = stored(dropped.distinct(), "dropped-copies")
-    rest = join_checked(docs, dropped, "doc_id", "left_anti")
-    return drop_copies(rest, ["doc_id", "text"])
+    """``docs`` with one document of each group of equal texts, all columns unchanged. Other texts
+    stay even if they share its id."""
+    found = exact_duplicates(docs, keep)
+    return one_row_each(docs, found.select(row_key(F.col("doc_id"), F.col("text_sha256")).alias("key"), "kept"))

@@ -27,11 +27,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.text import lower_ascii, stored, words
+from tremor.llm.text import document_key, lower_ascii, one_row_each, stored, words
 from tremor.llm.votes import hex64, majority, vote_sums
-from tremor.operators.copies import drop_copies
-from tremor.operators.joins import join_checked
-from tremor.session import ensure_checkpoint_dir
+from tremor.operators.graph import components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -150,32 +148,6 @@ def fingerprint_edges(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
             .mapInPandas(_link_shards(max_bits), "a long, b long"))
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for every node of ``edges`` (``a``, ``b``): equal roots, one component.
-
-    Each round sends every node to the neighbour with the smallest hash (or to
-    itself) and merges the nodes that were sent together. The hash changes with
-    the round, so a chain shrinks by a constant factor each time.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.where("a <> b").distinct().checkpoint()
-    both = edges.select("a").union(edges.select("b")).distinct()
-    labels = both.select(F.col("a").alias("node"), F.col("a").alias("root")).checkpoint()
-    turn = 0
-    while not edges.isEmpty():
-        turn += 1
-        around = edges.union(edges.select("b", "a"))
-        a, b = (F.struct(F.xxhash64(F.lit(turn), c).alias("hash"), F.col(c).alias("to")) for c in ("a", "b"))
-        step = around.groupBy("a").agg(F.least(F.min(a), F.min(b)).alias("m")).select(
-            F.col("a").alias("root"), F.col("m.to").alias("to")).checkpoint()
-        labels = (labels.join(step, "root", "left")
-                  .select("node", F.coalesce("to", "root").alias("root")).checkpoint())
-        edges = (edges.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b")
-                 .select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
-                 .where("a <> b").distinct().checkpoint())
-    return labels
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` that can be
     reached over links, for every row of ``docs``; a null id is never the smallest unless alone."""
@@ -190,8 +162,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id; all columns unchanged."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    dropped = stored(found.where("doc_id <> component_id").select("doc_id").distinct(), "dropped-near-copies")
-    rest = join_checked(docs, dropped, "doc_id", "left_anti")
-    return drop_copies(rest, ["doc_id"])
+    """``docs`` with one document of each group, that with the smallest id (null ids last); all columns unchanged.
+    Other texts stay even if they share a dropped document's id."""
+    found = near_duplicates(docs.select(document_key().alias("doc_id"), "text"), shingle_words, max_bits)
+    return one_row_each(docs, found.select(F.col("doc_id").alias("key"), (F.col("doc_id") == F.col("component_id")).alias("kept")))

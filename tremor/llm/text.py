@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremor.operators.joins import join_checked
 from tremor.session import new_work_dir
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -40,3 +41,25 @@ def stored(df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key(doc_id: Column, text_sha256: Column) -> Column:
+    """What tells rows apart: the id and the text, so that rows which share an id by mistake are judged one by one.
+    Never null, and ordered by id, null ids last."""
+    return F.struct(doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("doc_id"),
+                    F.xxhash64(text_sha256).alias("first"), F.xxhash64(F.lit(1), text_sha256).alias("second"))
+
+
+def document_key() -> Column:
+    """:func:`row_key` of the columns ``doc_id`` and ``text``; a null text counts as empty."""
+    return row_key(F.col("doc_id"), F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def one_row_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``docs`` with one row for each key that is ``kept``; ``verdicts`` has the ``key`` of every row and ``kept``."""
+    keys = stored(verdicts.groupBy("key").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                  .where("not kept or n > 1"), "dropped-documents")
+    keyed = docs.withColumn("_key", document_key())
+    clear = join_checked(keyed, keys.select(F.col("key").alias("_key")), "_key", "left_anti")
+    repeated = join_checked(keyed, keys.where("kept").select(F.col("key").alias("_key")), "_key", "left_semi")
+    return clear.unionByName(repeated.dropDuplicates(["_key"])).select(*docs.columns)

@@ -85,7 +85,9 @@ class WordScores(dict):
 def segments(places: list[int], scores: list[float], penalty: float = PENALTY) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments as (first place, last place, score): ``places`` have positive ``scores``,
     every place between them costs ``penalty``. Linear in the number of places."""
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum at the end
+    # First, last, sum before, sum at the end, and the last segment before it that starts lower (or -1): the search
+    # for such a segment skips those in between, which keeps it linear.
+    found: list[tuple[int, int, float, float, int]] = []
     total, previous = 0.0, -1
     for place, score in zip(places, scores, strict=True):
         total -= penalty * (place - previous - 1)
@@ -94,13 +96,13 @@ def segments(places: list[int], scores: list[float], penalty: float = PENALTY) -
         while True:
             j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= total:
                 break
             first, before = found[j][0], found[j][2]
             del found[j:]
-        found.append((first, place, before, total))
-    return [(a, b, end - start) for a, b, start, end in found]
+        found.append((first, place, before, total, j))
+    return [(a, b, end - start) for a, b, start, end, _ in found]
 
 
 def find_passages(docs: DataFrame, words: dict[str, float], rate: float, scale: float) -> DataFrame:
@@ -150,14 +152,15 @@ def calibrate(evidence: np.ndarray, toxic: np.ndarray, other: np.ndarray) -> tup
     return base, float(max(slope, 0)), float(shift)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, threshold: float = 0.5) -> DataFrame:
-    """``doc_id``, ``held_out``, ``passages``, ``score`` (the probability of label 1) and ``predicted``.
+def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, threshold: float = 0.5,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns ``keep`` of ``docs``, ``doc_id``, ``held_out``, ``passages``, ``score`` (the probability of label 1) and ``predicted``.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1; null rows are ignored); only documents that aren't
     ``held_out`` teach the model. A text without a toxic passage, as a null or empty one, gets
     the share of toxic labels among such texts.
     """
-    docs = docs.select("doc_id", "text", held_out.alias("held_out"))
+    docs = docs.select(*keep, "doc_id", "text", held_out.alias("held_out"))
     known = labels.where("label is not null and doc_id is not null").dropDuplicates(["doc_id"])
     labelled = join_checked(docs.where("not held_out"), known, "doc_id").select("text", "label")
     model = train_words(labelled)
@@ -167,4 +170,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, thresho
     probability = 1 / (1 + F.exp(-(slope * F.log1p("evidence") + shift)))
     return (find_passages(docs, *model)
             .withColumn("score", F.when(F.col("evidence") > 0, probability).otherwise(F.lit(base)))
-            .select("doc_id", "held_out", "passages", "score", (F.col("score") >= threshold).cast("int").alias("predicted")))
+            .select(*keep, "doc_id", "held_out", "passages", "score", (F.col("score") >= threshold).cast("int").alias("predicted")))
