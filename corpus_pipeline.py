@@ -2,7 +2,11 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame, which is written
 and read again as the next stage's documents, so a lost executor never costs more
-than the stage at work. All stages but the last return the columns of ``documents``.
+than the stage at work. All stages but the last return the columns of ``documents``,
+and any others that came with them.
+
+Null texts count as empty. Rows are told apart by id and text, so ids may be repeated
+or null. Without documents every stage returns none.
 """
 
 from __future__ import annotations
@@ -16,11 +20,14 @@ from tremor.operators.joins import join_checked
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without those judged toxic. Here all labelled documents teach the model."""
+    """Documents without those judged toxic. Here all labelled documents teach the model.
+
+    Rows are judged by their texts: one that shares its id with a toxic one stays, and a null id saves none."""
     labels = read_corpus(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scores = toxicity.score_toxicity(docs, labels, F.lit(False))
-    rejected = stored(scores.where("predicted = 1 and doc_id is not null").select("doc_id").distinct(), "toxic")
-    return join_checked(docs, rejected, "doc_id", "left_anti").select(*docs.columns)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    scores = toxicity.score_toxicity(docs.withColumn("_digest", digest), labels, F.lit(False), keep=("_digest",))
+    rejected = stored(scores.where("predicted = 1").select("_digest").distinct(), "toxic")
+    return join_checked(docs.withColumn("_digest", digest), rejected, "_digest", "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
