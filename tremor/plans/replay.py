@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.operators import replay
+from tremor.operators import history, replay
+from tremor.plans.topic import versions_of
 from tremor.session import configure
-from tremor.sources.tables import read_events, read_views
+from tremor.sources.tables import read_events, read_topic, read_views
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -39,3 +40,10 @@ def views_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def views_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 newest events of every render's display window."""
     return replay.window_recent(*_inputs(spark, tables_dir))
+
+
+def views_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI tiles that every render could have shown with what was stored or published by then."""
+    events, views = _inputs(spark, tables_dir)
+    periods = history.known_periods(versions_of(read_topic(spark, tables_dir)), events)
+    return history.views_as_known(periods, views)

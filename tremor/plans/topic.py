@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremor.operators.history import event_versions
 from tremor.operators.messages import (
     FLOAT32_FIELDS, RECORD_KEY, decode_messages, distinct_records, first_valid, is_malformed,
     is_valid, rejection,
@@ -126,6 +127,20 @@ def event_table_revise(spark: SparkSession, tables_dir: str, *, path: str | None
     return spark.read.schema(revised.schema).parquet(path).select(*revised.columns)
 
 
+def versions_of(records: DataFrame) -> DataFrame:
+    """The version history of every event in ``records``."""
+    columns = [*RECORD_KEY, "timestamp"]
+    return event_versions(decode_messages(distinct_records(records, [*columns, "value"]), keep=columns))
+
+
+def event_history(spark: SparkSession, tables_dir: str, *, path: str | None = None) -> DataFrame:
+    """Write the version history of every event to a new folder (by default under the shared
+    checkpoint folder) and return it as stored."""
+    path = path or new_work_dir(spark, "history")
+    versions_of(_records(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def differences_of(events: DataFrame, records: DataFrame) -> DataFrame:
     """Stored events that differ from the first valid topic version of their id by more than
     32-bit rounding, with the names of the differing fields."""
