@@ -63,7 +63,7 @@ def _earlier(times: Column, count: int, moment: Column, inclusive: bool = False)
     return F.aggregate(widths, F.lit(0), step)
 
 
-def _blocks(first: Column, end: Column, levels: int) -> Column:
+def blocks_of(first: Column, end: Column, levels: int) -> Column:
     """The blocks that make up the range from ``first`` to before ``end``: block n of level k begins at n * 2 ** k."""
     found = []
     for k in range(levels):
@@ -101,7 +101,7 @@ def views_as_known(periods: DataFrame, views: DataFrame) -> DataFrame:
         leaves = F.timestamp_micros(F.unix_micros("event_time") + F.col(hours).cast("long") * MICROS_PER_HOUR)
         gone = F.least("end", _earlier(times, count, leaves, inclusive=True))
         seen = rows.withColumn("_gone", gone).where("begin < _gone").checkpoint()
-        return seen.withColumn("_b", F.explode(_blocks(F.col("begin"), F.col("_gone"), levels))).select("*", "_b.*")
+        return seen.withColumn("_b", F.explode(blocks_of(F.col("begin"), F.col("_gone"), levels))).select("*", "_b.*")
 
     def each(name: str) -> Column:  # the settings in use are few: widgets offer them
         return F.explode(F.array(*[F.lit(r[0]) for r in views.select(name).distinct().collect()])).alias(name)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tremor.functions.measures import magnitude_micros
 from tremor.operators.analytics import floor_div
-from tremor.session import configure
+from tremor.operators.layout import compact_events
+from tremor.session import configure, new_work_dir
 from tremor.sources.tables import read_events
 
 # Rank accuracy of the delay percentiles: a returned value's rank is within
@@ -70,3 +71,10 @@ def magnitude_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Magnitude of completeness per magnitude type over the stored table."""
     configure(spark)
     return completeness_by_type(read_events(spark, tables_dir))
+
+
+def event_table_compact(spark: SparkSession, tables_dir: str, *, path: str | None = None) -> DataFrame:
+    """Rewrite the event table, which small batches leave in many files, for lookups by time, area and magnitude: to a new
+    folder, by default under the shared checkpoint folder."""
+    configure(spark)
+    return compact_events(read_events(spark, tables_dir), path or new_work_dir(spark, "compacted"))

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.operators import history, replay
+from tremor.operators import history, replay, rollup
 from tremor.plans.topic import versions_of
-from tremor.session import configure
+from tremor.session import configure, new_work_dir
 from tremor.sources.tables import read_events, read_topic, read_views
 
 
@@ -47,3 +47,12 @@ def views_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, views = _inputs(spark, tables_dir)
     periods = history.known_periods(versions_of(read_topic(spark, tables_dir)), events)
     return history.views_as_known(periods, views)
+
+
+def rollup_quantiles(spark: SparkSession, tables_dir: str, *, path: str | None = None) -> DataFrame:
+    """Medians and 95th percentiles of every render's display window, from an hourly rollup that is
+    written to a new folder first (by default under the shared checkpoint folder)."""
+    events, views = _inputs(spark, tables_dir)
+    path = path or new_work_dir(spark, "hourly-rollup")
+    rollup.hourly_rollup(events).write.parquet(path)
+    return rollup.window_quantiles(spark.read.parquet(path), events, views)
