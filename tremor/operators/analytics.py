@@ -87,8 +87,8 @@ def width_units(lo: int, hi: int, nbins: int) -> int:
 
 
 def magnitude_units(mag: Column) -> Column:
-    """Magnitude rounded to 6 decimals, in histogram units (exact long)."""
-    return magnitude_micros(mag) * F.lit(_MICRO_TO_UNIT)
+    """Magnitude rounded to 6 decimals, in histogram units (exact long); null beyond what a long holds."""
+    return F.try_multiply(magnitude_micros(mag), F.lit(_MICRO_TO_UNIT))
 
 
 def floor_div(a: Column, b: Column) -> Column:
@@ -105,20 +105,63 @@ def bin_edges(bin_index: Column, width_units: Column) -> tuple[Column, Column]:
     return units_to_double(start), units_to_double(start + width_units)
 
 
+class ExactBins:
+    """Bins of magnitudes in whole units, exact in decimal."""
+
+    units = staticmethod(magnitude_units)
+    width = staticmethod(histogram_width_units)
+    index = staticmethod(floor_div)
+    edges = staticmethod(bin_edges)
+
+
+class WideBins:
+    """Bins of magnitudes too large for whole units, in floating point: there six decimals don't exist any more."""
+
+    @staticmethod
+    def units(mag: Column) -> Column:
+        return F.when(~F.isnan(mag) & (F.abs(mag) < float("inf")), mag)
+
+    @staticmethod
+    def width(lo: Column, hi: Column, nbins: Column) -> Column:
+        need = hi / nbins - lo / nbins  # the range itself may be too large
+        power = F.floor(F.log10(need)) - 1
+        candidates = F.array(*[F.pow(F.lit(10.0), power + k) * m for k in range(3) for m in (1, 2, 5)])
+        return F.when(lo == hi, F.lit(0.1)).otherwise(F.get(F.filter(candidates, lambda c: c >= need), F.lit(0)))
+
+    @staticmethod
+    def index(mag: Column, width: Column) -> Column:
+        bins = F.least(F.greatest(mag / width, F.lit(-1.7e308)), F.lit(1.7e308))
+        return F.when(F.abs(bins) < 2.0**53, F.floor(bins).cast("double")).otherwise(bins)
+
+    @staticmethod
+    def edges(index: Column, width: Column) -> tuple[Column, Column]:
+        return index * width, (index + 1) * width
+
+
+LARGEST_EXACT = 9e10
+
+
+def bins_for(largest: float | None) -> type[ExactBins] | type[WideBins]:
+    """How to bin magnitudes of which none is larger, whatever its sign."""
+    return WideBins if largest is not None and largest >= LARGEST_EXACT else ExactBins
+
+
 def magnitude_histogram(window: DataFrame, nbins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts per fixed-width, left-closed magnitude bin; empty bins omitted.
 
-    The width comes from a one-row min/max aggregate, fetched once and used as
-    a literal; bins are then one partially-aggregated ``groupBy``.
+    Every finite magnitude is counted. The width comes from a one-row min/max aggregate, fetched once
+    and used as a literal; bins are then one partially-aggregated ``groupBy``.
     """
-    units = window.select(magnitude_units(F.col("magnitude")).alias("u")).where(F.col("u").isNotNull())
-    lo, hi = units.agg(F.min("u"), F.max("u")).first()
-    if lo is None:
+    finite = window.select(WideBins.units(F.col("magnitude")).alias("magnitude")).where("magnitude is not null")
+    bins = bins_for(finite.agg(F.max(F.abs("magnitude"))).first()[0])
+    units = finite.select(bins.units(F.col("magnitude")).alias("u"))
+    found = units.agg(F.min("u").alias("lo"), F.max("u").alias("hi")).where("lo is not null").select(
+        bins.width(F.col("lo"), F.col("hi"), F.lit(nbins))).first()
+    if found is None:
         return window.sparkSession.createDataFrame([], "bin_start double, bin_end double, event_count long")
-    width = F.lit(width_units(lo, hi, nbins)).cast("long")
-    binned = units.select(floor_div(F.col("u"), width).alias("bin"), width.alias("w"))
-    counts = binned.groupBy("bin", "w").agg(F.count(F.lit(1)).alias("event_count"))
-    start, end = bin_edges(F.col("bin"), F.col("w"))
+    width = F.lit(found[0]).cast("double" if bins is WideBins else "long")
+    counts = units.groupBy(bins.index(F.col("u"), width).alias("bin")).agg(F.count(F.lit(1)).alias("event_count"))
+    start, end = bins.edges(F.col("bin"), width)
     return counts.select(start.alias("bin_start"), end.alias("bin_end"), "event_count")
 
 

@@ -27,9 +27,7 @@ from tremor.config import HISTOGRAM_BINS, RECENT_ROWS, TIME_WINDOW_HOURS
 from tremor.functions.geo import cell_centre, cell_index, grid_size, grid_size_col
 from tremor.functions.measures import duration_minutes, magnitude_micros, max_tenths, mean_tenths
 from tremor.functions.time import MICROS_PER_HOUR, hour_bucket, time_label
-from tremor.operators.analytics import (
-    bin_edges, floor_div, histogram_width_units, magnitude_units,
-)
+from tremor.operators.analytics import WideBins, bins_for
 from tremor.operators.joins import join_checked
 from tremor.operators.swarms import cell_partials
 from tremor.operators.window import newest_first_order, since
@@ -231,19 +229,22 @@ def window_histograms(events: DataFrame, views: DataFrame, nbins: int = HISTOGRA
     """
     views = with_display_bound(views)
     lookbacks = _numbered(views.select("lower").distinct(), [])
-    units = _pruned(events, lookbacks).select("event_time", magnitude_units(F.col("magnitude")).alias("u")).where("u is not null")
-    counted = _with_interval(units, lookbacks, []).groupBy("interval", "u").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    finite = _pruned(events, lookbacks).select("event_time", WideBins.units(F.col("magnitude")).alias("magnitude")).where(
+        "magnitude is not null")
+    counted = _with_interval(finite, lookbacks, []).groupBy("interval", "magnitude").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    bins = bins_for(counted.agg(F.max(F.abs("magnitude"))).first()[0])
+    counted = counted.withColumn("u", bins.units(F.col("magnitude")))
     ranges = _running(counted.groupBy("interval").agg(F.min("u").alias("lo"), F.max("u").alias("hi")), [], lo=F.min, hi=F.max)
-    widths = _each_lookback(ranges).select("index", histogram_width_units(F.col("lo"), F.col("hi"), F.lit(nbins)).alias("w")).checkpoint()
+    widths = _each_lookback(ranges).select("index", bins.width(F.col("lo"), F.col("hi"), F.lit(nbins)).alias("w")).checkpoint()
     in_use = sorted(r["w"] for r in widths.select("w").distinct().collect())
     if not in_use:
         return views.sparkSession.createDataFrame(
             [], "view_id long, bin_start double, bin_end double, event_count long")
     binned = counted.select("interval", "u", "n", F.explode(F.array(*[F.lit(w) for w in in_use])).alias("w")).groupBy(
-        "interval", "w", floor_div(F.col("u"), F.col("w")).alias("bin")).agg(F.sum("n").alias("event_count"))
+        "interval", "w", bins.index(F.col("u"), F.col("w")).alias("bin")).agg(F.sum("n").alias("event_count"))
     totals = _each_lookback(_running(binned, ["w", "bin"], event_count=F.sum))
     per_bin = totals.join(widths, ["index", "w"]).join(lookbacks, "index").select("lower", "w", "bin", "event_count").checkpoint()
-    start, end = bin_edges(F.col("bin"), F.col("w"))
+    start, end = bins.edges(F.col("bin"), F.col("w"))
     return views.select("view_id", "lower").join(per_bin, "lower").select(
         "view_id", start.alias("bin_start"), end.alias("bin_end"),
         F.col("event_count").cast("long").alias("event_count"))
