@@ -46,6 +46,9 @@ def test_an_insert_is_repeated_as_it_was(spark, scratch):
     assert sorted(map(str, again.collect())) == sorted(map(str, first.collect())) and store.scan().count() == 5
     moved = frame(spark, [event("a3", "2023-12-01 00:00:00", 1.0, 2.0, 3.0, 1.0)]).select(*EVENT_FIELDS)
     assert store.insert_batch(moved, f"{scratch}/record/1").count() == 0
+    store.insert_if_absent(frame(spark, WORKED[:7]).select(*EVENT_FIELDS))  # a batch job between two of the stream's batches
+    last = store.insert_batch(frame(spark, WORKED).select(*EVENT_FIELDS), f"{scratch}/record/2")
+    assert sorted(r.event_id for r in last.collect()) == ["b3", "f1"] and store.scan().count() == len(WORKED)
 
 
 @pytest.mark.parametrize("step", ["append", "log"])

@@ -35,6 +35,9 @@ class IdTable:
         self._sort(ids, buckets)
         make_folder(self.spark, f"{self.path}/buckets={buckets}/tail/0")  # only now the table exists
 
+    def exists(self) -> bool:
+        return bool(self._layouts())
+
     def _layouts(self) -> list[int]:
         names = [int(n.split("=")[1]) for n in names_in(self.spark, self.path) if n.startswith("buckets=")]
         return [n for n in names if path_exists(self.spark, f"{self.path}/buckets={n}/tail")]
@@ -66,9 +69,12 @@ class IdTable:
         held = held.join(F.broadcast(rows.select("event_id")), "event_id", "left_semi")
         return rows.join(F.broadcast(held), "event_id", "left_anti")
 
-    def add(self, ids: DataFrame) -> None:
-        """Add the ids of a batch, as one file: batches are of bounded size."""
+    def add(self, ids: DataFrame, count: int = 0) -> None:
+        """Add the ids of a batch, as one file. A job of so many ids (``count``) that they would fill a bucket sorts them at once."""
         [buckets] = self._layouts()
+        if count > IDS_PER_BUCKET:
+            self._sort(ids, buckets)
+            return
         tail = self._tail(buckets)
         ids.select("event_id").coalesce(1).write.mode("append").parquet(tail)
         if sum(n.startswith("part-") for n in names_in(self.spark, tail)) >= self.tail_batches:

@@ -81,6 +81,9 @@ class EventStore:
         n = new.count()
         if n:
             self.append(new, n)
+        ids = IdTable(self.spark, f"{self.path}-ids")
+        if ids.exists():  # a stream inserts here too; all of these ids are stored by now
+            ids.add(rows, rows.count())
         return new
 
     def insert_batch(self, rows: DataFrame, record: str, ingested_at: datetime | None = None) -> DataFrame:
