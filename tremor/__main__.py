@@ -24,7 +24,7 @@ JOBS = {
                 "feed_revisions", "feed_publish"]),
         (topic, ["message_decode", "message_decode_float32", "message_quarantine", "message_rebuild",
                  "message_revisions", "message_ingest_audit"]),
-        (monitoring, ["ingest_delay", "magnitude_completeness"]),
+        (monitoring, ["ingest_delay", "magnitude_completeness", "aftershock_sequences", "region_activity"]),
     ]
     for name in names
 }

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KM_PER_DEGREE = 111
+EARTH_RADIUS_KM = 6371.0
 
 
 def grid_size(radius_km: float) -> float:
@@ -81,3 +82,16 @@ def cell_centre(index: Column, grid: Column | float) -> Column:
 def grid_size_decimal_of(grid: float) -> Decimal:
     """A grid size given in degrees, as the 3-place decimal it stands for."""
     return Decimal(repr(float(grid))).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)
+
+
+def unit_vector(latitude: Column, longitude: Column) -> tuple[Column, Column, Column]:
+    """The point on a sphere of radius 1, seen from its centre."""
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+
+
+def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Distance over the ground between two positions in degrees (haversine, precise for close ones)."""
+    half_lat, half_lon = (F.sin(F.radians(b - a) / 2) for a, b in ((lat_a, lat_b), (lon_a, lon_b)))
+    h = half_lat * half_lat + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half_lon * half_lon
+    return F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * F.lit(2 * EARTH_RADIUS_KM)

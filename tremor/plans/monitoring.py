@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremor.config import REPORT_AS_OF
 from tremor.functions.measures import magnitude_micros
+from tremor.operators import decluster, regions
 from tremor.operators.analytics import floor_div
 from tremor.operators.layout import compact_events
 from tremor.session import configure, new_work_dir
@@ -78,3 +82,15 @@ def event_table_compact(spark: SparkSession, tables_dir: str, *, path: str | Non
     folder, by default under the shared checkpoint folder."""
     configure(spark)
     return compact_events(read_events(spark, tables_dir), path or new_work_dir(spark, "compacted"))
+
+
+def aftershock_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored event with its mainshock, so that background activity can be told from aftershocks."""
+    configure(spark)
+    return decluster.aftershock_sequences(read_events(spark, tables_dir))
+
+
+def region_activity(spark: SparkSession, tables_dir: str, *, as_of: datetime | str | None = REPORT_AS_OF) -> DataFrame:
+    """Each region's events of the last day against its daily average over the six days before."""
+    configure(spark)
+    return regions.region_activity(read_events(spark, tables_dir), as_of)

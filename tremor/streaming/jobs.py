@@ -95,7 +95,7 @@ def store_batch(store, rows: DataFrame, batch_id: int, checkpoint: str) -> DataF
     return store.insert_batch(rows, f"{checkpoint}/inserts/{batch_id}")
 
 
-def _write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows (bounded by the trigger size) as a single
     file under its own ``batch_id`` partition. A replay of the batch computes
     the same rows, so a partition that is already there is left as it is."""
@@ -123,7 +123,7 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
             if n_rejected:
                 rejected = batch.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull()).select(
                     "snapshot_id", "position", "event_id", "reason", "feature_json")
-                _write_batch_once(rejected, quarantine_path, batch_id)
+                write_batch_once(rejected, quarantine_path, batch_id)
             if n_valid:
                 valid = batch.where(F.col("event_id").isNotNull() & is_complete()).select(*EVENT_FIELDS)
                 store_batch(store, valid, batch_id, checkpoint)
@@ -155,7 +155,7 @@ def run_feed_publish(spark: SparkSession, landing: str, target: str, checkpoint:
             n, *snapshots = batch.agg(F.count("event_id"), F.min("snapshot_id"), F.max("snapshot_id")).first()
             _one_snapshot(*snapshots)
             if n:
-                _write_batch_once(messages, target, batch_id)
+                write_batch_once(messages, target, batch_id)
         finally:
             batch.unpersist()
 
@@ -216,12 +216,12 @@ def run_message_ingest(spark: SparkSession, source: dict, store: EventStore | Jd
             rejected = decoded.where(~is_malformed()).withColumn("reason", rejection()).where(
                 F.col("reason").isNotNull()).select(
                 *RECORD_KEY, "event_id", "reason", F.col("value").cast("string").alias("value_text"))
-            _write_batch_once(rejected, quarantine_path, batch_id)
+            write_batch_once(rejected, quarantine_path, batch_id)
             winners = first_valid(decoded).select(*EVENT_FIELDS).persist()
             inserted = store_batch(store, winners, batch_id, checkpoint)
             winners.unpersist()
             if audit_path:
-                _write_batch_once(batch_audit(decoded, inserted, batch_id), audit_path, batch_id)
+                write_batch_once(batch_audit(decoded, inserted, batch_id), audit_path, batch_id)
             if after_batch:
                 after_batch(batch_id)
         finally:
@@ -342,7 +342,7 @@ def run_dashboard_refresh(spark: SparkSession, events_path: str, views_landing:
         try:
             if not batch.isEmpty():
                 log = refresh_renders(EventStore(spark, events_path).scan(), batch, out, tick=batch_id)
-                _write_batch_once(log, log_path, batch_id)
+                write_batch_once(log, log_path, batch_id)
         finally:
             batch.unpersist()
 
@@ -364,7 +364,7 @@ def run_clock_refresh(spark: SparkSession, events_path: str, out: str, log_path:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         view = {**chosen, "view_id": batch_id, "viewed_at": datetime.now(timezone.utc)}
         log = refresh_dashboard(EventStore(spark, events_path).scan(), view, out, tick=batch_id)
-        _write_batch_once(log, log_path, batch_id)
+        write_batch_once(log, log_path, batch_id)
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
     writer = ticks.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
