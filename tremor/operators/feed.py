@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tremor.functions.codec import is_json, parse_json
 from tremor.functions.feature import split_coordinates, tsunami_flag
 from tremor.functions.time import epoch_ms_to_time
-from tremor.operators.copies import drop_copies
+from tremor.operators.copies import drop_stored_copies
 from tremor.schemas import FEATURE_SCHEMA, FEED_DOCUMENT_SCHEMA, REQUIRED_FIELDS, STRICT_JSON
 
 ARRIVAL_ORDER = ["fetched_at", "snapshot_id", "position"]
@@ -23,7 +23,7 @@ ARRIVAL_ORDER = ["fetched_at", "snapshot_id", "position"]
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot: rows landed twice are identical copies; only
     those are deduplicated (see :mod:`tremor.operators.copies`)."""
-    return drop_copies(snapshots.select("snapshot_id", "fetched_at", "body"), ["snapshot_id"])
+    return drop_stored_copies(snapshots.select("snapshot_id", "fetched_at", "body"), ["snapshot_id"])
 
 
 def parse_documents(snapshots: DataFrame) -> DataFrame:

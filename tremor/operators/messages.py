@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tremor.functions.codec import parse_json
 from tremor.functions.time import parse_event_time
-from tremor.operators.copies import drop_copies
+from tremor.operators.copies import drop_stored_copies
 from tremor.schemas import EVENT_FIELDS, MESSAGE_SCHEMA, REQUIRED_FIELDS
 
 RECORD_KEY = ["partition", "offset"]
@@ -24,7 +24,7 @@ FLOAT32_FIELDS = ["magnitude", "latitude", "longitude", "depth_km"]
 def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (partition, offset): records exported twice are identical
     copies; only those are deduplicated (see :mod:`tremor.operators.copies`)."""
-    return drop_copies(records.select(*(columns or RECORD_KEY + ["value"])), RECORD_KEY)
+    return drop_stored_copies(records.select(*(columns or RECORD_KEY + ["value"])), RECORD_KEY)
 
 
 def value_text(value: Column) -> Column:
