@@ -212,3 +212,16 @@ def test_feed_stream_has_no_python_step(spark, scratch):
     land_snapshot(f"{scratch}/landing", 1, SNAPS[0])
     plan = jobs.first_seen_features(jobs.read_snapshot_stream(spark, f"{scratch}/landing"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_first_versions_win_within_and_across_batches(spark, scratch):
+    """Several documents in one micro-batch and in one file; one lands again later."""
+    landing, store = f"{scratch}/landing", EventStore(spark, f"{scratch}/store")
+    rows = [(i, datetime(2024, 1, 30, 0, i), f"landing/{i}.geojson", b) for i, b in enumerate(SNAPS, start=1)]
+    for part in (rows[:0:-1] + rows[:1], rows[2:]):
+        spark.createDataFrame(part, SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_feed_ingest(spark, landing, store, f"{scratch}/ckpt", f"{scratch}/q", trigger="availableNow").awaitTermination()
+    assert [(r[0], r[1]) for r in stored_rows(store)] == [("b", 3.0), ("c", 3.0), ("d", 3.0)]
+    rejected = spark.read.parquet(f"{scratch}/q").collect()
+    assert sorted((r.snapshot_id, r.position, r.reason) for r in rejected) == [(1, 0, "magnitude"), (3, 2, "event_id")]
+    assert all(r.feature_json for r in rejected)

@@ -56,18 +56,6 @@ def explode_features(snapshots: DataFrame) -> DataFrame:
     return exploded.where(F.col("position").isNotNull())
 
 
-def explode_first_features(snapshots: DataFrame) -> DataFrame:
-    """Like :func:`explode_features`, but of a document's features with the same id only the first.
-
-    Array functions within each document do this, so it also works on a stream."""
-    docs = parse_documents(snapshots)
-    marked = F.array_sort(F.transform("features", lambda f, i: F.struct(
-        F.from_json(f, "id string", STRICT_JSON)["id"].alias("_id"), i.alias("position"), f.alias("feature_json"))))
-    docs = docs.select("snapshot_id", "fetched_at", marked.alias("_marked"))
-    firsts = F.filter("_marked", lambda f, i: f["_id"].isNull() | ~f["_id"].eqNullSafe(F.get("_marked", i - 1)["_id"]))
-    return docs.select("snapshot_id", "fetched_at", F.inline_outer(firsts)).drop("_id").where(F.col("position").isNotNull())
-
-
 def flatten_features(features: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Features to flat events, keeping the ``keep`` columns in front. Each
     feature is parsed once (a generator over the parsed struct)."""

@@ -19,7 +19,7 @@ from tremor.config import INGEST_TRIGGER, REFRESH_TRIGGER, TIME_WINDOW_HOURS
 from tremor.functions.codec import encode_message_bytes
 from tremor.operators import analytics, replay, swarms
 from tremor.operators.feed import (
-    ARRIVAL_ORDER, explode_features, explode_first_features, flatten_features, is_complete, reject_reason,
+    ARRIVAL_ORDER, explode_features, flatten_features, is_complete, reject_reason,
 )
 from tremor.operators.messages import (
     RECORD_KEY, decode_messages, first_valid, is_malformed, is_valid, rejection,
@@ -34,6 +34,7 @@ from tremor.streaming.state import dedup_stream
 
 
 MAX_FILE_AGE = "36500d"  # files count however late they land
+SNAPSHOTS_PER_BATCH = 32
 
 
 def read_snapshot_stream(spark: SparkSession, landing: str, per_trigger: int = 1) -> DataFrame:
@@ -68,23 +69,20 @@ def _start(spark: SparkSession, writer, trigger: str | None, state_partitions: i
 
 
 def first_seen_features(snapshots: DataFrame) -> DataFrame:
-    """Stream of the first occurrence of each feature id, plus every feature
-    without an id (keyed by its own snapshot and position).
+    """Stream of the first occurrence of each feature id, in the micro-batch that brings it, plus every feature
+    without an id (keyed by its own snapshot and position). Write it in update mode.
 
-    A micro-batch holds one snapshot, whose own repeats go first; so whichever row of an id
-    Spark's deduplication meets first is the earliest."""
-    flat = flatten_features(explode_first_features(snapshots.select("snapshot_id", "fetched_at", "body")),
+    The state holds each key's first occurrence and the time of its micro-batch, which a repeated
+    micro-batch keeps. So a micro-batch may take any number of snapshots. ``feature_json`` is null for features that
+    have all they need: only rejects are shown as they came."""
+    flat = flatten_features(explode_features(snapshots.select("snapshot_id", "fetched_at", "body")),
                             keep=ARRIVAL_ORDER + ["feature_json"])
-    keyed = flat.withColumn("_key", F.coalesce(
-        F.col("event_id"),
-        F.concat(F.lit("\u0000"), F.col("snapshot_id").cast("string"), F.lit(":"),
-                 F.col("position").cast("string"))))
-    return keyed.dropDuplicates(["_key"]).drop("_key")
-
-
-def _one_snapshot(first: int | None, last: int | None) -> None:
-    if first != last:
-        raise ValueError(f"snapshots {first} and {last} landed in one file; each needs its own, or versions could mix")
+    key = F.coalesce(F.col("event_id"), F.concat(F.lit("\u0000"), F.col("snapshot_id").cast("string"), F.lit(":"),
+                                                 F.col("position").cast("string")))
+    first = F.struct(*ARRIVAL_ORDER, *EVENT_FIELDS, F.when(reject_reason().isNotNull(), F.col("feature_json")).alias("feature_json"))
+    timed = flat.select(key.alias("_key"), first.alias("_seen"), F.current_timestamp().alias("_batch"))
+    seen = timed.groupBy("_key").agg(F.min("_seen").alias("_first"), F.min("_batch").alias("_since"))
+    return seen.where(F.col("_since") == F.current_timestamp()).select("_first.*")
 
 
 def store_batch(store, rows: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
@@ -108,7 +106,7 @@ def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
 def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkpoint: str,
                     quarantine_path: str, trigger: str | None = None,
                     state_partitions: int | None = None) -> StreamingQuery:
-    """Feed snapshots to the event table, one snapshot per trigger. First-seen
+    """Feed snapshots to the event table. First-seen
     dedup runs before the null check (an id first seen without a magnitude is
     never stored); incomplete first occurrences go to quarantine."""
 
@@ -116,10 +114,7 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
         batch = batch.persist()
         try:
             # One pass for both counts; an empty side writes nothing.
-            n_rejected, n_valid, *snapshots = batch.agg(
-                F.count_if(reject_reason().isNotNull()), F.count_if(is_complete()),
-                F.min("snapshot_id"), F.max("snapshot_id")).first()
-            _one_snapshot(*snapshots)
+            n_rejected, n_valid = batch.agg(F.count_if(reject_reason().isNotNull()), F.count_if(is_complete())).first()
             if n_rejected:
                 rejected = batch.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull()).select(
                     "snapshot_id", "position", "event_id", "reason", "feature_json")
@@ -132,12 +127,12 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
 
     # First-seen rows per micro-batch, in each progress update
     # (``query.lastProgress["observedMetrics"]["first_seen_features"]``).
-    stream = first_seen_features(read_snapshot_stream(spark, landing)).observe(
+    stream = first_seen_features(read_snapshot_stream(spark, landing, SNAPSHOTS_PER_BATCH)).observe(
         "first_seen_features",
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("event_id").isNull()).alias("without_id"),
     )
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(spark, writer, trigger, state_partitions)
 
 
@@ -150,17 +145,16 @@ def run_feed_publish(spark: SparkSession, landing: str, target: str, checkpoint:
         # Persisted: the stateful step runs once although the batch is read twice.
         batch = batch.persist()
         try:
-            messages = batch.where(F.col("event_id").isNotNull()).select(
+            named = batch.where(F.col("event_id").isNotNull())
+            messages = named.coalesce(1).sortWithinPartitions(*ARRIVAL_ORDER).select(
                 F.lit(None).cast("binary").alias("key"), encode_message_bytes().alias("value"))
-            n, *snapshots = batch.agg(F.count("event_id"), F.min("snapshot_id"), F.max("snapshot_id")).first()
-            _one_snapshot(*snapshots)
-            if n:
+            if not named.isEmpty():
                 write_batch_once(messages, target, batch_id)
         finally:
             batch.unpersist()
 
-    stream = first_seen_features(read_snapshot_stream(spark, landing))
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    stream = first_seen_features(read_snapshot_stream(spark, landing, SNAPSHOTS_PER_BATCH))
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(spark, writer, trigger, state_partitions)
 
 
