@@ -51,3 +51,13 @@ def test_no_events(spark):
 def test_matches_sql(spark, sf001, odd_dir):
     assert assert_same(dashboard.swarm_catalogue(spark, sf001), statement("swarm_catalogue"), sf001)
     assert_same(dashboard.swarm_catalogue(spark, odd_dir), statement("swarm_catalogue"), odd_dir)
+
+
+def test_long_chains_are_planned_from_real_sizes(spark):
+    """Estimated sizes must not multiply from round to round: planning would take longer each time."""
+    from pyspark.sql import functions as F
+    from tremor.operators.graph import components
+
+    found = components(spark.range(1, 400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")))
+    assert found.select("root").distinct().count() == 1 and found.count() == 400
+    assert int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()) < 10**9
