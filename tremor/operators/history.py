@@ -12,6 +12,10 @@ blocks it lies in, one of each size. So neither side meets the other row by row,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,16 +55,22 @@ def known_periods(versions: DataFrame, stored: DataFrame) -> DataFrame:
         before.drop("event_id"))
 
 
-def _earlier(times: Column, count: int, moment: Column, inclusive: bool = False) -> Column:
-    """How many of the sorted ``times`` (microseconds) lie before ``moment`` (or at it), by binary search."""
-    moment = F.unix_micros(moment)
+def _place_among(moments: list[int], inclusive: bool = False) -> Callable[[Column], Column]:
+    """A function that says how many of the sorted ``moments`` lie before a time in microseconds (or at it).
+
+    It counts as not deterministic, so that filters on its result don't compute it again."""
+    times, side = np.array(moments), "right" if inclusive else "left"
+
+    @F.pandas_udf("int")
+    def place(at: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(times, at.to_numpy(), side=side))
 
-    def step(low: Column, width: Column) -> Column:
-        at = F.get(times, low + width - 1)
-        return F.when((low + width <= count) & ((at <= moment) if inclusive else (at < moment)), low + width).otherwise(low)
+    return place.asNondeterministic()
 
-    widths = F.array(*[F.lit(1 << b) for b in reversed(range(count.bit_length()))])
-    return F.aggregate(widths, F.lit(0), step)
+
+def _own_place(places: Column, place: Column) -> Column:
+    """How many of the few ``places`` lie before ``place``."""
+    return F.size(F.filter(places, lambda p: p < place))
 
 
 def blocks_of(first: Column, end: Column, levels: int) -> Column:
@@ -84,48 +94,69 @@ def views_as_known(periods: DataFrame, views: DataFrame) -> DataFrame:
         return views.sparkSession.createDataFrame([], "view_id long, event_count long, max_magnitude double, "
                                                       "avg_magnitude double, avg_depth_km double, active_swarms long")
     levels = count.bit_length() + 1
-    times = F.split(F.lit(",".join(map(str, moments))), ",").cast("array<bigint>")  # folded to a constant
+    micros, place_of, place_after = F.unix_micros, _place_among(moments), _place_among(moments, inclusive=True)
     views = views.select(
         "view_id", "viewed_at", display_hours(F.col("time_window")).alias("hours"), "swarm_window_h",
         F.col("swarm_radius_km").cast("double").alias("radius_km"), "swarm_min_events",
-        _earlier(times, count, F.col("viewed_at")).alias("place")).checkpoint()
-    own = views.withColumn("_own", F.explode(F.array(*[F.struct(
-        F.lit(k).alias("level"), F.shiftright("place", k).alias("block")) for k in range(levels)]))).select("*", "_own.*")
+        place_of(micros("viewed_at")).alias("place")).checkpoint()
+
+    def blocks_around(place: str, levels: int) -> DataFrame:
+        """Each render once for each block that its ``place`` lies in."""
+        return views.withColumn("_own", F.explode(F.array(*[F.struct(
+            F.lit(k).alias("level"), F.shiftright(place, k).alias("block")) for k in range(levels)]))).select("*", "_own.*")
 
-    begin = F.when(F.col("known_from").isNull(), 0).otherwise(_earlier(times, count, F.col("known_from")))
-    end = F.when(F.col("known_to").isNull(), count).otherwise(_earlier(times, count, F.col("known_to")))
-    placed = periods.select("*", begin.alias("begin"), end.alias("end")).where("begin < end").checkpoint()
+    # What left the longest look-back before the first render is seen by none.
+    longest = views.agg(F.max(F.greatest("hours", "swarm_window_h"))).first()[0]
+    recent = periods.where(micros("event_time") >= moments[0] - int(longest) * MICROS_PER_HOUR)
+    placed = recent.select(
+        "*", place_of(F.coalesce(micros("known_from"), F.lit(moments[0]))).alias("begin"),
+        place_of(F.coalesce(micros("known_to"), F.lit(moments[-1] + 1))).alias("end")).where("begin < end").checkpoint()
 
-    def in_blocks(rows: DataFrame, hours: str) -> DataFrame:
-        """``rows`` once for each block of renders whose look-back of so many hours holds them."""
-        leaves = F.timestamp_micros(F.unix_micros("event_time") + F.col(hours).cast("long") * MICROS_PER_HOUR)
-        gone = F.least("end", _earlier(times, count, leaves, inclusive=True))
-        seen = rows.withColumn("_gone", gone).where("begin < _gone").checkpoint()
-        return seen.withColumn("_b", F.explode(blocks_of(F.col("begin"), F.col("_gone"), levels))).select("*", "_b.*")
+    def seen_for(rows: DataFrame, hours: str) -> DataFrame:
+        """``rows`` that a look-back of so many ``hours`` shows to the renders from ``begin`` to before ``gone``."""
+        leaves = micros("event_time") + F.col(hours).cast("long") * MICROS_PER_HOUR
+        return rows.withColumn("gone", F.least("end", place_after(leaves))).where("begin < gone")
 
     def each(name: str) -> Column:  # the settings in use are few: widgets offer them
         return F.explode(F.array(*[F.lit(r[0]) for r in views.select(name).distinct().collect()])).alias(name)
 
-    tiles = in_blocks(placed.select("*", each("hours")), "hours").groupBy("hours", "level", "block").agg(
+    # Versions that the same renders see are added up before they are dealt to blocks.
+    alike = seen_for(placed.select("*", each("hours")), "hours").groupBy("hours", "begin", "gone").agg(
         F.count(F.lit(1)).alias("n"), F.max("magnitude").alias("top"), F.sum("magnitude").alias("magnitudes"),
         F.count("magnitude").alias("n_magnitudes"), F.sum("depth_km").alias("depths"), F.count("depth_km").alias("n_depths"))
-    shown = own.join(tiles, ["hours", "level", "block"]).groupBy("view_id").agg(
+    tiles = alike.withColumn("_b", F.explode(blocks_of(F.col("begin"), F.col("gone"), levels))).select("*", "_b.*").groupBy(
+        "hours", "level", "block").agg(F.max("top").alias("top"), *[F.sum(c).alias(c) for c in (
+            "n", "magnitudes", "n_magnitudes", "depths", "n_depths")])
+    shown = blocks_around("place", levels).join(tiles, ["hours", "level", "block"]).groupBy("view_id").agg(
         F.sum("n").alias("event_count"), F.max("top").alias("max_magnitude"),
         (F.sum("magnitudes") / F.sum("n_magnitudes")).alias("avg_magnitude"),
         F.try_divide(F.sum("depths"), F.sum("n_depths")).alias("avg_depth_km"))
 
-    settings = views.groupBy("swarm_window_h", "radius_km").agg(F.min("swarm_min_events").alias("least")).collect()
-    offered = F.explode(F.array(*[F.struct(
-        F.lit(s.swarm_window_h).alias("swarm_window_h"), F.lit(s.radius_km).alias("radius_km"), F.lit(s.least).alias("least"),
-        F.lit(grid_size(s.radius_km)).alias("grid")) for s in settings]))
-    cell = ["swarm_window_h", "radius_km", "lat_index", "lon_index"]
-    tagged = in_blocks(placed.select("event_time", "latitude", "longitude", "begin", "end", offered.alias("_s")).select("*", "_s.*"),
-                       "swarm_window_h").withColumns({
-        "lat_index": cell_index(F.col("latitude"), F.col("grid")), "lon_index": cell_index(F.col("longitude"), F.col("grid"))})
-    per_block = tagged.groupBy(*cell, "least", "level", "block").agg(F.count(F.lit(1)).alias("n"))
+    # Few renders share their swarm settings, so each setting numbers its own renders: an event
+    # meets only the settings whose renders see it, and the blocks are those of these few.
+    setting = ["swarm_window_h", "radius_km"]
+    views = views.withColumn("own_place", F.dense_rank().over(Window.partitionBy(*setting).orderBy("place")) - 1).checkpoint()
+    offered = views.groupBy(*setting).agg(
+        F.min("swarm_min_events").alias("least"), F.collect_set("place").alias("places"),
+        F.min("place").alias("first"), F.max("place").alias("last"))
+    grids = F.create_map(*[F.lit(x) for r in views.select("radius_km").distinct().collect() for x in (r[0], grid_size(r[0]))])
+    offered = offered.withColumn("grid", F.element_at(grids, F.col("radius_km"))).checkpoint()
+    most = offered.agg(F.max(F.size("places"))).first()[0]
+    windowed = seen_for(placed.select("event_time", "latitude", "longitude", "begin", "end", each("swarm_window_h")), "swarm_window_h")
+    met = windowed.alias("e").join(F.broadcast(offered).alias("s"), (F.col("e.swarm_window_h") == F.col("s.swarm_window_h"))
+                                   & (F.col("first") < F.col("gone")) & (F.col("last") >= F.col("begin"))).drop(F.col("e.swarm_window_h"))
+    ranges = met.select("*", F.inline(F.array(F.struct(_own_place(F.col("places"), F.col("begin")).alias("own_begin"), _own_place(
+        F.col("places"), F.col("gone")).alias("own_gone"))))).where("own_begin < own_gone")
+    cell = [*setting, "lat_index", "lon_index"]
+    tagged = ranges.select(*setting, "least", cell_index(F.col("latitude"), F.col("grid")).alias("lat_index"),
+                           cell_index(F.col("longitude"), F.col("grid")).alias("lon_index"), "own_begin", "own_gone")
+    alike = tagged.groupBy(*cell, "least", "own_begin", "own_gone").agg(F.count(F.lit(1)).alias("n"))
+    own_levels = most.bit_length() + 1
+    per_block = alike.withColumn("_b", F.explode(blocks_of(F.col("own_begin"), F.col("own_gone"), own_levels))).select(
+        "*", "_b.*").groupBy(*cell, "least", "level", "block").agg(F.sum("n").alias("n"))
     # Cells that never hold enough events for any render with their settings go first.
     enough = per_block.withColumn("_all", F.sum("n").over(Window.partitionBy(*cell))).where("_all >= least").drop("_all", "least")
-    swarms = own.join(enough, ["swarm_window_h", "radius_km", "level", "block"]).groupBy(
+    swarms = blocks_around("own_place", own_levels).join(enough, [*setting, "level", "block"]).groupBy(
         "view_id", "swarm_min_events", "lat_index", "lon_index").agg(F.sum("n").alias("n")).where("n >= swarm_min_events")
     active = swarms.groupBy("view_id").agg(F.count(F.lit(1)).alias("active_swarms"))
     return views.select("view_id").join(shown, "view_id", "left").join(active, "view_id", "left").fillna(
