@@ -34,14 +34,14 @@ from tremor.streaming.state import dedup_stream
 
 
 MAX_FILE_AGE = "36500d"  # files count however late they land
-SNAPSHOTS_PER_BATCH = 32
+SNAPSHOT_BYTES = 64 * 1024 * 1024  # what a micro-batch takes at most, compressed
 
 
-def read_snapshot_stream(spark: SparkSession, landing: str, per_trigger: int = 1) -> DataFrame:
+def read_snapshot_stream(spark: SparkSession, landing: str, max_bytes: int = SNAPSHOT_BYTES) -> DataFrame:
     """Landed snapshot files (parquet with the snapshot columns), taken in
-    arrival order, ``per_trigger`` files per micro-batch."""
+    arrival order, files of up to ``max_bytes`` per micro-batch."""
     return (spark.readStream.schema(SNAPSHOT_SCHEMA)
-            .option("maxFilesPerTrigger", str(per_trigger))
+            .option("maxBytesPerTrigger", str(max_bytes))
             .option("maxFileAge", MAX_FILE_AGE)
             .parquet(landing))
 
@@ -127,7 +127,7 @@ def run_feed_ingest(spark: SparkSession, landing: str, store: EventStore, checkp
 
     # First-seen rows per micro-batch, in each progress update
     # (``query.lastProgress["observedMetrics"]["first_seen_features"]``).
-    stream = first_seen_features(read_snapshot_stream(spark, landing, SNAPSHOTS_PER_BATCH)).observe(
+    stream = first_seen_features(read_snapshot_stream(spark, landing)).observe(
         "first_seen_features",
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("event_id").isNull()).alias("without_id"),
@@ -153,7 +153,7 @@ def run_feed_publish(spark: SparkSession, landing: str, target: str, checkpoint:
         finally:
             batch.unpersist()
 
-    stream = first_seen_features(read_snapshot_stream(spark, landing, SNAPSHOTS_PER_BATCH))
+    stream = first_seen_features(read_snapshot_stream(spark, landing))
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(spark, writer, trigger, state_partitions)
 
