@@ -45,6 +45,12 @@ def recorded(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> t
     return spark.read.schema(rows.schema).parquet(attempt), False
 
 
+def newest_before(spark: SparkSession, path: str, number: int) -> DataFrame | None:
+    """The last complete table that :class:`ReplacedFolders` made in ``path`` with a smaller number."""
+    earlier = [n for n in names_in(spark, path) if int(n.split("-")[0]) < number and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    return spark.read.parquet(f"{path}/{earlier[-1]}") if earlier else None
+
+
 class ReplacedFolders:
     """Folders of which only the newest counts. Older ones go once a newer one is complete,
     if this object made them; others are left alone."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tremor.config import INGEST_TRIGGER, SWARM_MIN_EVENTS, SWARM_RADIUS_KM, SWARM_WINDOW_HOURS
 from tremor.operators.alerts import ARRIVAL, first_arrivals, is_late, swarm_alerts
 from tremor.operators.messages import decode_messages
-from tremor.sources.files import ReplacedFolders, make_folder, names_in, path_exists, recorded
+from tremor.sources.files import ReplacedFolders, make_folder, newest_before, recorded
 from tremor.sources.ids import IdTable
 from tremor.sources.messages import read_messages
 from tremor.streaming.jobs import with_trigger, write_batch_once
@@ -19,12 +19,6 @@ ALERT_SCHEMA = ("event_id string, raised_at timestamp, lat_index bigint, lon_ind
 LATE_SCHEMA = "event_id string, arrived_at timestamp, event_time timestamp, magnitude double"
 
 
-def _still_counting(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The events that counted on after the last micro-batch before ``batch_id``."""
-    earlier = [n for n in names_in(spark, path) if int(n.split("-")[0]) < batch_id and path_exists(spark, f"{path}/{n}/_SUCCESS")]
-    return spark.read.parquet(f"{path}/{earlier[-1]}") if earlier else None
-
-
 def run_swarm_alerts(spark: SparkSession, source: dict, out: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER,
                      window_hours: float = SWARM_WINDOW_HOURS, min_events: int = SWARM_MIN_EVENTS,
                      radius_km: float = SWARM_RADIUS_KM) -> StreamingQuery:
@@ -48,7 +42,7 @@ def run_swarm_alerts(spark: SparkSession, source: dict, out: str, checkpoint: st
         if clock is None:
             return
         counting.drop_older()  # the one before the last is needed no more: its successor's micro-batch is complete
-        before = _still_counting(spark, counting.path, batch_id)
+        before = newest_before(spark, counting.path, batch_id)
         present = new if before is None else new.unionByName(before)
         # Earlier arrivals can't raise their alerts again.
         alerts = swarm_alerts(present, min_events).join(new.select("event_id"), "event_id", "left_semi")

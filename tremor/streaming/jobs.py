@@ -26,11 +26,11 @@ from tremor.operators.messages import (
 )
 from tremor.operators.window import events_in_window
 from tremor.schemas import EVENT_FIELDS, SNAPSHOT_SCHEMA, VIEW_SCHEMA
-from tremor.sources.files import path_exists
+from tremor.sources.files import ReplacedFolders, newest_before, path_exists
 from tremor.sources.jdbc import JdbcEventStore
 from tremor.sources.messages import read_messages
 from tremor.sources.store import EventStore
-from tremor.streaming.state import dedup_stream
+from tremor.streaming.state import shown_again
 
 
 MAX_FILE_AGE = "36500d"  # files count however late they land
@@ -161,16 +161,47 @@ def run_feed_publish(spark: SparkSession, landing: str, target: str, checkpoint:
 def run_feed_dedup_horizon(spark: SparkSession, landing: str, target: str, checkpoint: str,
                            horizon: str = "2 days", trigger: str | None = None,
                            state_partitions: int | None = None) -> StreamingQuery:
-    """Feed events deduplicated on id with bounded state: an id's state expires
-    ``horizon`` after its snapshot was fetched, so state no longer grows without
-    end. Event times play no part: one dated far ahead expires nothing."""
-    flat = flatten_features(explode_features(read_snapshot_stream(spark, landing)
-                                             .select("snapshot_id", "fetched_at", "body")),
-                            keep=["snapshot_id", "fetched_at", "position"])
-    deduped = dedup_stream(flat.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull()),
-                           horizon, time_column="fetched_at")
-    writer = (deduped.writeStream.format("parquet").option("path", target)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Feed events deduplicated on id with bounded state: an id is forgotten two horizons after the fetch of the
+    snapshot that showed it (see :func:`tremor.streaming.state.shown_again`), so state no longer grows without
+    end. Event times play no part: one dated far ahead expires nothing. Snapshots fetched more than a horizon before
+    the last one of an earlier micro-batch are too late.
+
+    The result doesn't depend on how many snapshots a micro-batch takes. The ids still remembered are handed from
+    one to the next in a folder below the checkpoint."""
+    remembered = ReplacedFolders(spark, f"{checkpoint}/remembered")
+    keep = F.expr(f"INTERVAL {horizon}")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        flat = flatten_features(explode_features(batch), keep=ARRIVAL_ORDER)
+        remembered.drop_older()
+        before = newest_before(spark, remembered.path, batch_id)
+        if before is None:
+            before = spark.createDataFrame([], "event_id string, shown_at timestamp, clock timestamp")
+        clock = before.agg(F.max("clock")).first()[0]
+        named = flat.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull())
+        if clock is not None:
+            named = named.where(F.col("fetched_at") >= F.lit(clock) - keep)
+        order = ["snapshot_id", "position"]
+        # An id's first version in each snapshot time.
+        first = named.groupBy("event_id", "fetched_at").agg(
+            F.min(F.struct(*order, *[c for c in EVENT_FIELDS if c != "event_id"])).alias("v")).persist()
+        try:
+            now = first.agg(F.max("fetched_at")).first()[0]
+            if now is None:
+                return
+            now = max(now, clock or now)
+            shown = shown_again(first, before, keep).persist()
+            rows = first.join(shown, ["event_id", "fetched_at"]).select("event_id", "fetched_at", "v.*")
+            write_batch_once(rows.select("snapshot_id", "fetched_at", "position", *EVENT_FIELDS), target, batch_id)
+            last = before.select("event_id", "shown_at").union(shown).groupBy("event_id").agg(F.max("shown_at").alias("shown_at"))
+            last.where(F.col("shown_at") + keep + keep >= F.lit(now)).withColumn("clock", F.lit(now)).write.parquet(
+                remembered.new(batch_id))
+            shown.unpersist()
+        finally:
+            first.unpersist()
+
+    snapshots = read_snapshot_stream(spark, landing).select("snapshot_id", "fetched_at", "body")
+    writer = snapshots.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(spark, writer, trigger, state_partitions)
 
 
