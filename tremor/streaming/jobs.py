@@ -93,13 +93,18 @@ def store_batch(store, rows: DataFrame, batch_id: int, checkpoint: str) -> DataF
     return store.insert_batch(rows, f"{checkpoint}/inserts/{batch_id}")
 
 
-def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_once(df: DataFrame, path: str, batch_id: int, order: list[str] | None = None) -> None:
     """Write one micro-batch's rows (bounded by the trigger size) as a single
-    file under its own ``batch_id`` partition. A replay of the batch computes
-    the same rows, so a partition that is already there is left as it is."""
+    file under its own ``batch_id`` partition, sorted by ``order``, whose columns are left out. A replay of the batch computes
+    the same rows, so a partition that is already there is left as it is.
+
+    Only the rows to write go to one task: what they come from stays where it is."""
     if path_exists(df.sparkSession, f"{path}/batch_id={batch_id}"):
         return
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
+    rows = df.repartition(1)
+    if order:
+        rows = rows.sortWithinPartitions(*order).drop(*order)
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
        .write.mode("append").partitionBy("batch_id").parquet(path))
 
 
