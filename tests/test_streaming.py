@@ -225,3 +225,16 @@ def test_first_versions_win_within_and_across_batches(spark, scratch):
     rejected = spark.read.parquet(f"{scratch}/q").collect()
     assert sorted((r.snapshot_id, r.position, r.reason) for r in rejected) == [(1, 0, "magnitude"), (3, 2, "event_id")]
     assert all(r.feature_json for r in rejected)
+
+
+def test_many_small_snapshots_share_a_micro_batch(spark, scratch):
+    for seq in range(40):
+        land_snapshot(f"{scratch}/landing", seq, doc(feature(f"e{seq % 7}", mag=float(seq))))
+    query = jobs.run_feed_dedup_horizon(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt", trigger="availableNow")
+    query.awaitTermination()
+    assert sorted((r.event_id, r.magnitude) for r in spark.read.parquet(f"{scratch}/out").collect()) == [
+        (f"e{n}", float(n)) for n in range(7)]
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    query = jobs.run_feed_publish(spark, f"{scratch}/landing", f"{scratch}/sent", f"{scratch}/sent-ckpt", trigger="availableNow")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1

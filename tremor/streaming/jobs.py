@@ -151,10 +151,10 @@ def run_feed_publish(spark: SparkSession, landing: str, target: str, checkpoint:
         batch = batch.persist()
         try:
             named = batch.where(F.col("event_id").isNotNull())
-            messages = named.coalesce(1).sortWithinPartitions(*ARRIVAL_ORDER).select(
-                F.lit(None).cast("binary").alias("key"), encode_message_bytes().alias("value"))
-            if not named.isEmpty():
-                write_batch_once(messages, target, batch_id)
+            messages = named.select(
+                *ARRIVAL_ORDER, F.lit(None).cast("binary").alias("key"), encode_message_bytes().alias("value"))
+            if named.count():  # reads all partitions at once, where isEmpty() would begin with one
+                write_batch_once(messages, target, batch_id, ARRIVAL_ORDER)
         finally:
             batch.unpersist()
 
