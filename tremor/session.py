@@ -15,6 +15,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A micro-batch of many small files lists them in a few tasks, not in one for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # An object that repeats a key is valid JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (seen ids) can outgrow the heap: keep it in RocksDB and

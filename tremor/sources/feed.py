@@ -4,7 +4,7 @@ The feed is polled elsewhere and each response is landed as a file. Here a
 folder of those files becomes the snapshot frame the feed jobs take:
 ``snapshot_id`` (a 64-bit hash of the file path), ``fetched_at`` (the file's
 modification time), ``source_file`` and ``body`` (the whole text). A stream
-takes files in modification-time order, ``per_trigger`` at a time.
+takes files in modification-time order, up to ``max_bytes`` at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# What a micro-batch takes at most: a fixed number of files would leave it nearly empty when documents are small.
+MAX_BYTES = 256 * 1024 * 1024
+
+
 def _as_snapshots(files: DataFrame) -> DataFrame:
     return files.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("snapshot_id"),
@@ -22,11 +26,11 @@ def _as_snapshots(files: DataFrame) -> DataFrame:
     )
 
 
-def read_feed(spark: SparkSession, path: str, streaming: bool = False, per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, streaming: bool = False, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Landed GeoJSON documents under ``path`` as snapshot rows (batch or stream)."""
     if streaming:
         files = (spark.readStream.format("text").option("wholeText", "true")
-                 .option("maxFilesPerTrigger", str(per_trigger))
+                 .option("maxBytesPerTrigger", str(max_bytes))
                  .option("maxFileAge", "36500d")  # documents count however late they land
                  .load(path))
     else:

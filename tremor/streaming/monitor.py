@@ -23,17 +23,15 @@ from tremor.operators.feed import ARRIVAL_ORDER, explode_features, first_occurre
 from tremor.operators.window import events_in_window
 from tremor.plans.feed import published_ids
 from tremor.schemas import EVENT_FIELDS
-from tremor.sources.feed import read_feed
+from tremor.sources.feed import MAX_BYTES, read_feed
 from tremor.sources.files import ReplacedFolders, make_folder, names_in, path_exists, recorded
 from tremor.sources.ids import IdTable
 from tremor.sources.store import EventStore
 from tremor.streaming.jobs import run_message_ingest, with_trigger
 
-FILES_PER_BATCH = 32
-
 
 def run_publisher(spark: SparkSession, landing: str, topic: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER,
-                  per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
+                  max_bytes: int = MAX_BYTES) -> StreamingQuery:
     """Publish the first version of each event id in the GeoJSON files that land in ``landing``, as one keyless
     JSON message, unless the folder ``topic`` carries the id already.
 
@@ -62,7 +60,7 @@ def run_publisher(spark: SparkSession, landing: str, topic: str, checkpoint: str
                 F.current_timestamp().alias("timestamp")).write.mode("append").parquet(folder)
         published.add(new)
 
-    files = read_feed(spark, landing, streaming=True, per_trigger=per_trigger)
+    files = read_feed(spark, landing, streaming=True, max_bytes=max_bytes)
     return with_trigger(files.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint), trigger).start()
 
 
