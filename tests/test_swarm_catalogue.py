@@ -60,4 +60,4 @@ def test_long_chains_are_planned_from_real_sizes(spark):
 
     found = components(spark.range(1, 400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")))
     assert found.select("root").distinct().count() == 1 and found.count() == 400
-    assert int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()) < 10**9
+    assert int(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 10**9
