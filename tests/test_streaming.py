@@ -105,6 +105,16 @@ MESSAGES = [
 ]
 
 
+def test_landed_records_fill_a_micro_batch_by_size(spark, scratch):
+    landing, audit = f"{scratch}/landing", f"{scratch}/audit"
+    for seq in range(3):
+        land_records(landing, seq, [msg(eid=f"m{seq}")], seq)
+    two = sum(os.path.getsize(f"{landing}/{seq:05d}.parquet") for seq in range(2))
+    jobs.run_message_ingest(spark, {"path": landing, "max_bytes_per_trigger": two}, EventStore(spark, f"{scratch}/store"),
+                            f"{scratch}/ckpt", f"{scratch}/q", audit, trigger="availableNow").awaitTermination()
+    assert sorted(r.received for r in spark.read.parquet(audit).collect()) == [1, 2]
+
+
 def test_message_stream_equals_batch_and_survives_replay(spark, scratch):
     landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
     store = EventStore(spark, f"{scratch}/store")

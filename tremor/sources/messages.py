@@ -18,7 +18,7 @@ from tremor.schemas import TOPIC_RECORD_SCHEMA
 # What a micro-batch takes at most, unless the source says otherwise: the first one
 # would take the whole topic.
 MAX_OFFSETS = 1_000_000
-MAX_FILES = 100
+MAX_BYTES = 256 * 1024 * 1024  # of landed files, compressed
 
 
 def read_messages(spark: SparkSession, source: dict, streaming: bool = False) -> DataFrame:
@@ -26,8 +26,9 @@ def read_messages(spark: SparkSession, source: dict, streaming: bool = False) ->
 
     ``{"format": "kafka", "bootstrap": ..., "topic": ...}`` subscribes from the
     earliest offset and tolerates offsets lost to retention.
-    ``{"format": "parquet", "path": ..., "max_files_per_trigger": n}`` reads a
-    folder of landed records. ``max_offsets_per_trigger`` bounds a micro-batch from Kafka.
+    ``{"format": "parquet", "path": ...}`` reads a folder of landed records.
+    ``max_offsets_per_trigger`` bounds a micro-batch from Kafka, ``max_bytes_per_trigger`` or
+    ``max_files_per_trigger`` one from a folder.
     """
     fmt = source.get("format", "parquet")
     reader = spark.readStream if streaming else spark.read
@@ -43,7 +44,10 @@ def read_messages(spark: SparkSession, source: dict, streaming: bool = False) ->
     reader = reader.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if streaming:
         reader = reader.option("maxFileAge", "36500d")  # records count however late their file lands
-        reader = reader.option("maxFilesPerTrigger", str(source.get("max_files_per_trigger", MAX_FILES)))
+        if "max_files_per_trigger" in source:
+            reader = reader.option("maxFilesPerTrigger", str(source["max_files_per_trigger"]))
+        else:
+            reader = reader.option("maxBytesPerTrigger", str(source.get("max_bytes_per_trigger", MAX_BYTES)))
     return reader.format(fmt).load(source["path"])
 
 
