@@ -62,8 +62,8 @@ def train_classifier(labelled: DataFrame, domains: list[str]) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, total = WholeWords(), np.zeros((WORDS + 1, len(domains)))
         for batch in batches:
-            for text, domain in zip(batch["text"], batch["domain"], strict=True):
-                total[np.unique(words.of(text)), number[domain]] += 1
+            for found, domain in zip(words.of_each(batch["text"]), batch["domain"], strict=True):
+                total[np.unique(found), number[domain]] += 1
                 total[-1, number[domain]] += 1
         met = np.flatnonzero(total.sum(1))
         yield pd.DataFrame({"word": met, **{c: total[met, i] for i, c in enumerate(columns)}})
@@ -88,8 +88,7 @@ def posteriors(docs: DataFrame, model: np.ndarray) -> DataFrame:
         numbers, (words, prior) = WholeWords(), (shared.value[:-1], shared.value[-1])
         for batch in batches:
             sizes, rows = [], []
-            for text in batch["text"]:
-                found = numbers.of(text)
+            for found in numbers.of_each(batch["text"]):
                 logs = prior + words[np.unique(found)].sum(0)
                 share = np.exp(logs - logs.max())
                 sizes.append(len(found))
