@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,16 +59,16 @@ def train_classifier(labelled: DataFrame, domains: list[str]) -> np.ndarray:
     number = {d: i for i, d in enumerate(domains)}
     columns = [f"d{i}" for i in range(len(domains))]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, total = WholeWords(), np.zeros((WORDS + 1, len(domains)))
         for batch in batches:
-            for found, domain in zip(words.of_each(batch["text"]), batch["domain"], strict=True):
+            for found, domain in zip(words.of_each(batch["text"]), batch["domain"].to_pylist(), strict=True):
                 total[np.unique(found), number[domain]] += 1
                 total[-1, number[domain]] += 1
         met = np.flatnonzero(total.sum(1))
-        yield pd.DataFrame({"word": met, **{c: total[met, i] for i, c in enumerate(columns)}})
+        yield pa.RecordBatch.from_pydict({"word": met, **{c: total[met, i] for i, c in enumerate(columns)}})
 
-    summed = (labelled.select("text", "domain").mapInPandas(count, "word long, " + ", ".join(f"{c} double" for c in columns))
+    summed = (labelled.select("text", "domain").mapInArrow(count, "word long, " + ", ".join(f"{c} double" for c in columns))
               .groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
     counts = np.zeros((WORDS + 1, len(domains)))
     counts[summed["word"]] = summed[columns]
@@ -84,18 +84,18 @@ def posteriors(docs: DataFrame, model: np.ndarray) -> DataFrame:
     that repeats it doesn't seem surer; a text without words gets the priors."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, (words, prior) = WholeWords(), (shared.value[:-1], shared.value[-1])
-        for batch in batches:
-            sizes, rows = [], []
-            for found in numbers.of_each(batch["text"]):
+        for batch in batches:  # as Arrow keeps it: texts as Python's strings would take up to four times the memory
+            sizes, rows = np.zeros(batch.num_rows, np.int64), np.zeros((batch.num_rows, len(prior)))
+            for i, found in enumerate(numbers.of_each(batch["text"])):
                 logs = prior + words[np.unique(found)].sum(0)
                 share = np.exp(logs - logs.max())
-                sizes.append(len(found))
-                rows.append(share / share.sum())
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": sizes, "posteriors": rows})
+                sizes[i], rows[i] = len(found), share / share.sum()
+            shares = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(prior), rows.ravel())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_tokens": sizes, "posteriors": shares})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long, posteriors array<double>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, posteriors array<double>")
 
 
 def fit_rates(members: DataFrame, targets: np.ndarray) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 
 SLOTS = 8192
 REMEMBERED = 300_000
-BYTES_AT_ONCE = 16 << 20  # of texts that are taken apart together, which bounds the memory for it
+BYTES_AT_ONCE = 4 << 20  # of texts that are taken apart together, which bounds the memory for it
 # Runs of letters, of digits, and of one symbol repeated, such as "***".
 _UNITS = re.compile(r"[^\W\d_]+|\d+|([^\w\s]|_)\1*")
 
@@ -36,17 +37,21 @@ class WordSlots(dict):
         units = [m.group() for m in _UNITS.finditer(text or "")]
         return np.array([self[u] for u in units], np.int64)
 
-    def of_each(self, texts: pd.Series) -> Iterator[np.ndarray]:
+    def of_each(self, texts: pa.Array | pd.Series) -> Iterator[np.ndarray]:
         """What :meth:`of` gives for each text, in order. Most pieces between white space occur again and again: those
         of many texts are numbered together, and each different one is taken apart once."""
-        column = pa.array(texts, pa.string(), from_pandas=True).fill_null("")
+        column = (texts.cast(pa.string()) if isinstance(texts, pa.Array) else pa.array(texts, pa.string(), from_pandas=True)).fill_null("")
         stretch = np.cumsum(pc.binary_length(column).to_numpy()) // BYTES_AT_ONCE
         edges = np.flatnonzero(np.diff(stretch, prepend=-1, append=-1))
         for begin, end in zip(edges[:-1], edges[1:], strict=True):
             pieces = pc.ascii_split_whitespace(column.slice(begin, end - begin))
             numbered = pieces.values.dictionary_encode()
-            slots = pa.array([[self[m.group()] for m in _UNITS.finditer(piece)] for piece in numbered.dictionary.to_pylist()],
-                             pa.list_(pa.int32())).take(numbered.indices)
+            flat, edge = array("i"), array("i", [0])  # plain numbers: a list for each piece would take many times the memory
+            for piece in map(pa.StringScalar.as_py, numbered.dictionary):
+                known = self.get(piece)  # many pieces are one unit, met before
+                flat.extend([self[m.group()] for m in _UNITS.finditer(piece)] if known is None else (known,))
+                edge.append(len(flat))
+            slots = pa.ListArray.from_arrays(np.frombuffer(edge, np.int32), np.frombuffer(flat, np.int32)).take(numbered.indices)
             found, ends = slots.values.to_numpy(), slots.offsets.to_numpy()[pieces.offsets.to_numpy()]
             for first, last in zip(ends[:-1], ends[1:], strict=True):
                 yield found[first:last]
